@@ -1,0 +1,32 @@
+"""The address tables as they are laid out in a relational database."""
+
+from pyspark.sql import SparkSession
+
+from forecourt.schemas import ADDRESS_WIDTHS
+from forecourt.sources.jdbc import JdbcTable
+
+# Some databases measure text in UTF-16 units, of which a code point may take two.
+_VERSION = {
+    "id": "BIGINT",
+    "customer_id": "BIGINT",
+    **{name: f"VARCHAR({2 * width})" for name, width in ADDRESS_WIDTHS.items()},
+    "created_at": "TIMESTAMP",
+}
+
+# Reads are split by day, since one record can hold a large part of the history.
+CREATION_DAY = "CAST(created_at AS DATE)"
+
+
+def history_table(spark: SparkSession, url: str) -> JdbcTable:
+    """The address history in the database at `url`, created if absent."""
+    columns = _VERSION | {"source_file": "VARCHAR(510)", "ingested_at": "TIMESTAMP"}
+    table = JdbcTable(spark, url, "customer_addresses_raw", columns)
+    table.create_if_absent()
+    return table
+
+
+def current_table(spark: SparkSession, url: str) -> JdbcTable:
+    """The current address table in the database at `url`, created if absent."""
+    table = JdbcTable(spark, url, "customer_addresses", _VERSION | {"updated_at": "TIMESTAMP"})
+    table.create_if_absent()
+    return table

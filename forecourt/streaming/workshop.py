@@ -1,0 +1,178 @@
+"""Workshop results, kept current as raw ticket rows arrive."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from forecourt import schemas
+from forecourt.functions.text import match_key
+from forecourt.operators.joins import lookup, stack
+from forecourt.plans.reports import SERVICE_PRIORITY_SCHEMA, describe_service_counts
+from forecourt.plans.views import TICKET_COPY_ORDER
+from forecourt.sources.table import Table
+from forecourt.streaming import runner
+from forecourt.streaming.state import DerivedTable, KeptRows
+
+# A vehicle on a day: at the workshop under a ticket, or being sold if there is no ticket.
+_SIGHTINGS = "vin_key string, day date, ticket_key string, vin string"
+
+
+class LiveServicePriority:
+    """A stored service priority report to which batches of raw tickets are added.
+
+    When a ticket's earliest row arrives after a correction of it, the ticket moves to that row's line of the report.
+    Names and addresses are looked up whenever a line is written.
+    """
+
+    _LINE = ("vin_key", "year", "customer_id")
+
+    def __init__(self, spark: SparkSession, path: str, customers: DataFrame, addresses: DataFrame):
+        self._spark = spark
+        self._path = path
+        self._customers = customers
+        self._addresses = addresses
+        keyed_tickets = f"{schemas.TICKETS}, ticket_key string, vin_key string, year date"
+        keyed_lines = f"{SERVICE_PRIORITY_SCHEMA}, vin_key string, year date, customer_id bigint"
+        self._tickets = KeptRows(spark, f"{path}/tickets", keyed_tickets, ["ticket_key"], TICKET_COPY_ORDER)
+        self._report = DerivedTable(spark, f"{path}/report", keyed_lines, self._LINE)
+
+    def follow(self, tickets_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Add the Parquet files that land in a folder."""
+        return runner.start(_ticket_stream(self._spark, tickets_dir), self.add, f"{self._path}/checkpoint", interval)
+
+    def add(self, tickets_raw: DataFrame) -> None:
+        keys = {"ticket_key": match_key("service_ticket"), "vin_key": match_key("vin")}
+        self._tickets.merge(tickets_raw.withColumns(keys).withColumn("year", F.trunc("service_date", "year")))
+        self._report.refresh(self._tickets.changes, self._lines)
+
+    def read(self) -> DataFrame:
+        return self._report.read().drop(*self._LINE)
+
+    def _lines(self, changes: DataFrame) -> DataFrame:
+        counts = (
+            changes.groupBy(*self._LINE, "vin")
+            .agg(F.sum("sign").alias("tickets"))
+            .where(F.col("tickets") > 0)
+            .groupBy(*self._LINE)
+            .agg(F.min("vin").alias("vin"), F.sum("tickets").alias("count_service"))
+        )
+        return describe_service_counts(counts, self._customers, self._addresses)
+
+
+class LiveEpisodes:
+    """Stored repair episodes: runs of two or more visit days of a vehicle, each within `gap_days` of the last.
+
+    A late row can join two episodes, so all episodes of a vehicle are replaced whenever it is seen again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, gap_days: int = 14):
+        self._spark = spark
+        self._path = path
+        self._gap_days = gap_days
+        episodes = "vin_key string, vin string, first_date date, last_date date, visit_days bigint, tickets bigint"
+        self._visits = Table(spark, f"{path}/visits", _SIGHTINGS)
+        self._episodes = DerivedTable(spark, f"{path}/episodes", episodes, ["vin_key"])
+
+    def follow(self, tickets_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Add the Parquet files that land in a folder."""
+        return runner.start(_ticket_stream(self._spark, tickets_dir), self.add, f"{self._path}/checkpoint", interval)
+
+    def add(self, tickets_raw: DataFrame) -> None:
+        self._visits.append(_workshop_sightings(tickets_raw))
+        self._episodes.refresh(self._visits, self._find_episodes)
+
+    def read(self) -> DataFrame:
+        return self._episodes.read().drop("vin_key")
+
+    def _find_episodes(self, visits: DataFrame) -> DataFrame:
+        """Cut episodes from each vehicle's distinct days, and only then bring in the tickets of those days."""
+        days = Window.partitionBy("vin_key").orderBy("day")
+        continues = F.coalesce(F.datediff("day", F.lag("day").over(days)) <= self._gap_days, F.lit(False))
+        is_continued = F.datediff(F.lead("day").over(days), "day") <= self._gap_days
+        episode_days = (
+            visits.select("vin_key", "day")
+            .distinct()
+            .withColumns({"continues": continues, "is_continued": is_continued})
+            .where(F.col("continues") | F.col("is_continued"))
+            .select("vin_key", "day", F.max(F.when(~F.col("continues"), F.col("day"))).over(days).alias("first_date"))
+            .withColumn("day_number", F.row_number().over(Window.partitionBy("vin_key", "first_date").orderBy("day")))
+        )
+        return (
+            lookup(visits, episode_days, ["vin_key", "day"], "inner")
+            .groupBy("vin_key", "first_date")
+            .agg(
+                F.min("vin").alias("vin"),
+                F.max("day").alias("last_date"),
+                F.max("day_number").alias("visit_days"),
+                F.count_distinct("ticket_key").alias("tickets"),
+            )
+        )
+
+
+class LiveEarlyService:
+    """Stored sales after which the vehicle was at the workshop within `within_days`. Either side may arrive first."""
+
+    def __init__(self, spark: SparkSession, path: str, within_days: int = 30):
+        self._spark = spark
+        self._path = path
+        self._within_days = within_days
+        flagged = "vin_key string, vin string, invoice_date date, tickets bigint, first_service_date date"
+        self._sightings = Table(spark, f"{path}/sightings", _SIGHTINGS)
+        self._flagged = DerivedTable(spark, f"{path}/flagged", flagged, ["vin_key"])
+
+    def follow(self, sales_dir: str, tickets_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Add the Parquet files that land in the two folders."""
+        sales = runner.file_stream(self._spark).schema(schemas.SALES).parquet(sales_dir)
+        sold = sales.select(match_key("vin").alias("vin_key"), F.col("invoice_date").alias("day"), "vin").dropna()
+        sightings = stack(sold, _workshop_sightings(_ticket_stream(self._spark, tickets_dir)))
+        return runner.start(sightings, self._add, f"{self._path}/checkpoint", interval)
+
+    def read(self) -> DataFrame:
+        return self._flagged.read().drop("vin_key")
+
+    def _add(self, sightings: DataFrame) -> None:
+        self._sightings.append(sightings)
+        self._flagged.refresh(self._sightings, self._flag_sales)
+
+    def _flag_sales(self, sightings: DataFrame) -> DataFrame:
+        """Match sale days with counts of tickets rather than with tickets.
+
+        A ticket on several days counts for a sale on the first of them that is not before the sale. Each ticket day
+        thus answers for a range of sale days, and adding up the ranges that hold a sale day counts distinct tickets.
+        Ranges and sales meet in blocks of days, of which a range touches at most two.
+        """
+        is_sale = F.col("ticket_key").isNull()
+        day_before = F.lag("day").over(Window.partitionBy("vin_key", "ticket_key").orderBy("day"))
+        ranges = (
+            sightings.where(~is_sale)
+            .select("vin_key", "ticket_key", "day")
+            .distinct()
+            .withColumn("since", F.greatest(F.date_sub("day", self._within_days), F.date_add(day_before, 1)))
+            .groupBy("vin_key", "since", "day")
+            .count()
+        )
+        sales = sightings.where(is_sale).groupBy("vin_key", F.col("day").alias("invoice_date"))
+        first_block, last_block, sale_block = (
+            F.floor(F.unix_date(day) / (self._within_days + 1)) for day in ("since", "day", "invoice_date")
+        )
+        return (
+            sales.agg(F.min("vin").alias("vin"))
+            .withColumn("block", sale_block)
+            .join(ranges.withColumn("block", F.explode(F.sequence(first_block, last_block))), ["vin_key", "block"])
+            .where(F.col("invoice_date").between(F.col("since"), F.col("day")))
+            .groupBy("vin_key", "vin", "invoice_date")
+            .agg(F.sum("count").alias("tickets"), F.min("day").alias("first_service_date"))
+        )
+
+
+def _ticket_stream(spark: SparkSession, tickets_dir: str) -> DataFrame:
+    return runner.file_stream(spark).schema(schemas.TICKETS).parquet(tickets_dir)
+
+
+def _workshop_sightings(tickets_raw: DataFrame) -> DataFrame:
+    return tickets_raw.dropna(subset=["service_ticket", "vin", "service_date"]).select(
+        match_key("vin").alias("vin_key"),
+        F.col("service_date").alias("day"),
+        match_key("service_ticket").alias("ticket_key"),
+        "vin",
+    )
