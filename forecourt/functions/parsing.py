@@ -1,5 +1,7 @@
 """Reading numbers, dates and times from hand-typed text. Unreadable text gives null, also in ANSI mode."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ DAY_FIRST_DATE = rf"^(\d\d?)/(\d\d?)/({_YEAR})\z"
 
 _TIMESTAMP = rf"^\s*({_YEAR}([-/])\d\d\2\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?)\s*\z"
 
-_PLAIN_INTEGER = r"^\d{1,18}\z"
+_PLAIN_INTEGER = r"^\d+(?:\.0)?\z"
 _DECIMAL = r"^\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
 _BIGINT_DIGITS = 19
 
@@ -42,21 +44,35 @@ def price_amount(price: Column | str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The exact value of a whole number in any decimal spelling (`7`, `007`, `7.0`, `7e2`) that fits 64 bits."""
+    plain = F.when(text.rlike(_PLAIN_INTEGER), F.substring_index(text, ".", 1))
+    return plain.otherwise(_out_of_line(_written_out, text)).try_cast("bigint")
+
+
+def is_fraction(text: Column) -> Column:
+    """Whether the text is a decimal number that is not whole, such as `7.5` or `75e-1`."""
+    return F.when(~text.rlike(_PLAIN_INTEGER), _out_of_line(_has_decimals, text)).otherwise(False)
+
+
+def _out_of_line(function: Callable[[Column], Column], value: Column) -> Column:
+    """Apply a bulky function that few rows need as a lambda, which Spark leaves out of its generated code.
+
+    Inlined, it would make the method that every row passes through too large for the JVM to compile.
+    """
+    return F.transform(F.array(value), function)[0]
+
+
+def _written_out(text: Column) -> Column:
     sign, digits, power = _scientific_parts(text)
-    written_out = F.concat(sign, digits, F.repeat(F.lit("0"), power.try_cast("int")))
     return (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(~text.rlike(_DECIMAL), F.lit(None))
+        F.when(~text.rlike(_DECIMAL), F.lit(None))
         .when(digits == "", "0")
-        .when(power.between(0, _BIGINT_DIGITS), written_out)
-        .try_cast("bigint")
+        .when(power.between(0, _BIGINT_DIGITS), F.concat(sign, digits, F.repeat(F.lit("0"), power.try_cast("int"))))
     )
 
 
-def is_fraction(text: Column) -> Column:
-    """Whether the text is a decimal number that is not whole, such as `7.5` or `75e-1`."""
+def _has_decimals(text: Column) -> Column:
     _, digits, power = _scientific_parts(text)
-    return text.isNotNull() & ~text.rlike(_PLAIN_INTEGER) & (digits != "") & (power < 0)
+    return (digits != "") & (power < 0)
 
 
 def _scientific_parts(text: Column) -> tuple[Column, Column, Column]:

@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
@@ -30,9 +30,14 @@ def match_key(text: Column | str) -> Column:
     return F.when(F.length(text) == F.octet_length(text), upper).otherwise(unaccented)
 
 
+def letters_and_digits(text: Column | str) -> Column:
+    """A looser key than `match_key` that also ignores spacing and punctuation; null if nothing else is there."""
+    return F.nullif(F.regexp_replace(match_key(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))
+
+
 def strip_white_space(text: Column | str) -> Column:
     """Remove surrounding white space of every kind; `trim` removes plain spaces only."""
-    return F.regexp_replace(text, rf"^{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z", "")
+    return F.regexp_extract(text, rf"(?s)[^{_WHITE_SPACE}](?:.*[^{_WHITE_SPACE}])?", 0)
 
 
 def title_case(text: Column | str) -> Column:
@@ -41,7 +46,8 @@ def title_case(text: Column | str) -> Column:
     `initcap` starts a word only after a space, so one is put after each non-letter and taken out again.
     """
     spaced = F.regexp_replace(text, _UNCASED, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    punctuated = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    return F.when(F.rlike(text, F.lit("[^A-Za-z ]")), punctuated).otherwise(F.initcap(text))
 
 
 def standard_code(text: Column | str) -> Column:

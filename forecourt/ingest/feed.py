@@ -68,23 +68,29 @@ def check(records: DataFrame) -> DataFrame:
 
     Repeats are removed before times are shortened to milliseconds, so records that differ only below that both stay.
     """
-    stripped = {
-        name: strip_white_space(F.coalesce(null_if_in(F.col(name), *NULL_TOKENS), F.lit(""))) for name in ADDRESS_WIDTHS
-    }
-    is_valid = F.col("verdict") == "valid"
-    is_too_long = F.greatest(*(F.length(name) - width for name, width in ADDRESS_WIDTHS.items())) > 0
-    fault = F.when(F.col("verdict") == "fractional_id", "fractional_id").when(is_valid & is_too_long, "too_long")
     return (
-        validate(records)
-        .withColumns(stripped)
-        .withColumns({"city": title_case("city"), "province": title_case("province")})
-        .withColumns({"is_valid": is_valid, "fault": F.coalesce("fault", fault)})
+        _judge(records)
         .select(*FILE_COLUMNS, "missing", "fault", "is_valid", *VERSION_COLUMNS)
         .distinct()
         .withColumn("created_at", nearest_millisecond(F.col("created_at")))
     )
 
 
+def problems(records: DataFrame) -> DataFrame:
+    """The records that the sender has to correct, as they were written, each with its `problem` and its `copies`.
+
+    `rejects_file` tells whether the problem keeps the whole file out. A problem with the header is one blank row.
+    """
+    in_header = F.col("missing").isNotNull() | ~F.col("is_record")
+    judged = _judge(records.withColumn("written", F.when(~in_header, F.struct(*VERSION_COLUMNS))))
+    problem = F.coalesce("fault", F.when(~in_header & ~F.col("is_valid"), F.col("verdict")))
+    described = judged.select(
+        "source_file", problem.alias("problem"), F.col("fault").isNotNull().alias("rejects_file"), "written.*"
+    )
+    faulty = materialize(described).dropna(subset=["problem"])
+    return faulty.groupBy(faulty.columns).agg(F.count("*").alias("copies"))
+
+
 def outcomes(checked: DataFrame) -> DataFrame:
     """One row per file: accepted or rejected, why, its number of clean rows, and a checksum of its records."""
     reasons = F.lit(list(REASONS))
@@ -116,3 +122,19 @@ def normalize(records: DataFrame) -> DataFrame:
     """The clean address versions of the accepted files, each with its `source_file`."""
     checked = materialize(check(records))
     return valid_rows(checked, materialize(outcomes(checked).where(is_accepted()).select("source_file")))
+
+
+def _judge(records: DataFrame) -> DataFrame:
+    """Every record typed and tidied, with its `verdict`, `is_valid` and any `fault`."""
+    stripped = {
+        name: strip_white_space(F.coalesce(null_if_in(F.col(name), *NULL_TOKENS), F.lit(""))) for name in ADDRESS_WIDTHS
+    }
+    is_valid = F.col("verdict") == "valid"
+    is_too_long = F.greatest(*(F.length(name) - width for name, width in ADDRESS_WIDTHS.items())) > 0
+    fault = F.when(F.col("verdict") == "fractional_id", "fractional_id").when(is_valid & is_too_long, "too_long")
+    return (
+        validate(records)
+        .withColumns(stripped)
+        .withColumns({"city": title_case("city"), "province": title_case("province")})
+        .withColumns({"is_valid": is_valid, "fault": F.coalesce("fault", fault)})
+    )

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from forecourt.dealer import BOOKS_CLOSED_AT, Dealer
 from forecourt.functions.times import time_literal
-from forecourt.ingest import database, feed
+from forecourt.ingest import feed
+from forecourt.ingest.job import IngestTotals
 from forecourt.ingest.rehearsal import Rehearsal
+from forecourt.ingest.store import DatabaseStore
 from forecourt.ingest.upsert import preview_changes
 from forecourt.operators.joins import having_key_in
-from forecourt.sources.jdbc import embedded_database_url
+from forecourt.sources.jdbc import Database, embedded_database_url
 
 EVERY_TEN_DAYS = (datetime(2025, 12, 11), datetime(2025, 12, 21), BOOKS_CLOSED_AT)
 TWICE_A_MONTH = (datetime(2025, 12, 16), BOOKS_CLOSED_AT)
@@ -24,9 +26,7 @@ TWICE_A_MONTH = (datetime(2025, 12, 16), BOOKS_CLOSED_AT)
 
 def csv_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the well-formed files in the inbox, as text, with columns bound by name."""
-    rehearsal = Rehearsal(spark)
-    rehearsal.deliver(_pending_files(spark, data_dir))
-    return feed.readable(feed.inbox(spark, rehearsal.input_dir).records())
+    return feed.readable(feed.inbox(spark, _filled_inbox(spark, data_dir).input_dir).records())
 
 
 def feed_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,11 @@ def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("source_file", "status", "reason", "missing", "row_count")
 
 
+def feed_problem_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records to send back to the outlets: those that are dropped and those that get their file rejected."""
+    return feed.problems(_pending_records(spark, data_dir))
+
+
 def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean address versions in the pending files."""
     return feed.normalize(_pending_records(spark, data_dir))
@@ -54,14 +59,12 @@ def ingest_change_preview(spark: SparkSession, data_dir: str, now: datetime = BO
 
 def ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that an ingest of the inbox would report."""
-    rehearsal = Rehearsal(spark)
-    rehearsal.deliver(_pending_files(spark, data_dir))
-    totals = rehearsal.ingest(dry_run=True)
-    return spark.range(1).select(
-        F.lit(totals.total_files).cast("bigint").alias("total_files"),
-        F.lit(totals.total_rows).cast("bigint").alias("total_rows"),
-        F.lit(totals.dry_run).alias("dry_run"),
-    )
+    return _totals_row(spark, _filled_inbox(spark, data_dir).ingest(dry_run=True))
+
+
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that a real ingest of the inbox reports, which equal those of the dry run."""
+    return _totals_row(spark, _filled_inbox(spark, data_dir).ingest())
 
 
 def ingest_addresses(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
@@ -109,11 +112,12 @@ def jdbc_table_io(
     """
     files = _pending_files(spark, data_dir).withColumnRenamed("file_name", "source_file")
     versions = normalize_addresses(spark, data_dir)
-    history = database.history_table(spark, embedded_database_url(spark) if url is None else url)
+    database = Database(spark, embedded_database_url(spark) if url is None else url)
+    database.create_if_absent(DatabaseStore.HISTORY)
     for now, arrivals in zip(schedule, pairwise((datetime.min, *schedule[:-1], datetime.max))):
         due = having_key_in(versions, _arrived_between(files, *arrivals), ["source_file"])
-        history.append(due.withColumn("ingested_at", time_literal(now)))
-    return history.read(split_by=database.CREATION_DAY)
+        database.write((DatabaseStore.HISTORY, due.withColumn("ingested_at", time_literal(now))))
+    return database.read(DatabaseStore.HISTORY)
 
 
 def _pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +128,19 @@ def _pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.delivered_records(_pending_files(spark, data_dir))
 
 
+def _filled_inbox(spark: SparkSession, data_dir: str) -> Rehearsal:
+    rehearsal = Rehearsal(spark)
+    rehearsal.deliver(_pending_files(spark, data_dir))
+    return rehearsal
+
+
+def _totals_row(spark: SparkSession, totals: IngestTotals) -> DataFrame:
+    return spark.range(1).select(
+        F.lit(totals.total_files).cast("bigint").alias("total_files"),
+        F.lit(totals.total_rows).cast("bigint").alias("total_rows"),
+        F.lit(totals.dry_run).alias("dry_run"),
+    )
+
+
 def _arrived_between(files: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return files.where((F.col("arrived_at") >= time_literal(start)) & (F.col("arrived_at") < time_literal(end)))

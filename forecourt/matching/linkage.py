@@ -1,18 +1,11 @@
-"""Merging the customer records of one person, with match weights learned from the data itself.
-
-The model is that of Fellegi and Sunter (1969). Two records are compared if their names are nearly the same and
-they have a birth date, an address or a vehicle in common. Each comparison's outcome weighs by how much likelier it
-is between records of one person than between two records picked at random.
-"""
-
-import math
-from collections import Counter
-from typing import NamedTuple
+"""Merging the customer records of one person into a master record."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import match_key, null_if_in
+from forecourt.functions.text import letters_and_digits, match_key
+from forecourt.matching import match_weights
+from forecourt.matching.match_weights import FIELDS
 from forecourt.operators.components import components
 from forecourt.operators.dedup import first_per_key
 from forecourt.operators.joins import having_key_in, lookup, stack
@@ -21,166 +14,98 @@ from forecourt.plans.vehicles import names_a_vehicle
 from forecourt.plans.views import PLACEHOLDER_BIRTH_DATE
 from forecourt.sources.scratch import materialize
 
-TRAITS = ("dob", "address", "vehicle")
-FIELDS = ("name", *TRAITS)
-
 _MOST_NAME_EDITS = 2
-_FITTING_STEPS = 50
-# How many names lie within a typing error or two of a given one, counted by their use. It is not measured, as that
-# would mean comparing names across all blocks.
-_NEAR_NAMES_PER_NAME = 20
-
 
-class MatchModel(NamedTuple):
-    """The log odds that two random records match, and what each field's agreeing or not adds to them."""
 
-    prior: float
-    weights: dict[tuple[str, bool], float]
+def scored_pairs(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame) -> DataFrame:
+    """Pairs `id_a`, `id_b` of clean customers that may be one person, with the evidence and a `match_probability`.
 
-    def probability(self) -> Column:
-        """The chance that a row of `compare` is a match. An unknown outcome weighs nothing."""
-        log_odds = F.lit(self.prior)
-        for (field, agrees), weight in self.weights.items():
-            log_odds += F.when(F.col(field) == agrees, weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-log_odds))
+    Two records are candidates if their names are nearly the same and they have a birth date, an address or a bought
+    vehicle in common. `name`, `dob`, `address` and `vehicle` tell whether the two have a value of that field in
+    common, and are null where one of them has none.
+    """
+    facts = _facts(customers, current_addresses, sales)
+    value_counts = facts.groupBy("field", "value").count()
+    shared = value_counts.where((F.col("field") != "name") & (F.col("count") > 1))
+    comparisons = _compare(_candidates(having_key_in(facts, shared, ["field", "value"])), facts)
+    return comparisons.withColumn("match_probability", match_weights.fit(value_counts, comparisons).probability())
 
 
-def master_records(
-    customers: DataFrame, current_addresses: DataFrame, sales: DataFrame, least_probability: float = 0.9
-) -> DataFrame:
-    """Each clean customer with the master record of the person: id, number of records, name and birth date.
+def master_records(customers: DataFrame, pairs: DataFrame, least_probability: float = 0.9) -> DataFrame:
+    """Each clean customer with the master record of the person that chains of likely `scored_pairs` make them.
 
-    The master id is the person's smallest id. Name and birth date are the ones most of the records agree on; the
-    smallest id decides a tie. `match_probability` is that of the record's best link, null if it has none.
+    `master_id` is the person's smallest id and `records` their number. Name and birth date are the ones that most
+    of the records have, the smallest id deciding a tie.
     """
-    facts = describe(customers, current_addresses, sales)
-    comparisons = compare(facts)
-    scored = comparisons.withColumn("match_probability", fit(facts, comparisons).probability())
-    links = scored.where(F.col("match_probability") >= least_probability)
-
+    links = pairs.where(F.col("match_probability") >= least_probability).select("id_a", "id_b").toDF("a", "b")
     persons = components(customers.select(F.col("id").alias("node")), links).toDF("id", "master_id", "records")
-    real_birth_date = F.when(F.col("dob") > PLACEHOLDER_BIRTH_DATE, F.col("dob")).alias("dob")
-    members = materialize(persons.join(customers.select("id", "customer_name", real_birth_date), "id"))
-
-    def agreed(column: str) -> DataFrame:
-        votes = members.dropna(subset=[column]).groupBy("master_id", column)
-        counted = votes.agg(F.count("*").alias("votes"), F.min("id").alias("id"))
-        return first_per_key(counted, ["master_id"], [F.desc("votes"), "id"]).select("master_id", column)
-
-    masters = agreed("customer_name").join(agreed("dob"), "master_id", "full").toDF("master_id", "master_name", "master_dob")
-    best_links = (
-        links.select(F.explode(F.array("a", "b")).alias("customer_id"), "match_probability")
-        .groupBy("customer_id")
-        .agg(F.max("match_probability").alias("match_probability"))
-    )
-    records = members.select(F.col("id").alias("customer_id"), "master_id", "records")
-    return lookup(records, masters, ["master_id"]).join(best_links, "customer_id", "left")
+    members = materialize(persons.join(customers.select("id", "customer_name", _real_birth_date().alias("dob")), "id"))
+
+    def agreed(column: str, name: str) -> DataFrame:
+        holders = members.dropna(subset=[column]).groupBy("master_id", F.col(column).alias(name))
+        votes = holders.agg(F.count("*").alias("votes"), F.min("id").alias("id"))
+        return first_per_key(votes, ["master_id"], [F.desc("votes"), "id"]).select("master_id", name)
 
+    masters = agreed("customer_name", "master_name").join(agreed("dob", "master_dob"), "master_id", "full")
+    return lookup(members.select(F.col("id").alias("customer_id"), "master_id", "records"), masters, ["master_id"])
 
-def describe(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame) -> DataFrame:
-    """The distinct `field` and `value` facts about each customer `id` that has a `name`, in comparable form."""
 
-    def letters(text: Column | str) -> Column:
-        return null_if_in(F.regexp_replace(match_key(text), r"[^\p{L}\p{N}]+", ""), "")
+def _real_birth_date() -> Column:
+    return F.when(F.col("dob") > PLACEHOLDER_BIRTH_DATE, F.col("dob"))
+
+
+def _facts(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame) -> DataFrame:
+    """The distinct `field` and `value` facts, in comparable form, about each customer `id` that has a `name`."""
 
     def facts(rows: DataFrame, customer: str, field: str, value: Column) -> DataFrame:
         return rows.select(F.col(customer).alias("id"), F.lit(field).alias("field"), value.alias("value"))
 
     without_legal_form = F.regexp_replace("customer_name", r"(?i)^\s*PT\b", "")
-    names = customers.select("id", letters(without_legal_form).alias("name")).dropna()
+    names = customers.select("id", letters_and_digits(without_legal_form).alias("name")).dropna()
+    home = F.concat(letters_and_digits("address"), F.lit(" "), letters_and_digits("city"))
     sold = sales.withColumn("vin_key", match_key("vin")).where(names_a_vehicle())
     known = stack(
         facts(names, "id", "name", F.col("name")),
-        facts(customers.where(F.col("dob") > PLACEHOLDER_BIRTH_DATE), "id", "dob", F.col("dob").cast("string")),
-        facts(current_addresses, "customer_id", "address", F.concat(letters("address"), F.lit(" "), letters("city"))),
+        facts(customers, "id", "dob", _real_birth_date().cast("string")),
+        facts(current_addresses, "customer_id", "address", home),
         facts(sold, "customer_id", "vehicle", F.col("vin_key")),
     )
     return materialize(lookup(known.dropna().distinct(), names, ["id"], "inner"))
 
 
-def compare(facts: DataFrame) -> DataFrame:
-    """The candidate pairs `a`, `b`, and for each field whether they agree; null where either has no value.
-
-    Agreeing means having any value in common. It is looked up from the record with fewer values, so a fleet's
-    vehicles are not copied for each of its candidates.
-    """
-    counts = facts.groupBy("id").agg(F.collect_set("field").alias("fields"), F.count("*").alias("facts"))
-    pairs = _candidates(facts)
-    for side in "ab":
-        pairs = lookup(pairs, counts.toDF(side, f"fields_{side}", f"facts_{side}"), [side])
-    a_has_fewer = F.col("facts_a") <= F.col("facts_b")
-    pairs = materialize(
-        pairs.select(
-            F.when(a_has_fewer, F.col("a")).otherwise(F.col("b")).alias("a"),
-            F.when(a_has_fewer, F.col("b")).otherwise(F.col("a")).alias("b"),
-            F.array_intersect("fields_a", "fields_b").alias("comparable"),
-        )
-    )
-    values = facts.select("id", "field", "value")
-    values_of_a = lookup(pairs.select("a", "b"), values.withColumnRenamed("id", "a"), ["a"], "inner")
-    in_common = having_key_in(values_of_a, values.withColumnRenamed("id", "b"), ["b", "field", "value"])
-    agreements = in_common.groupBy("a", "b").agg(F.collect_set("field").alias("agreeing"))
-    outcomes = [
-        F.when(F.array_contains("comparable", field), F.array_contains("agreeing", field)).alias(field) for field in FIELDS
-    ]
-    return materialize(pairs.join(agreements, ["a", "b"]).select("a", "b", *outcomes))
-
-
-def fit(facts: DataFrame, comparisons: DataFrame) -> MatchModel:
-    """Learn the weights by expectation maximisation over the counts of the at most 54 patterns of outcomes.
-
-    A field's agreement among matches is measured only on pairs that another trait would have made candidates too,
-    since the others agree on it by construction.
-    """
-    patterns = [row.asDict() for row in comparisons.groupBy(*FIELDS).count().orderBy(*FIELDS).collect()]
-    by_chance, all_pairs = _chance_agreement(facts)
-    likelihoods = [0.9] * len(patterns)
-    for _ in range(_FITTING_STEPS):
-        matches, outcomes = 0.0, Counter()
-        for pattern, likelihood in zip(patterns, likelihoods):
-            matches += pattern["count"] * likelihood
-            for field in FIELDS:
-                if any(pattern[trait] for trait in TRAITS if trait != field):
-                    outcomes[field, pattern[field]] += pattern["count"] * likelihood
-        weights = {}
-        for field in by_chance:
-            among_matches = (outcomes[field, True] + 1) / (outcomes[field, True] + outcomes[field, False] + 2)
-            weights[field, True] = math.log(among_matches / by_chance[field])
-            otherwise = min(by_chance[field] * _NEAR_NAMES_PER_NAME, 1) if field == "name" else 1 - by_chance[field]
-            weights[field, False] = math.log((1 - among_matches) / otherwise)
-        prior = math.log((matches + 1) / (all_pairs - matches + 1))
-        log_odds = (prior + sum(weights.get((field, pattern[field]), 0) for field in FIELDS) for pattern in patterns)
-        likelihoods = [1 / (1 + math.exp(-odds)) for odds in log_odds]
-    return MatchModel(prior, weights)
-
-
-def _chance_agreement(facts: DataFrame) -> tuple[dict[str, float], float]:
-    """Per field, the chance that two random facts are equal; and the number of pairs of named records."""
-    holders = F.col("count").cast("double")
-    per_field = (
-        facts.groupBy("field", "value")
-        .count()
-        .groupBy("field")
-        .agg(F.sum(holders * (holders - 1) / 2).alias("equal"), (F.sum(holders) * (F.sum(holders) - 1) / 2).alias("pairs"))
-    )
-    rows = sorted(per_field.collect())
-    return {row.field: (row.equal + 1) / (row.pairs + 2) for row in rows}, sum(
-        row.pairs for row in rows if row.field == "name"
-    )
-
-
-def _candidates(facts: DataFrame) -> DataFrame:
+def _candidates(traits: DataFrame) -> DataFrame:
     """Pairs with a trait in common and nearly the same name.
 
     Records with the very same name and trait are each paired with the first of them, and that one stands for them
     all towards near names. Links are followed transitively, so this connects them with linearly many pairs.
     """
-    mentions = facts.where(F.col("field") != "name").select(
-        F.struct("id", F.xxhash64("field", "value")).alias("id"),
+    mentions = traits.select(
+        F.struct(F.col("id").alias("customer"), F.xxhash64("field", "value").alias("trait")).alias("id"),
         F.concat_ws(" ", "field", "value").alias("block"),
         F.col("name").alias("text"),
     )
     groups = text_groups(mentions)
-    same = lookup(mentions, groups, ["block", "text"]).select(F.col("group.id").alias("a"), F.col("id.id").alias("b"))
-    near = within_edits(groups, _MOST_NAME_EDITS).select(F.col("a.group.id").alias("a"), F.col("b.group.id").alias("b"))
-    return stack(same, near).where(F.col("a") != F.col("b")).distinct()
+    same = lookup(mentions, groups, ["block", "text"]).select("group.customer", "id.customer").toDF("id_a", "id_b")
+    near = within_edits(groups, _MOST_NAME_EDITS).select("a.group.customer", "b.group.customer").toDF("id_a", "id_b")
+    return stack(same, near).where(F.col("id_a") < F.col("id_b")).distinct()
+
+
+def _compare(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Look up the values of the record that has fewer in the other, so a fleet's are not copied for each candidate."""
+    profiles = facts.groupBy("id").agg(F.count("*"), F.collect_set("field"))
+    for side in "ab":
+        pairs = lookup(pairs, profiles.toDF(f"id_{side}", f"facts_{side}", f"fields_{side}"), [f"id_{side}"])
+    a_has_fewer = F.col("facts_a") <= F.col("facts_b")
+    oriented = pairs.select(
+        "id_a",
+        "id_b",
+        F.sort_array(F.array_intersect("fields_a", "fields_b")).alias("comparable"),
+        F.when(a_has_fewer, F.col("id_a")).otherwise(F.col("id_b")).alias("fewer"),
+        F.when(a_has_fewer, F.col("id_b")).otherwise(F.col("id_a")).alias("id"),
+    )
+    sought = lookup(oriented, facts.select(F.col("id").alias("fewer"), "field", "value"), ["fewer"], "inner")
+    outcomes = [
+        F.when(F.array_contains("comparable", field), F.max(F.col("field") == field)).alias(field) for field in FIELDS
+    ]
+    in_common = having_key_in(sought, facts, ["id", "field", "value"])
+    return materialize(in_common.groupBy("id_a", "id_b", "comparable").agg(*outcomes).drop("comparable"))

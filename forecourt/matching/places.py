@@ -1,9 +1,9 @@
 """Learning the standard spelling of cities and provinces from how often each spelling is used."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import match_key
+from forecourt.functions.text import letters_and_digits
 from forecourt.operators.dedup import first_per_key
 from forecourt.operators.joins import lookup, stack
 from forecourt.operators.similarity import within_edits
@@ -24,10 +24,10 @@ def standard_names(history: DataFrame, current: DataFrame, dominance: int = 3) -
     columns = ["id", "city", "province"]
     uses = materialize(
         stack(history.select(columns), current.select(columns))
-        .withColumn("region", _letters("province"))
+        .withColumn("region", letters_and_digits("province"))
         .unpivot(["id", "region"], ["city", "province"], "field", "spelling")
-        .withColumn("name", _letters("spelling"))
-        .where(F.col("name") != "")
+        .withColumn("name", letters_and_digits("spelling"))
+        .dropna(subset=["name"])
         .groupBy("field", "name", "spelling", "id")
         .agg(F.max("region").alias("region"))
         .groupBy("field", "name", "spelling", "region")
@@ -38,7 +38,7 @@ def standard_names(history: DataFrame, current: DataFrame, dominance: int = 3) -
         .agg(
             F.sum("records").alias("size"),
             F.max(F.struct("records", "spelling"))["spelling"].alias("usual"),
-            F.max(F.when(F.col("region") != "", F.struct("records", "region")))["region"].alias("region"),
+            F.max(F.when(F.col("region").isNotNull(), F.struct("records", "region")))["region"].alias("region"),
         )
         .withColumn("group", F.concat_ws(" ", "block", "text"))
     )
@@ -62,10 +62,6 @@ def standardize(addresses: DataFrame, names: DataFrame) -> DataFrame:
     return addresses
 
 
-def _letters(text: str) -> Column:
-    return F.regexp_replace(match_key(text), r"[^\p{L}\p{N}]+", "")
-
-
 def _misspellings(names: DataFrame, dominance: int) -> DataFrame:
     """The `group` of each misspelt name, and the `intended` spelling."""
     a_is_rarer = F.col("a.size") < F.col("b.size")

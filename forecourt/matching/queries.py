@@ -9,6 +9,7 @@ from forecourt.matching import duplicates, linkage, networks, places
 from forecourt.plans.customers import new_customers
 from forecourt.plans.vehicles import PLACEHOLDER_VINS
 from forecourt.plans.views import clean_customers
+from forecourt.sources.scratch import materialize
 
 
 def duplicate_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +42,24 @@ def city_name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.standard_names(dealer.address_history, dealer.current_addresses)
 
 
+def standardized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current address table with every city and province in its standard form."""
+    return places.standardize(Dealer(spark, data_dir).current_addresses, city_name_standardization(spark, data_dir))
+
+
+def customer_match_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of customer records that linkage weighs, with what they agree on, for checking a merge by hand."""
+    dealer = Dealer(spark, data_dir)
+    return linkage.scored_pairs(_stored_and_pending(dealer), dealer.current_addresses, dealer.sales)
+
+
 def customer_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored or pending customer record with the master record of its person."""
     dealer = Dealer(spark, data_dir)
-    return linkage.master_records(_stored_and_pending(dealer), dealer.current_addresses, dealer.sales)
+    customers = _stored_and_pending(dealer)
+    return linkage.master_records(customers, linkage.scored_pairs(customers, dealer.current_addresses, dealer.sales))
 
 
 def _stored_and_pending(dealer: Dealer) -> DataFrame:
     stored = dealer.table("customers_raw")
-    return clean_customers(stored.unionByName(new_customers(dealer.table("customers_load"), stored)))
+    return materialize(clean_customers(stored.unionByName(new_customers(dealer.table("customers_load"), stored))))

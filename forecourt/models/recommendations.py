@@ -18,15 +18,16 @@ def recommend_models(sales: DataFrame, year: int, places: int = 3) -> DataFrame:
     A model scores by the number of buyers who went to it from the customer's latest model. Buyers are counted, not
     purchases, so a fleet has one vote. The best sellers fill the list for models with few repeat buyers.
     """
-    days = materialize(purchase_days(purchases(sales.where(F.year("invoice_date") < year))))
-    latest = days.groupBy("customer_id").agg(F.max_by("last_model", "invoice_date").alias("owned"))
+    bought = materialize(purchases(sales.where(F.year("invoice_date") < year)))
+    latest = bought.groupBy("customer_id").agg(F.max(F.struct("invoice_date", "model"))["model"].alias("owned"))
 
     followed = (
-        days.dropna(subset=["previous_model"])
+        purchase_days(bought)
+        .dropna(subset=["previous_model"])
         .groupBy(F.col("previous_model").alias("owned"), F.col("first_model").alias("model"))
         .agg(F.count_distinct("customer_id").alias("score"))
     )
-    models = materialize(purchases(sales.where(F.year("invoice_date") < year)).groupBy("model").count())
+    models = bought.groupBy("model").count()
     share = F.col("count") / models.select(F.sum("count")).scalar()
     best_sellers = models.orderBy(F.desc("count"), "model").limit(places).withColumn("score", share * _CROWD_PRIOR)
     crowd = best_sellers.select(F.collect_list(F.struct("model", "score"))).scalar()

@@ -22,6 +22,10 @@ class Ordering:
         self._window = Window.partitionBy(*keys).orderBy(*order)
         self._so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Make rows ready for the other methods."""
+        return rows
+
     def running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
         """The sum of each non-null value up to and including the row."""
         return rows.withColumns({name: F.sum(value).over(self._so_far) for name, value in values.items()})
@@ -54,8 +58,11 @@ class SlicedOrdering(Ordering):
         self._slices = Window.partitionBy(*keys).orderBy(SLICE)
         self._earlier_slices = self._slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Cut ranges of about equal size. They come from a sample, so the rows are stored to keep them fixed."""
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Cut ranges of about equal size; rows that tie in the order stay together.
+
+        The ranges come from a sample, so the rows are stored to keep them fixed.
+        """
         ranged = rows.repartitionByRange(*self._keys, *self._order)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
@@ -93,14 +100,13 @@ def per_key_in_order(
     calculate: Callable[[DataFrame, Ordering], DataFrame],
     longest_unsliced: int = LONGEST_UNSLICED,
 ) -> DataFrame:
-    """Run an ordered calculation for every key: short keys in one plain window, long ones in slices.
+    """Run an ordered calculation for every key, which must not be null.
 
-    Keys must not be null, and rows that tie in the order should be few, as a tie cannot be sliced.
+    Short keys are shuffled once and calculated in plain windows. Long keys, if any, are calculated in slices.
     """
     long_keys = crowded_keys(rows, keys, longest_unsliced)
+    short_rows = rows if long_keys is None else lacking_key_in(rows, long_keys, keys)
+    short = calculate(short_rows.repartition(*keys), Ordering(keys, order))
     if long_keys is None:
-        return calculate(rows, Ordering(keys, order))
-    sliced = SlicedOrdering(keys, order)
-    short = calculate(lacking_key_in(rows, long_keys, keys), Ordering(keys, order))
-    long = calculate(sliced.slice(having_key_in(rows, long_keys, keys)), sliced)
-    return short.unionByName(long.drop(SLICE))
+        return short
+    return short.unionByName(calculate(having_key_in(rows, long_keys, keys), SlicedOrdering(keys, order)).drop(SLICE))

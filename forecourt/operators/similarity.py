@@ -7,7 +7,9 @@ similar texts are certain to share one, and compare only texts that do.
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import having_key_in, lacking_key_in, lookup, stack
@@ -52,30 +54,28 @@ def within_edits(groups: DataFrame, most_edits: int, common_segment: int = COMMO
         candidates = _sharing_signature(probes, segments)
     else:
         hard = texts.join(having_key_in(probes, common, ["signature"]), "group", "left_semi")
-        remainders = _deletion_signatures(spread(hard, "text"), most_edits)
         candidates = stack(
             _sharing_signature(probes, lacking_key_in(segments, common, ["signature"])),
-            _sharing_signature(remainders, remainders),
+            _meeting(_deletion_signatures(spread(hard, "text"), most_edits)),
         )
     edits = F.levenshtein("a.text", "b.text")
     return _group_pairs(candidates, groups).withColumn("edits", edits).where(F.col("edits") <= most_edits)
 
 
 def overlapping_grams(groups: DataFrame, threshold: Fraction, width: int = 3) -> DataFrame:
-    """All pairs `a`, `b` of one block's groups whose sets of substrings have a Jaccard `similarity` of `threshold` or more.
+    """All pairs `a`, `b` of one block's groups with a `similarity` of at least `threshold`.
 
-    Texts must be at least `width` long. Such sets differ in few elements, which covering signatures find without
-    fail (CoveringLSH; Pagh, SODA 2016).
+    It is the Jaccard similarity of the texts' sets of substrings of `width` characters; no text may be shorter.
+    Similar sets differ in few elements, and covering signatures find all such pairs (CoveringLSH; Pagh, SODA 2016).
     """
 
     def grams(text: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1))
+        return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
 
     sets = spread(groups, "group").select("group", "block", F.transform(grams("text"), _hash).alias("hashes"))
-    signatures = _covering_signatures(sets, threshold)
     shared, either = F.col("shared"), F.col("either")
     return (
-        _group_pairs(_sharing_signature(signatures, signatures), groups)
+        _group_pairs(_meeting(_covering_signatures(sets, threshold)), groups)
         .withColumns({"grams_a": grams("a.text"), "grams_b": grams("b.text")})
         .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
         .withColumn("either", F.size("grams_a") + F.size("grams_b") - shared)
@@ -123,6 +123,14 @@ def _sharing_signature(some: DataFrame, others: DataFrame) -> DataFrame:
     return different.select(F.least("group", "other").alias("group_a"), F.greatest("group", "other").alias("group_b"))
 
 
+def _meeting(signatures: DataFrame) -> DataFrame:
+    """The pairs of groups that share a signature. Nearly all signatures occur once, and are dropped before the join."""
+    occurrences = F.count("*").over(Window.partitionBy("signature"))
+    counted = signatures.withColumn("occurrences", occurrences)
+    repeated = materialize(counted.where(F.col("occurrences") > 1).select("group", "signature").distinct())
+    return _sharing_signature(repeated, repeated)
+
+
 def _group_pairs(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     """The candidates as structs `a` and `b`. A group of several records is also paired with itself."""
     pairs = candidates.distinct()
@@ -149,7 +157,7 @@ def _deletion_signatures(texts: DataFrame, most_edits: int) -> DataFrame:
     for _ in range(most_edits):
         remainders = remainders.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
         remainders = remainders.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
-    return remainders.select("group", F.xxhash64("block", "text").alias("signature")).distinct()
+    return remainders.select("group", F.xxhash64("block", "text").alias("signature"))
 
 
 def _covering_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -166,18 +174,30 @@ def _covering_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def parts_for(size: Column) -> Column:
         return F.floor(most_differences(size) / (_COVER_RADIUS + 1)) + 1
 
+    @F.arrow_udf("array<bigint>")
+    def subset_sums(hashes: pa.Array, radius: pa.Array) -> pa.Array:
+        """For each non-zero mask of radius + 1 bits, the sum of the hashes that it keeps."""
+        elements = hashes.flatten().to_numpy()
+        borders = np.append(0, np.cumsum(hashes.value_lengths()))
+        masks = (2 << radius.to_numpy()) - 1
+        sums = np.empty((masks.max(initial=0), len(masks)), np.int64)
+        for mask in range(1, len(sums) + 1):
+            kept = elements * (np.bitwise_count(elements & mask) & 1)
+            sums[mask - 1] = np.diff(np.append(0, np.cumsum(kept))[borders])
+        wanted = np.arange(len(sums)) < masks[:, None]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(masks)), sums.T[wanted])
+
     size = F.size("hashes")
     smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator)
     radius = F.least(F.floor(F.col("differences") / F.col("parts")), F.lit(_COVER_RADIUS))
     in_part = F.filter("hashes", lambda bits: F.pmod(F.shiftright(bits, 32), "parts") == F.col("part"))
-    kept = F.filter("in_part", lambda bits: F.bit_count(bits.bitwiseAND(F.col("mask"))) % 2 == 1)
     # A set too small to differ at all is signed whole; half of it would often be nothing.
-    subset = F.when(F.col("differences") == 0, F.col("in_part")).otherwise(kept)
+    whole = F.when(most_differences(size) == 0, F.sort_array("hashes"))
     return (
-        sets.withColumn("differences", most_differences(size))
+        sets.withColumns({"differences": most_differences(size), "scope": F.xxhash64("block", whole)})
         .withColumn("parts", F.explode(F.sequence(parts_for(smallest_partner), parts_for(size))))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("in_part", F.sort_array(in_part))
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, radius + 1).cast("bigint") - 1)))
-        .select("group", F.xxhash64("block", "parts", "part", "mask", subset).alias("signature"))
+        .select("group", "scope", "parts", "part", subset_sums(in_part, radius).alias("sums"))
+        .select("*", F.posexplode_outer("sums").alias("mask", "sum"))
+        .select("group", F.xxhash64("scope", "parts", "part", "mask", "sum").alias("signature"))
     )

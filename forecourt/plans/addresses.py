@@ -22,10 +22,15 @@ def newest_first() -> list[Column | str]:
     return [F.desc("created_at"), F.desc("ingested_at"), F.desc("source_file"), *ADDRESS_VALUES]
 
 
+def newest_versions(history: DataFrame) -> DataFrame:
+    """The newest version of each record."""
+    return first_per_key(history, ["id"], newest_first())
+
+
 def drift(history: DataFrame, current: DataFrame) -> DataFrame:
     """The records whose current row is not their newest version in the history, and in which way."""
     version = F.struct("created_at", F.struct(*ADDRESS_VALUES).alias("values"))
-    newest = first_per_key(history, ["id"], newest_first()).select("id", version.alias("history"))
+    newest = newest_versions(history).select("id", version.alias("history"))
     current_time, history_time = F.col("current.created_at"), F.col("history.created_at")
     status = (
         F.when(F.col("current").isNull(), "missing")
@@ -59,31 +64,28 @@ def compact(history: DataFrame) -> DataFrame:
 def validity_periods(history: DataFrame, longest_unsliced: int = LONGEST_UNSLICED) -> DataFrame:
     """Each record's periods of unchanged values, numbered, from `valid_from` up to but excluding `valid_to`."""
 
-    def to_periods(versions: DataFrame, in_time: Ordering) -> DataFrame:
+    def to_periods(rows: DataFrame, in_time: Ordering) -> DataFrame:
         values = F.struct(*ADDRESS_VALUES)
+        versions = in_time.arrange(_one_per_moment(rows))
         changes = in_time.previous(versions, "before", values).where(~values.eqNullSafe(F.col("before")))
         numbered = in_time.running_sum(changes, period_no=F.lit(1))
         return in_time.following(numbered, "valid_to", F.col("created_at")).select(
             "id", F.col("period_no").cast("int"), *ADDRESS_VALUES, F.col("created_at").alias("valid_from"), "valid_to"
         )
 
-    one_per_moment = first_per_key(history, ["id", "created_at"], newest_first())
-    return per_key_in_order(
-        one_per_moment.select(*VERSION_COLUMNS), ["id"], ["created_at"], to_periods, longest_unsliced
-    )
+    return per_key_in_order(history, ["id"], ["created_at"], to_periods, longest_unsliced)
 
 
 def province_moves(history: DataFrame, longest_unsliced: int = LONGEST_UNSLICED) -> DataFrame:
     """Per year and pair of provinces, how often a record changed province while keeping its owner."""
 
-    def with_previous(versions: DataFrame, in_time: Ordering) -> DataFrame:
+    def with_previous(rows: DataFrame, in_time: Ordering) -> DataFrame:
+        versions = in_time.arrange(_one_per_moment(rows).drop("address", "city"))
         return in_time.previous(versions, "before", F.struct("customer_id", "province"))
 
-    versions = first_per_key(history, ["id", "created_at"], newest_first())
-    versions = versions.select("id", "created_at", "customer_id", "province")
     origin, destination = F.col("before.province"), F.col("province")
     return (
-        per_key_in_order(versions, ["id"], ["created_at"], with_previous, longest_unsliced)
+        per_key_in_order(history, ["id"], ["created_at"], with_previous, longest_unsliced)
         .where(F.col("before.customer_id") == F.col("customer_id"))
         .where((origin != destination) & (origin != "") & (destination != ""))
         .groupBy(
@@ -109,13 +111,13 @@ def on_service_day(tickets: DataFrame, periods: DataFrame) -> DataFrame:
 def delivery_lateness(history: DataFrame, longest_unsliced: int = LONGEST_UNSLICED) -> DataFrame:
     """Per delivery: its rows, its new records, and the rows that earlier deliveries had outdated or already brought."""
 
-    def with_newest_so_far(arrivals: DataFrame, as_delivered: Ordering) -> DataFrame:
+    def with_newest_so_far(rows: DataFrame, as_delivered: Ordering) -> DataFrame:
+        arrivals = as_delivered.arrange(rows.groupBy("id", "created_at", *_DELIVERY).count())
         return as_delivered.running_max(arrivals, "newest", F.col("created_at"))
 
     # Rows that arrived together are ordered oldest first, so they never make each other look late.
-    arrivals = history.groupBy("id", "created_at", *_DELIVERY).count()
     order = ["ingested_at", "created_at", "source_file"]
-    lateness = per_key_in_order(arrivals, ["id"], order, with_newest_so_far, longest_unsliced).select(
+    lateness = per_key_in_order(history, ["id"], order, with_newest_so_far, longest_unsliced).select(
         *_DELIVERY, "count", F.when(F.col("newest") > F.col("created_at"), F.col("count")).alias("late")
     )
 
@@ -136,3 +138,7 @@ def delivery_lateness(history: DataFrame, longest_unsliced: int = LONGEST_UNSLIC
             F.sum(F.col("count") - F.col("unseen")).alias("resent_rows"),
         )
     )
+
+
+def _one_per_moment(history: DataFrame) -> DataFrame:
+    return first_per_key(history, ["id", "created_at"], newest_first()).select(*VERSION_COLUMNS)

@@ -129,6 +129,11 @@ def workshop_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return workshop.daily_load(Dealer(spark, data_dir).tickets)
 
 
+def latest_address_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each address record, and the delivery that brought it."""
+    return addresses.newest_versions(Dealer(spark, data_dir).address_history)
+
+
 def address_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address records on which the current table and the history disagree."""
     dealer = Dealer(spark, data_dir)

@@ -70,6 +70,8 @@ def heavy_customers(tickets_raw: DataFrame, share: float = 0.001) -> DataFrame:
         .select("customer_id", (F.spark_partition_id() % _MERGE_FAN_IN).alias("part"))
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("items"), F.count("*").alias("rows"))
+        # Grouped by a constant, because Spark fails on merging the summaries of an empty partition otherwise.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(items, {tracked})").alias("items"), F.sum("rows").alias("total_rows"))
     )
     listed = F.inline(F.expr(f"approx_top_k_estimate(items, {most_listed})")).alias("customer_id", "estimated_rows")

@@ -1,4 +1,4 @@
--- uses: newest_versions
+-- uses: latest_address_version
 SELECT id,
        CASE WHEN kept.id IS NULL THEN 'missing'
             WHEN newest.id IS NULL THEN 'no_history'
@@ -11,5 +11,5 @@ SELECT id,
        kept.created_at AS current_created_at,
        newest.created_at AS history_created_at
 FROM customer_addresses kept
-FULL JOIN newest_versions newest USING (id)
+FULL JOIN latest_address_version newest USING (id)
 WHERE status IS NOT NULL

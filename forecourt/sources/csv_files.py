@@ -55,42 +55,51 @@ class CsvFolder:
     columns: Sequence[str]
     whole_file_bytes: int = WHOLE_FILE_BYTES
 
+    def listing(self) -> dict[str, int]:
+        """The size of each matching file, by name."""
+        self._require_folder()
+        return file_sizes(self.spark, self.path, self.pattern)
+
     def records(self) -> DataFrame:
         """The records of the files that are there now."""
-        texts = self.scan(lambda: self.spark.read)
-        sizes = file_sizes(self.spark, self.path, self.pattern)
+        sizes = self.listing()
+        texts = self._small_files(self.spark.read)
         # Spark's file sources give no row for a file of zero bytes.
         if empty := [name for name, size in sizes.items() if size == 0]:
             names = self.spark.createDataFrame(pa.table({"source_file": empty}))
             texts = stack(texts, names.withColumn("text", F.lit("")))
-        return self._split(texts, sizes)
+        return self._split(texts, self._large_file_lines(self.spark.read) if self._any_large(sizes) else None)
+
+    def stream(self, new_reader: Callable[[], DataStreamReader]) -> DataFrame:
+        """The text of the files as they arrive. `records_of` reads a micro-batch of it."""
+        self._require_folder()
+        return stack(self._small_files(new_reader()), self._large_file_lines(new_reader()))
 
-    def records_of(self, texts: DataFrame) -> DataFrame:
-        """The records in a part of `scan`'s result that has all the text of its files, such as a micro-batch."""
-        return self._split(texts, file_sizes(self.spark, self.path, self.pattern))
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        is_line = F.col(SLICE).isNotNull()
+        return self._split(batch.where(~is_line), batch.where(is_line) if self._any_large(self.listing()) else None)
 
-    def scan(self, new_reader: Callable[[], DataFrameReader | DataStreamReader]) -> DataFrame:
-        """The text of the files, as a batch or a stream: one row per small file and one per line of a large one."""
+    def _require_folder(self) -> None:
         if not Folder(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no folder {self.path}")
 
-        def load(source: str, schema: str) -> DataFrame:
-            return new_reader().load(self.path, source, schema, pathGlobFilter=self.pattern, lineSep="\n")
-
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file")
-        modified = F.unix_millis("_metadata.file_modification_time").alias("file_modified")
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        small = load("binaryFile", _BINARY_FILE_SCHEMA).where(~is_large)
-        large = load("text", "text string").where(is_large)
-        return stack(
-            small.select(name, modified, F.col("content").cast("string").alias("text")),
-            large.select(name, modified, "text", F.col("_metadata.file_block_start").alias(SLICE)),
-        )
-
-    def _split(self, texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
-        records = _split_whole(texts.where(F.col(SLICE).isNull()), self.columns)
-        if max(sizes.values(), default=0) > self.whole_file_bytes:
-            records = stack(records, _split_lines(texts.where(F.col(SLICE).isNotNull()), self.columns))
+    def _any_large(self, sizes: dict[str, int]) -> bool:
+        return any(size > self.whole_file_bytes for size in sizes.values())
+
+    def _small_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=self.pattern)
+        small = files.where(F.col("_metadata.file_size") <= self.whole_file_bytes)
+        return small.select(*_file_identity(), F.col("content").cast("string").alias("text"))
+
+    def _large_file_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        lines = reader.load(self.path, "text", "text string", pathGlobFilter=self.pattern, lineSep="\n")
+        large = lines.where(F.col("_metadata.file_size") > self.whole_file_bytes)
+        return large.select(*_file_identity(), "text", F.col("_metadata.file_block_start").alias(SLICE))
+
+    def _split(self, files: DataFrame, lines: DataFrame | None) -> DataFrame:
+        records = _split_whole(files, self.columns)
+        if lines is not None:
+            records = stack(records, _split_lines(lines, self.columns))
         return _bind(records, self.columns)
 
 
@@ -104,8 +113,14 @@ def records_of_table(files: DataFrame, name_like: str, columns: Sequence[str]) -
     return _bind(spread(_split_whole(texts, columns), "source_file", "number"), columns)
 
 
+def _file_identity() -> list[Column]:
+    # The name comes percent-encoded, but with its plus signs as they are.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return [name.alias("source_file"), F.unix_millis("_metadata.file_modification_time").alias("file_modified")]
+
+
 def _split_whole(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    records = _records(F.regexp_replace("text", r"^﻿", ""))
+    records = _records(F.regexp_replace("text", r"^\ufeff", ""))
     return (
         files.select(*FILE_COLUMNS, F.is_valid_utf8("text").alias("is_utf8"), records.alias("records"))
         .withColumn("names", _header_names(F.get("records", 0)))

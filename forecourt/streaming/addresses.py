@@ -10,7 +10,7 @@ from forecourt import schemas
 from forecourt.functions.times import wall_clock
 from forecourt.ingest import feed
 from forecourt.ingest.job import load_records
-from forecourt.ingest.store import AddressStore
+from forecourt.ingest.store import FolderStore
 from forecourt.operators.dedup import first_per_key
 from forecourt.plans.addresses import newest_first
 from forecourt.streaming import runner
@@ -29,22 +29,22 @@ def watch_inbox(
     interval: str | None = DAILY,
     history_only: bool = False,
 ) -> StreamingQuery:
-    """Load address files into the `AddressStore` at `target_dir`: those waiting now, then new ones every `interval`.
+    """Load address files into the `FolderStore` at `target_dir`: those waiting now, then new ones every `interval`.
 
     The stream reads each file name once and moves nothing. The batch ingest over the same folders archives what the
     stream has loaded, without loading it again, and retries rejected files; the two must not run at the same time.
     """
     inbox = feed.inbox(spark, input_dir, pattern)
-    store = AddressStore(spark, target_dir)
+    store = FolderStore(spark, target_dir, streamed=True)
 
     def load(texts: DataFrame) -> None:
         if history_only:
-            store.append_files(inbox.records_of(texts), wall_clock(), streamed=True)
+            store.append_files(inbox.records_of(texts), wall_clock())
         else:
-            _, totals = load_records(store, inbox.records_of(texts), wall_clock(), streamed=True)
+            _, totals = load_records(store, inbox.records_of(texts), wall_clock())
             logger.info("Batch from %s: %s", input_dir, totals)
 
-    return runner.start(inbox.scan(lambda: runner.file_stream(spark)), load, f"{target_dir}/checkpoint", interval)
+    return runner.start(inbox.stream(lambda: runner.file_stream(spark)), load, f"{target_dir}/checkpoint", interval)
 
 
 class LiveCustomerAddresses:

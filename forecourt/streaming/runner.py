@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those dated a week before the newest it has seen."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader that takes every new file; by default Spark skips those dated a week before the newest it has seen.
+
+    Spark also looks up a batch's files in one task each, which costs more than reading a small file. The reader
+    gets a copy of the session's settings in which the cluster's cores share that work.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return session.readStream.option("maxFileAge", "36500d")
 
 
 def start(

@@ -1,4 +1,4 @@
--- uses: newest_versions
+-- uses: latest_address_version
 SELECT DISTINCT ON (customer_id) customer_id, id AS address_id, address, city, province, created_at
-FROM newest_versions
+FROM latest_address_version
 ORDER BY created_at DESC, id DESC

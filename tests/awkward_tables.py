@@ -20,7 +20,7 @@ BIRTH_DATES = [
     "90-02-03", "1990-02-03 00:00:00", "1990-02-03\n", "\t1990-02-03", "1990-2/3", "١٩٩٠-02-03", "1850-05-05", "2030-01-01",
     "1992-02-29", "29/2/1964", "13/01/1979", "5/5/1993", *["1990-02-03", " 1990/2/3 ", "03/02/1990"] * 6,
 ]
-VINS = [None, "", "0", "tanpa-nomor", "VÉ1", "ve1", "VE1", "Vé1", "VE1 ", *(f"V{number}" for number in range(25))]
+VINS = [None, "", "0", "tanpa-nomor", "VÉ1", "ve1", "VE1", "Ve\u03011", "VE1 ", *(f"V{number}" for number in range(25))]
 MODELS = [None, "", "ARÉNA", "arena", "Arena", "ARENA ", "BORA", "bora", "Cirro", "ZETA"]
 PRICES = [
     None, "", " ", "0", "-0", "-", "-5.000", "- 5", "+120.000.000", "\t130.000.000", "Rp 5.000", "rp 5.000", "1500.50",
@@ -45,7 +45,7 @@ FEED_TIMES = [
     "2024-11-03 01:30:00.123", "2024-12-31 23:59:59.9995", "2024-02-30", "2024-03-10 24:00:00", "2024-03-10 02:30:60",
     "2024-03-10 02:30", "2024-3-1", "2024-03/10", "2024-03-10 02:30:00.1234567", "2024-03-10T02:30:00Z", "0000-01-01",
 ]
-FEED_TEXTS = ["NA", " NA", "#N/A N/A", "　kab.o'ru 2ka\x1f", "KAB.O'RU 2KA", "\xa0öta\n", "a\r\nb", '"', "é" * 100]
+FEED_TEXTS = ["NA", " NA", "#N/A N/A", "\u3000kab.o'ru 2ka\x1f", "KAB.O'RU 2KA", "\xa0öta\n", "a\r\nb", '"', "é" * 100]
 
 DAYS = [
     None, date(2026, 1, 1), date(2025, 7, 4), date(2025, 7, 5), date(2022, 2, 28), date(2022, 3, 1), date(2019, 6, 1),
@@ -123,7 +123,7 @@ def _files(chance, customer):
     def messy_file():
         columns = chance.sample([*VERSION_COLUMNS, "note"], 7) + pick([[], ["city"]])
         text = io.StringIO(newline="")
-        text.write(pick(["", "﻿", "\n  \r\n"]))
+        text.write(pick(["", "\ufeff", "\n  \r\n"]))
         writer = csv.writer(text, lineterminator=pick(["\n", "\r\n"]), quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerow(columns)
         for _ in range(40):
@@ -138,7 +138,7 @@ def _files(chance, customer):
         return pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
     contents = [
-        "", "﻿", " \n\r\n", header, f"{header}\nx,y,a,b,c,junk\n", f'{header}\n""\n,,,\n\t\n',
+        "", "\ufeff", " \n\r\n", header, f"{header}\nx,y,a,b,c,junk\n", f'{header}\n""\n,,,\n\t\n',
         f"{header.replace('city', 'City')}\n{sound},surplus\n", "id\n1\n", f"{header}\n{sound}\n{sound},\n",
         f"{header}\n{sound}\n7.5,x,a,b,c,junk\n", f"{header}\n1,1.{'0' * 40}1,{'a' * 256},b,c,2024-03-10\n",
         f"{header}\n{sound}\n3,2,a,{'b' * 101},c,2024-03-10\n", f"{header}\nx,2,{'a' * 256},b,c,2024-03-10\n{sound}\n",

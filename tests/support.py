@@ -1,27 +1,18 @@
 """Building inputs and comparing results."""
 
-import inspect
 from collections import Counter
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from forecourt import plain_sql, schemas
-from forecourt.ingest import queries as ingest
-from forecourt.jobs import queries as jobs
-from forecourt.matching import queries as matching
-from forecourt.models import queries as models
-from forecourt.plans import queries as plans
-from forecourt.streaming import queries as streaming
-
-QUERIES = {
-    name: function
-    for module in (plans, ingest, jobs, streaming, matching, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+from forecourt.sources.table import Table
+
+# Keeps tiny inputs spread over all shuffle partitions, as large inputs would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -85,3 +76,21 @@ def settings(spark, changes):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table_name):
+    """Make the first write to the table of that name fail, as if the job were killed just before it."""
+    write = Table._write
+
+    def write_or_stop(table, *arguments):
+        if table.path.endswith(f"/{table_name}"):
+            raise Stopped
+        write(table, *arguments)
+
+    with mock.patch.object(Table, "_write", write_or_stop):
+        yield
