@@ -23,6 +23,7 @@ _OPTIONS = {
     "--archive-dir": {"required": True, "help": "the folder that loaded files are moved to"},
     "--target": {"required": True, "help": "the folder or JDBC URL of the address tables"},
     "--pattern": {"default": FILE_PATTERN, "help": "the names of address files (default: %(default)s)"},
+    "--time-formats": {"nargs": "*", "default": [], "help": "further datetime patterns that files may use"},
     "--dry-run": {"action": "store_true", "help": "validate and count, but write and move nothing"},
     "--interval": {"default": DAILY, "help": "the time between looks at the folder (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "stop after the files that are waiting now"},
@@ -50,16 +51,16 @@ def ingest(spark: SparkSession, **options) -> dict:
     return run_ingest(spark, **options)._asdict()
 
 
-def watch(spark: SparkSession, input_dir: str, target: str, pattern: str, interval: str, once: bool) -> dict:
+def watch(spark: SparkSession, input_dir: str, target: str, interval: str, once: bool, **options) -> dict:
     """Keep loading address files into a target folder as they arrive."""
-    stream = watch_inbox(spark, input_dir, target, pattern, None if once else interval)
+    stream = watch_inbox(spark, input_dir, target, interval=None if once else interval, **options)
     stream.awaitTermination()
     return {"batches": sum(progress.numInputRows > 0 for progress in stream.recentProgress)}
 
 
-def refresh(spark: SparkSession, data_dir: str, addresses: str | None, report_dir: str) -> dict:
+def refresh(spark: SparkSession, report_dir: str, **tables) -> dict:
     """Compute and store the datamart reports."""
-    return _summary(datamart.refresh_datamart(_dealer(spark, data_dir, addresses), report_dir))
+    return _summary(datamart.refresh_datamart(_dealer(spark, **tables), report_dir))
 
 
 def daily(spark: SparkSession, data_dir: str, **options) -> dict:
@@ -68,11 +69,9 @@ def daily(spark: SparkSession, data_dir: str, **options) -> dict:
     return totals._asdict()
 
 
-def sql(
-    spark: SparkSession, data_dir: str, addresses: str | None, report_dir: str, cleaning: list[Path], reports: list[Path]
-) -> dict:
+def sql(spark: SparkSession, report_dir: str, cleaning: list[Path], reports: list[Path], **tables) -> dict:
     """Run your own SQL over the tables and the cleaning views, and store its reports."""
-    dealer = _dealer(spark, data_dir, addresses)
+    dealer = _dealer(spark, **tables)
     datamart.publish_tables(dealer)
     datamart.publish_views(dealer)
     statements = ([path.read_text(encoding="utf-8") for path in paths] for paths in (cleaning, reports))
@@ -107,10 +106,10 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
 
-    add(ingest, "--input-dir", "--archive-dir", "--target", "--pattern", "--dry-run")
-    add(watch, "--input-dir", "--target", "--pattern", "--interval", "--once")
+    add(ingest, "--input-dir", "--archive-dir", "--target", "--pattern", "--time-formats", "--dry-run")
+    add(watch, "--input-dir", "--target", "--pattern", "--time-formats", "--interval", "--once")
     add(refresh, "--data-dir", "--addresses", "--report-dir")
-    add(daily, "--data-dir", "--input-dir", "--archive-dir", "--target", "--report-dir", "--pattern")
+    add(daily, "--data-dir", "--input-dir", "--archive-dir", "--target", "--report-dir", "--pattern", "--time-formats")
     add(sql, "--data-dir", "--addresses", "--report-dir", "--cleaning", "--reports")
     add(query, "name", "--data-dir", "--report-dir")
     return parser

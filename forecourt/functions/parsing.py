@@ -1,6 +1,6 @@
 """Reading numbers, dates and times from hand-typed text. Unreadable text gives null, also in ANSI mode."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +27,13 @@ def typed_date(text: Column) -> Column:
     return dashed.try_cast("date")
 
 
-def typed_timestamp(text: Column | str) -> Column:
-    """The zone-less time written as a year-first date and an optional time of day, to the microsecond."""
-    return F.replace(F.regexp_extract(text, _TIMESTAMP, 1), F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
+def typed_timestamp(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
+    """The zone-less time written as a year-first date and an optional time of day, to the microsecond.
+
+    Failing that, `other_formats` are tried in turn. They are Spark datetime patterns without a zone.
+    """
+    dashed = F.replace(F.regexp_extract(text, _TIMESTAMP, 1), F.lit("/"), F.lit("-"))
+    return F.coalesce(dashed.try_cast("timestamp_ntz"), *(_formatted_time(text, form) for form in other_formats))
 
 
 def price_amount(price: Column | str) -> Column:
@@ -53,6 +57,12 @@ def is_fraction(text: Column) -> Column:
     return F.when(~text.rlike(_PLAIN_INTEGER), _out_of_line(_has_decimals, text)).otherwise(False)
 
 
+def _formatted_time(text: Column | str, pattern: str) -> Column:
+    """Read the time as UTC, since the session's zone may skip it."""
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("microsecond", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def _out_of_line(function: Callable[[Column], Column], value: Column) -> Column:
     """Apply a bulky function that few rows need as a lambda, which Spark leaves out of its generated code.
 

@@ -4,6 +4,8 @@ A record without a usable id, customer or time is dropped on its own. A fault th
 rejects its file, and only that file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def readable(records: DataFrame) -> DataFrame:
     return lacking_key_in(stored.where("is_record"), faulty, ["source_file"]).select("source_file", *VERSION_COLUMNS)
 
 
-def validate(records: DataFrame) -> DataFrame:
+def validate(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Convert the ids and the time to their types, and add each record's `verdict`: valid, or what is wrong."""
     verdict = (
         F.when(F.col("has_fraction"), "fractional_id")
@@ -58,31 +60,31 @@ def validate(records: DataFrame) -> DataFrame:
         "has_fraction": is_fraction(F.col("id")) | is_fraction(F.col("customer_id")),
         "id": whole_number(F.col("id")),
         "customer_id": whole_number(F.col("customer_id")),
-        "created_at": typed_timestamp("created_at"),
+        "created_at": typed_timestamp("created_at", time_formats),
     }
     return records.withColumns(typed).withColumn("verdict", verdict).drop("has_fraction")
 
 
-def check(records: DataFrame) -> DataFrame:
+def check(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Each file's distinct records, typed and tidied, with `is_valid` and any `fault` that rejects the file.
 
     Repeats are removed before times are shortened to milliseconds, so records that differ only below that both stay.
     """
     return (
-        _judge(records)
+        _judge(records, time_formats)
         .select(*FILE_COLUMNS, "missing", "fault", "is_valid", *VERSION_COLUMNS)
         .distinct()
         .withColumn("created_at", nearest_millisecond(F.col("created_at")))
     )
 
 
-def problems(records: DataFrame) -> DataFrame:
+def problems(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """The records that the sender has to correct, as they were written, each with its `problem` and its `copies`.
 
     `rejects_file` tells whether the problem keeps the whole file out. A problem with the header is one blank row.
     """
     in_header = F.col("missing").isNotNull() | ~F.col("is_record")
-    judged = _judge(records.withColumn("written", F.when(~in_header, F.struct(*VERSION_COLUMNS))))
+    judged = _judge(records.withColumn("written", F.when(~in_header, F.struct(*VERSION_COLUMNS))), time_formats)
     problem = F.coalesce("fault", F.when(~in_header & ~F.col("is_valid"), F.col("verdict")))
     described = judged.select(
         "source_file", problem.alias("problem"), F.col("fault").isNotNull().alias("rejects_file"), "written.*"
@@ -124,7 +126,7 @@ def normalize(records: DataFrame) -> DataFrame:
     return valid_rows(checked, materialize(outcomes(checked).where(is_accepted()).select("source_file")))
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _judge(records: DataFrame, time_formats: Sequence[str]) -> DataFrame:
     """Every record typed and tidied, with its `verdict`, `is_valid` and any `fault`."""
     stripped = {
         name: strip_white_space(F.coalesce(null_if_in(F.col(name), *NULL_TOKENS), F.lit(""))) for name in ADDRESS_WIDTHS
@@ -133,7 +135,7 @@ def _judge(records: DataFrame) -> DataFrame:
     is_too_long = F.greatest(*(F.length(name) - width for name, width in ADDRESS_WIDTHS.items())) > 0
     fault = F.when(F.col("verdict") == "fractional_id", "fractional_id").when(is_valid & is_too_long, "too_long")
     return (
-        validate(records)
+        validate(records, time_formats)
         .withColumns(stripped)
         .withColumns({"city": title_case("city"), "province": title_case("province")})
         .withColumns({"is_valid": is_valid, "fault": F.coalesce("fault", fault)})

@@ -77,7 +77,7 @@ def ingest_addresses(spark: SparkSession, data_dir: str, now: datetime = BOOKS_C
 def ingest_restart(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
     """The history after an ingest that got no further than its first step, and was then run again."""
     rehearsal = Rehearsal.copy_of(Dealer(spark, data_dir))
-    rehearsal.store.append_files(feed.inbox(spark, rehearsal.input_dir).records(), now)
+    rehearsal.store.append_files(feed.check(feed.inbox(spark, rehearsal.input_dir).records()), now)
     rehearsal.ingest(now)
     return rehearsal.store.history()
 
@@ -92,11 +92,11 @@ def consume_once(spark: SparkSession, data_dir: str, schedule: tuple[datetime, .
 
     file_name = F.col("source_file").alias("file_name")
     archived_at = F.max(F.when(feed.is_accepted(), F.col("run_at"))).alias("archived_at")
-    attempts = rehearsal.store.file_log().groupBy(file_name).agg(F.count("*").cast("int").alias("attempts"), archived_at)
+    tried = rehearsal.store.file_log().groupBy(file_name).agg(F.count("*").cast("int").alias("attempts"), archived_at)
     stored = rehearsal.store.history().groupBy(file_name).agg(F.count("*").alias("row_count"))
     return (
         files.join(rehearsal.locations(), "file_name", "left")
-        .join(attempts, "file_name", "left")
+        .join(tried, "file_name", "left")
         .join(stored, "file_name", "left")
         .fillna({"attempts": 0, "location": "inbox", "row_count": 0})
         .select("file_name", "attempts", "location", "archived_at", "row_count")

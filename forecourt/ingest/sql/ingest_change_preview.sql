@@ -2,8 +2,8 @@
 SELECT id, incoming_rows,
        CASE WHEN was.id IS NULL THEN 'insert'
             WHEN was.customer_id <> becomes.customer_id THEN 'reassign'
-            WHEN [was.address, was.city, was.province] IS DISTINCT FROM [becomes.address, becomes.city, becomes.province]
-                THEN 'update'
+            WHEN [was.address, was.city, was.province]
+                IS DISTINCT FROM [becomes.address, becomes.city, becomes.province] THEN 'update'
             WHEN was.created_at IS DISTINCT FROM becomes.created_at THEN 'touch'
             ELSE 'unchanged' END AS action,
        was.customer_id AS old_customer_id, was.address AS old_address,

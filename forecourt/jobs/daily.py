@@ -1,11 +1,8 @@
 """The whole day's run."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from forecourt.dealer import Dealer
-from forecourt.ingest.feed import FILE_PATTERN
 from forecourt.ingest.job import IngestTotals, run_ingest
 from forecourt.ingest.store import open_store
 from forecourt.jobs.datamart import store_report
@@ -13,16 +10,10 @@ from forecourt.plans.reports import service_priorities
 
 
 def run_day(
-    dealer: Dealer,
-    input_dir: str,
-    archive_dir: str,
-    target: str,
-    report_dir: str,
-    pattern: str = FILE_PATTERN,
-    now: datetime | None = None,
+    dealer: Dealer, input_dir: str, archive_dir: str, target: str, report_dir: str, **ingest_options
 ) -> tuple[IngestTotals, DataFrame]:
-    """Ingest the waiting address files, then replace the service priority report using the fresh addresses."""
-    totals = run_ingest(dealer.spark, input_dir, archive_dir, target, pattern, now=now)
+    """Run the ingest, with any of its options, then replace the service priority report using the fresh addresses."""
+    totals = run_ingest(dealer.spark, input_dir, archive_dir, target, **ingest_options)
     fresh = dealer.using(customer_addresses=open_store(dealer.spark, target).current())
     report = service_priorities(fresh.tickets, fresh.customers, fresh.latest_addresses)
     return totals, store_report(report, report_dir, "service_priority")

@@ -19,12 +19,15 @@ _FITTING_STEPS = 50
 # would mean comparing names across all birth dates and addresses.
 _NEAR_PER_EQUAL_NAME = 20
 
+# A field, and whether two records agree on it.
+Outcome = tuple[str, bool]
+
 
 class MatchWeights(NamedTuple):
     """The log odds that two random records match, and what each field's agreeing or not adds to them."""
 
     prior: float
-    by_outcome: dict[tuple[str, bool], float]
+    by_outcome: dict[Outcome, float]
 
     def probability(self) -> Column:
         """The chance that a compared pair is a match. An unknown outcome weighs nothing."""
@@ -53,7 +56,7 @@ def fit(value_counts: DataFrame, comparisons: DataFrame) -> MatchWeights:
     return weights
 
 
-def _best_weights(matches: dict[Row, float], by_chance: dict[tuple[str, bool], float], all_pairs: float) -> MatchWeights:
+def _best_weights(matches: dict[Row, float], by_chance: dict[Outcome, float], all_pairs: float) -> MatchWeights:
     """The weights that fit an expected number of matches per pattern.
 
     A field's outcomes among matches are counted only on pairs that another trait would have made candidates too,
@@ -73,7 +76,7 @@ def _best_weights(matches: dict[Row, float], by_chance: dict[tuple[str, bool], f
     return MatchWeights(math.log((total + 1) / (all_pairs - total + 1)), by_outcome)
 
 
-def _outcomes_by_chance(value_counts: DataFrame) -> tuple[dict[tuple[str, bool], float], float]:
+def _outcomes_by_chance(value_counts: DataFrame) -> tuple[dict[Outcome, float], float]:
     """The probability of each outcome between strangers, and the number of pairs of records."""
 
     def pairs_among(records: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import null_if_in
 from forecourt.operators.components import components, edges_through
 from forecourt.operators.joins import having_key_in
-from forecourt.plans.vehicles import PLACEHOLDER_VINS, contacts, names_a_vehicle
+from forecourt.plans.vehicles import PLACEHOLDER_VINS, appearances, names_a_vehicle
 from forecourt.plans.views import PLACEHOLDER_BIRTH_DATE
 from forecourt.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ def vehicle_sharing_groups(
     sales: DataFrame, tickets: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_VINS
 ) -> DataFrame:
     """Each customer's network: everyone reached through vehicles that two customers bought or had serviced."""
-    pairs = materialize(contacts(sales, tickets).select(F.col("customer_id").alias("node"), "vin_key").dropna().distinct())
+    seen_with = appearances(sales, tickets).select(F.col("customer_id").alias("node"), "vin_key")
+    pairs = materialize(seen_with.dropna(subset=["node"]).distinct())
     edges = edges_through(pairs.where(names_a_vehicle(placeholders)), "node", ["vin_key"])
     return components(pairs.select("node").distinct(), edges).toDF("customer_id", "group_id", "group_size")

@@ -24,15 +24,13 @@ def standard_names(history: DataFrame, current: DataFrame, dominance: int = 3) -
     columns = ["id", "city", "province"]
     uses = materialize(
         stack(history.select(columns), current.select(columns))
+        .groupBy("city", "province")
+        .agg(F.count_distinct("id").alias("records"))
         .withColumn("region", letters_and_digits("province"))
-        .unpivot(["id", "region"], ["city", "province"], "field", "spelling")
-        .withColumn("name", letters_and_digits("spelling"))
-        .dropna(subset=["name"])
-        .groupBy("field", "name", "spelling", "id")
-        .agg(F.max("region").alias("region"))
-        .groupBy("field", "name", "spelling", "region")
-        .agg(F.count("*").alias("records"))
-    )
+        .unpivot(["region", "records"], ["city", "province"], "field", "spelling")
+        .groupBy("field", "spelling", "region", letters_and_digits("spelling").alias("name"))
+        .agg(F.sum("records").alias("records"))
+    ).dropna(subset=["name"])
     names = materialize(
         uses.groupBy(F.col("field").alias("block"), F.col("name").alias("text"))
         .agg(
@@ -46,11 +44,15 @@ def standard_names(history: DataFrame, current: DataFrame, dominance: int = 3) -
         F.col("block").alias("field"), F.col("text").alias("name"), "usual", "intended"
     )
     correction = (
-        F.when(F.col("intended").isNotNull(), "typo").when(F.col("usual") != F.col("spelling"), "format").otherwise("none")
+        F.when(F.col("intended").isNotNull(), "typo")
+        .when(F.col("usual") != F.col("spelling"), "format")
+        .otherwise("none")
     )
     spellings = uses.groupBy("field", "name", "spelling").agg(F.sum("records").alias("records"))
-    return lookup(spellings, standards, ["field", "name"]).select(
-        "field", "spelling", F.coalesce("intended", "usual").alias("standard"), correction.alias("correction"), "records"
+    return (
+        lookup(spellings, standards, ["field", "name"])
+        .withColumns({"standard": F.coalesce("intended", "usual"), "correction": correction})
+        .select("field", "spelling", "standard", "correction", "records")
     )
 
 

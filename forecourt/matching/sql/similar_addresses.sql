@@ -2,7 +2,7 @@ WITH pieces AS (
     SELECT id, town, len(grams) AS size, unnest(grams) AS gram
     FROM (
         SELECT id, lower(city) AS town, regexp_replace(lower(address), '[^a-z0-9]', '', 'g') AS plain,
-               list_distinct(list_transform(range(1, length(plain) - 1), lambda start: substr(plain, start, 3))) AS grams
+               list_distinct(list_transform(range(1, length(plain) - 1), lambda i: substr(plain, i, 3))) AS grams
         FROM customer_addresses
         WHERE city <> ''
     )

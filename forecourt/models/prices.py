@@ -72,7 +72,8 @@ def _plausible(training: DataFrame) -> DataFrame:
     """The training sales near their model's most common price band."""
     logged = training.select("model_key", F.log("price_amount").alias("log_price"), *_FEATURES)
     usual = logged.groupBy("model_key").agg(F.mode(F.round("log_price", 1), deterministic=True).alias("usual"))
-    return lookup(logged, usual, ["model_key"]).where(F.abs(F.col("log_price") - F.col("usual")) < _LOG_PLAUSIBLE_FACTOR)
+    is_near = F.abs(F.col("log_price") - F.col("usual")) < _LOG_PLAUSIBLE_FACTOR
+    return lookup(logged, usual, ["model_key"]).where(is_near)
 
 
 def _centred(name: str) -> Column:

@@ -30,7 +30,7 @@ def return_probabilities(tickets: DataFrame, year: int) -> DataFrame:
         )
         .dropna(subset=["record"])
     )
-    training = vehicles.dropna(subset=["earlier_record"]).select(array_to_vector("earlier_record").alias("features"), "label")
+    training = vehicles.dropna(subset=["earlier_record"]).withColumn("features", array_to_vector("earlier_record"))
     examples, returns = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if returns in (0, examples):
         return vehicles.select("vin", "returned", F.lit((returns + 1) / (examples + 2)).alias("probability"))

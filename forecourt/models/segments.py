@@ -36,5 +36,6 @@ def segment_buyers(sales: DataFrame, tickets: DataFrame, today: date, segments:
 
     points = buyers.withColumn("logged", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaling = StandardScaler(inputCol="logged", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    # The default solver fails when there are fewer distinct points than segments.
+    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
     return Pipeline(stages=[scaling, clustering]).fit(points).transform(points).select(*buyers.columns, "segment")

@@ -38,7 +38,7 @@ def monthly_activity(tickets: DataFrame) -> DataFrame:
 
 
 def active_per_period(activity: DataFrame) -> DataFrame:
-    """Tickets and estimated distinct vehicles and customers per month, per year and for ALL, from `monthly_activity`."""
+    """From `monthly_activity`: tickets and estimated distinct vehicles and customers per month, year and ALL."""
     periods = F.explode(F.array(month_label("month"), year_label("month"), F.lit("ALL")))
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("vehicles", "customers")]
     return activity.withColumn("periode", periods).groupBy("periode").agg(F.sum("tickets").alias("tickets"), *estimates)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import match_key
 from forecourt.functions.times import month_label
 from forecourt.operators.intervals import best_covering
-from forecourt.plans.reports import with_contact_details
+from forecourt.plans.reports import contact_details, with_contact_details
 
 # What is entered when a vehicle's number is not at hand.
 PLACEHOLDER_VINS = ("", "0", "TANPA-NOMOR")
@@ -20,7 +20,7 @@ def names_a_vehicle(placeholders: Sequence[str] = PLACEHOLDER_VINS) -> Column:
     return ~F.col("vin_key").isin([match_key(F.lit(placeholder)) for placeholder in placeholders])
 
 
-def contacts(sales: DataFrame, tickets: DataFrame) -> DataFrame:
+def appearances(sales: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every sale and ticket that names a vehicle, as `vin`, `vin_key`, `customer_id`, `day` and `is_sale`."""
     sold = sales.select("vin", "customer_id", F.col("invoice_date").alias("day"), F.lit(True).alias("is_sale"))
     serviced = tickets.select("vin", "customer_id", F.col("service_date").alias("day"), F.lit(False).alias("is_sale"))
@@ -30,7 +30,7 @@ def contacts(sales: DataFrame, tickets: DataFrame) -> DataFrame:
 def service_summary(sales: DataFrame, tickets: DataFrame) -> DataFrame:
     """One row per vehicle: its sales, its tickets, how soon it first came and its longest absence."""
     daily = (
-        contacts(sales, tickets)
+        appearances(sales, tickets)
         .groupBy("vin_key", "day")
         .agg(
             F.min("vin").alias("vin"),
@@ -78,14 +78,14 @@ def owner_check(sales: DataFrame, tickets: DataFrame) -> DataFrame:
         .when(F.col("customer_id") != F.col("value.buyer_id"), "other_customer")
         .otherwise("unknown")
     )
-    matched = best_covering(asked, ownerships, "vin_key", "service_date")
-    return matched.select("service_ticket", "customer_id", "value.buyer_id", "value.sale_date", verdict.alias("verdict"))
+    judged = best_covering(asked, ownerships, "vin_key", "service_date").withColumn("verdict", verdict)
+    return judged.select("service_ticket", "customer_id", "value.buyer_id", "value.sale_date", "verdict")
 
 
 def retention_cohorts(sales: DataFrame, tickets: DataFrame) -> DataFrame:
     """Of the vehicles first sold in each month, the share that came to the workshop in each year of their life."""
     daily = (
-        contacts(sales, tickets)
+        appearances(sales, tickets)
         .dropna(subset=["day"])
         .groupBy("vin_key", "day")
         .agg(F.max("is_sale").alias("is_sale"), F.count_if(~F.col("is_sale")).alias("tickets"))
@@ -118,16 +118,16 @@ def retention_cohorts(sales: DataFrame, tickets: DataFrame) -> DataFrame:
 def overdue(
     sales: DataFrame, tickets: DataFrame, customers: DataFrame, addresses: DataFrame, today: date, after_days: int = 180
 ) -> DataFrame:
-    """The vehicles last seen more than `after_days` ago, with whom to remind: the customer of that last contact."""
-    last_contact = F.max(F.struct("day", "is_sale", "customer_id"))
+    """The vehicles last seen more than `after_days` ago, with whom to remind: the customer who came last."""
+    last_appearance = F.max(F.struct("day", "is_sale", "customer_id"))
     unseen = (
-        contacts(sales, tickets)
+        appearances(sales, tickets)
         .where(F.col("day") < today)
         .groupBy("vin_key")
-        .agg(F.min("vin").alias("vin"), last_contact.alias("last"))
+        .agg(F.min("vin").alias("vin"), last_appearance.alias("last"))
         .select("vin", F.col("last.day").alias("last_seen"), "last.customer_id")
         .withColumn("days_since", F.datediff(F.lit(today), "last_seen"))
         .where(F.col("days_since") > after_days)
     )
-    reminders = with_contact_details(unseen, customers, addresses)
+    reminders = with_contact_details(unseen, contact_details(customers, addresses))
     return reminders.select("vin", "last_seen", "days_since", "customer_id", "customer_name", "address")

@@ -11,6 +11,7 @@ Every reader returns one row per record, and at least one per file, with these c
 - the required columns as untrimmed text, null where empty or absent.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ FILE_COLUMNS = ("source_file", "file_modified")
 FAULTS = ("bad_encoding", "empty_file", "missing_columns", "broken_quoting", "surplus_fields")
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+_COMPRESSED_NAME = r"\.(gz|bz2)$"
 
 # A quote opens a quoted field only at the field's start; anywhere else it is an ordinary character.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -46,7 +48,7 @@ class CsvFolder:
     """The files in a folder whose names match a pattern of `*`, `?` and `[...]`.
 
     A file of up to `whole_file_bytes` is read by one task and needs no shuffle. A larger one is read in blocks by
-    many tasks, so there is no limit to the size of a file.
+    many tasks, so there is no limit to the size of a file. A compressed file counts as large.
     """
 
     spark: SparkSession
@@ -84,16 +86,19 @@ class CsvFolder:
             raise FileNotFoundError(f"There is no folder {self.path}")
 
     def _any_large(self, sizes: dict[str, int]) -> bool:
-        return any(size > self.whole_file_bytes for size in sizes.values())
+        return any(size > self.whole_file_bytes or re.search(_COMPRESSED_NAME, name) for name, size in sizes.items())
+
+    def _is_large(self) -> Column:
+        file = F.col("_metadata")
+        return (file["file_size"] > self.whole_file_bytes) | file["file_name"].rlike(_COMPRESSED_NAME)
 
     def _small_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=self.pattern)
-        small = files.where(F.col("_metadata.file_size") <= self.whole_file_bytes)
-        return small.select(*_file_identity(), F.col("content").cast("string").alias("text"))
+        return files.where(~self._is_large()).select(*_file_identity(), F.col("content").cast("string").alias("text"))
 
     def _large_file_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         lines = reader.load(self.path, "text", "text string", pathGlobFilter=self.pattern, lineSep="\n")
-        large = lines.where(F.col("_metadata.file_size") > self.whole_file_bytes)
+        large = lines.where(self._is_large())
         return large.select(*_file_identity(), "text", F.col("_metadata.file_block_start").alias(SLICE))
 
     def _split(self, files: DataFrame, lines: DataFrame | None) -> DataFrame:

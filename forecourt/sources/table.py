@@ -64,13 +64,19 @@ class Table:
         self._write(rows, "replace", source_version)
 
     def live_commits(self) -> Iterator[Commit]:
-        """The writes that make up the content, newest first. Any other subfolder may be expired."""
+        """The writes that make up the content, newest first."""
         for commit in self._attempts():
             if self._folder.contains(f"{commit.name}/_SUCCESS"):
                 yield commit
                 if commit.replaces:
                     return
 
+    def superseded(self) -> list[str]:
+        """The subfolders of replaced and failed writes, which a retention policy may remove once no job reads them."""
+        live = list(self.live_commits())
+        earlier = (commit for commit in self._attempts() if live and commit < live[0])
+        return [f"{self.path}/{commit.name}" for commit in earlier if commit not in live]
+
     def _attempts(self) -> list[Commit]:
         """Every write that was started, newest first."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self._folder.names()))

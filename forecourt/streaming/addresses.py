@@ -1,6 +1,7 @@
 """Address tables, kept current as files and versions arrive."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schemas
 from forecourt.functions.times import wall_clock
 from forecourt.ingest import feed
-from forecourt.ingest.job import load_records
+from forecourt.ingest.job import load_files
 from forecourt.ingest.store import FolderStore
 from forecourt.operators.dedup import first_per_key
 from forecourt.plans.addresses import newest_first
-from forecourt.streaming import runner
+from forecourt.streaming.runner import LiveResult, file_stream, start
 from forecourt.streaming.state import DerivedTable, KeptRows
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ def watch_inbox(
     pattern: str = feed.FILE_PATTERN,
     interval: str | None = DAILY,
     history_only: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> StreamingQuery:
     """Load address files into the `FolderStore` at `target_dir`: those waiting now, then new ones every `interval`.
 
@@ -38,35 +40,32 @@ def watch_inbox(
     store = FolderStore(spark, target_dir, streamed=True)
 
     def load(texts: DataFrame) -> None:
+        checked = feed.check(inbox.records_of(texts), time_formats)
         if history_only:
-            store.append_files(inbox.records_of(texts), wall_clock())
+            store.append_files(checked, wall_clock())
         else:
-            _, totals = load_records(store, inbox.records_of(texts), wall_clock())
+            _, totals = load_files(store, checked, wall_clock())
             logger.info("Batch from %s: %s", input_dir, totals)
 
-    return runner.start(inbox.stream(lambda: runner.file_stream(spark)), load, f"{target_dir}/checkpoint", interval)
+    return start(inbox.stream(lambda: file_stream(spark)), load, f"{target_dir}/checkpoint", interval)
 
 
-class LiveCustomerAddresses:
+class LiveCustomerAddresses(LiveResult):
     """Each customer's newest address, stored and kept current from batches of address versions.
 
     A record that passes to another customer touches both: the former owner falls back to another record, or is
     removed if there is none.
     """
 
+    input_schema = schemas.ADDRESS_HISTORY
+
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+        super().__init__(spark, path)
         self._records = KeptRows(spark, f"{path}/records", schemas.ADDRESS_HISTORY, ["id"], newest_first())
         self._latest = DerivedTable(spark, f"{path}/latest", schemas.ADDRESS_VERSION, ["customer_id"])
 
-    def follow(self, versions_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Add the Parquet files that land in a folder."""
-        stream = runner.file_stream(self._spark).schema(schemas.ADDRESS_HISTORY).parquet(versions_dir)
-        return runner.start(stream, self.add, f"{self._path}/checkpoint", interval)
-
-    def add(self, versions: DataFrame) -> None:
-        self._records.merge(versions)
+    def add(self, batch: DataFrame) -> None:
+        self._records.merge(batch)
         self._latest.refresh(self._records.changes, _newest_per_customer)
 
     def read(self) -> DataFrame:

@@ -16,9 +16,10 @@ from forecourt.functions.times import time_literal
 from forecourt.ingest.rehearsal import Rehearsal
 from forecourt.sources.scratch import scratch_folder
 from forecourt.streaming.addresses import LiveCustomerAddresses, watch_inbox
+from forecourt.streaming.priority import LiveServicePriority
 from forecourt.streaming.runner import instalments
 from forecourt.streaming.sales import LiveMonthlySales, restatements
-from forecourt.streaming.workshop import LiveEarlyService, LiveEpisodes, LiveServicePriority
+from forecourt.streaming.visits import LiveEarlyService, LiveEpisodes
 
 INSTALMENTS = 3
 HALF_YEAR_CLOSE = datetime(2025, 7, 1)

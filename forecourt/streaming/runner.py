@@ -1,5 +1,6 @@
 """Starting file streams, and feeding them from stored tables."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,29 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+class LiveResult(ABC):
+    """A stored result that batches of rows are added to, in any order and as often as they come."""
+
+    input_schema: str
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._checkpoint_dir = f"{path}/checkpoint"
+
+    @abstractmethod
+    def add(self, batch: DataFrame) -> None:
+        """Take a batch into account and update the stored result. Adding it again changes nothing."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as it is stored now; later batches do not change this DataFrame."""
+
+    def follow(self, input_dir: str, interval: str | None = None) -> StreamingQuery:
+        """Add the Parquet files that land in a folder."""
+        stream = file_stream(self._spark).load(input_dir, "parquet", self.input_schema)
+        return start(stream, self.add, self._checkpoint_dir, interval)
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file; by default Spark skips those dated a week before the newest it has seen.
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
 from forecourt.functions.classes import price_class
@@ -13,39 +12,34 @@ from forecourt.functions.times import month_label
 from forecourt.plans.reports import MONTHLY_SALES_SCHEMA, merge_model_spellings
 from forecourt.plans.views import SALE_COPY_ORDER, sale_identity
 from forecourt.sources.table import Table
-from forecourt.streaming import runner
+from forecourt.streaming.runner import LiveResult
 from forecourt.streaming.state import KeptRows
 
 
-class LiveMonthlySales:
-    """A stored monthly sales report to which batches of raw sales are added, in any order and as often as they come.
+class LiveMonthlySales(LiveResult):
+    """A stored monthly sales report to which batches of raw sales are added.
 
     Totals are kept per spelling of a model, because a late copy that was entered earlier replaces the copy that was
     counted, and may take the spelling shown in the report with it.
     """
 
+    input_schema = schemas.SALES
+
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+        super().__init__(spark, path)
         keyed_sales = f"{schemas.SALES}, vin_key string, model_key string, price_key string"
         self._sales = KeptRows(spark, f"{path}/sales", keyed_sales, list(sale_identity()), SALE_COPY_ORDER)
         self._totals = Table(spark, f"{path}/totals", f"{MONTHLY_SALES_SCHEMA}, sales bigint, priced bigint")
         self._report = Table(spark, f"{path}/report", MONTHLY_SALES_SCHEMA)
 
-    def follow(self, sales_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Add the Parquet files that land in a folder."""
-        stream = runner.file_stream(self._spark).schema(schemas.SALES).parquet(sales_dir)
-        return runner.start(stream, self.add, f"{self._path}/checkpoint", interval)
-
-    def add(self, sales_raw: DataFrame) -> None:
-        self._sales.merge(sales_raw.withColumns(sale_identity()))
+    def add(self, batch: DataFrame) -> None:
+        self._sales.merge(batch.withColumns(sale_identity()))
         changes = self._sales.changes
         totals = _apply_changes(self._totals.read(), changes.read(after=self._totals.source_version))
         self._totals.replace(totals, source_version=changes.version)
         self._report.replace(merge_model_spellings(self._totals.read()))
 
     def read(self) -> DataFrame:
-        """The report as it is stored now; later batches do not change this DataFrame."""
         return self._report.read()
 
 

@@ -48,8 +48,8 @@ class KeptRows:
 class DerivedTable:
     """A result that is computed group by group from a growing source table.
 
-    A refresh appends the new rows of each touched group under a higher revision, with a blank row that stands for
-    the group even if it has no rows left. Readers take each group's last revision, and superseded revisions are
+    A refresh appends the new rows of each touched group under a higher revision, and a blank row for each that had
+    rows before, in case it has none left. Readers take each group's last revision, and superseded revisions are
     folded away once `most_appends` refreshes have piled up.
     """
 
@@ -75,7 +75,8 @@ class DerivedTable:
             return
         touched = source.read(after=seen).select(*self._group).distinct()
         results = derive(having_key_in(source.read(), touched, self._group))
-        self._table.append(stack(revised(results), revised(touched, is_blank=True)), source_version=latest)
+        outdated = having_key_in(self._table.read().select(*self._group), touched, self._group).distinct()
+        self._table.append(stack(revised(results), revised(outdated, is_blank=True)), source_version=latest)
         if len(list(self._table.live_commits())) > self._most_appends:
             self._table.replace(self._last_revisions(), source_version=latest)
 

@@ -12,13 +12,15 @@ from datetime import date, datetime, timedelta
 from forecourt.schemas import VERSION_COLUMNS
 
 NAMES = [
-    None, "", "  ", "-", "PT", "PT ", " pt Maju", "PT.Maju", "PT\tMaju", "Ana Sari", "ana  sari", " AnaSari ", "Ána Sari",
-    "Ana Sarii", "Ani Suri", "\tAna Sari", "Budi", "Bud", "B", "Жук 🏠", "жук", "Citra Dewi Lestari", "Citra Dwi Lestary",
+    None, "", "  ", "-", "PT", "PT ", " pt Maju", "PT.Maju", "PT\tMaju", "Ana Sari", "ana  sari",
+    " AnaSari ", "Ána Sari", "Ana Sarii", "Ani Suri", "\tAna Sari", "Budi", "Bud", "B", "Жук 🏠", "жук",
+    "Citra Dewi Lestari", "Citra Dwi Lestary",
 ]
 BIRTH_DATES = [
     None, "", " ", "?", "1900-01-01", "1900-1-1", "1900/01/01", "1/1/1900", "0000-00-00", "0000-01-01", "1990-02-30",
-    "90-02-03", "1990-02-03 00:00:00", "1990-02-03\n", "\t1990-02-03", "1990-2/3", "١٩٩٠-02-03", "1850-05-05", "2030-01-01",
-    "1992-02-29", "29/2/1964", "13/01/1979", "5/5/1993", *["1990-02-03", " 1990/2/3 ", "03/02/1990"] * 6,
+    "90-02-03", "1990-02-03 00:00:00", "1990-02-03\n", "\t1990-02-03", "1990-2/3", "١٩٩٠-02-03",
+    "1850-05-05", "2030-01-01", "1992-02-29", "29/2/1964", "13/01/1979", "5/5/1993",
+    *["1990-02-03", " 1990/2/3 ", "03/02/1990"] * 6,
 ]
 VINS = [None, "", "0", "tanpa-nomor", "VÉ1", "ve1", "VE1", "Ve\u03011", "VE1 ", *(f"V{number}" for number in range(25))]
 MODELS = [None, "", "ARÉNA", "arena", "Arena", "ARENA ", "BORA", "bora", "Cirro", "ZETA"]
@@ -30,15 +32,16 @@ PRICES = [
 ]
 SERVICE_TYPES = [None, "", " ", "RTN", "rtn", " RTN ", "RTN\t", "FIX", "fix"]
 ADDRESSES = [
-    "", "-", "ab", "abc", "A-B-C", "abab", "baba", "Jl. Mawar Indah No. 12", "JL MAWAR INDAH NO 12", "Jl Mawar Indah 12",
-    "Jl. Mawar Indah No. 121", 'Gang "Dua", 7', "Blok\nB\\3", "北门 🏠", *(f"Lorong Kenari {n}" for n in range(1, 30)),
+    "", "-", "ab", "abc", "A-B-C", "abab", "baba", "Jl. Mawar Indah No. 12", "JL MAWAR INDAH NO 12",
+    "Jl Mawar Indah 12", "Jl. Mawar Indah No. 121", 'Gang "Dua", 7', "Blok\nB\\3", "北门 🏠",
+    *(f"Lorong Kenari {n}" for n in range(1, 30)),
 ]
 CITIES = ["", "-", "Arut", "Arut", "ARUT", "A rut", "Öta"]
 PROVINCES = ["", "-", "Hulu", "Hilir", "hilir"]
 
 FEED_IDS = [
-    "", "NULL", "x", "7.0", "007", "0.7e1", "70e-1", "+7", "-7", " 7\t", "7.", "-0.0", "0e99", "1e19", "1e", ".", "7 7", "٧",
-    "9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "7." + "0" * 45,
+    "", "NULL", "x", "7.0", "007", "0.7e1", "70e-1", "+7", "-7", " 7\t", "7.", "-0.0", "0e99", "1e19", "1e", ".",
+    "7 7", "٧", "9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "7." + "0" * 45,
 ]
 FEED_TIMES = [
     "", "junk", "2024-03-10", "2024/03/10 02:30:00", " 2024-03-10T02:30:00.0004 ", "2024-03-10 02:30:00.0005",
@@ -52,11 +55,22 @@ DAYS = [
     *(date(2023, 12, 20) + timedelta(days) for days in (0, 1, 14, 15, 29, 30, 31, 45, 71, 364, 365, 366, 400)),
 ]
 TIMES = [
-    datetime(2022, 3, 1), datetime(2023, 12, 20), datetime(2023, 12, 20, 23, 59, 59, 999000), datetime(2024, 1, 19, 8),
-    datetime(2024, 3, 10), datetime(2024, 3, 10, 2, 30), datetime(2025, 7, 1), datetime(2026, 1, 1), datetime(2090, 1, 1),
+    datetime(2022, 3, 1), datetime(2023, 12, 20), datetime(2023, 12, 20, 23, 59, 59, 999000),
+    datetime(2024, 1, 19, 8), datetime(2024, 3, 10), datetime(2024, 3, 10, 2, 30),
+    datetime(2025, 7, 1), datetime(2026, 1, 1), datetime(2090, 1, 1),
 ]
 ARRIVALS = [datetime(2025, 12, day) for day in (1, 11, 15, 16, 21, 31)] + [datetime(2026, 1, 1)]
 
+SINGLE_ROWS = {
+    "customers_raw": [(1, "Budi", "1990-02-03", TIMES[0])],
+    "customers_load": [(1, None, None, None, None)],
+    "sales_raw": [("V1", 1, "BORA", date(2023, 5, 2), "200.000.000", TIMES[0])],
+    "after_sales_raw": [("WO1", "V1", 1, "BORA", date(2024, 5, 2), "RTN", TIMES[0])],
+    "customer_addresses_raw": [(1, 1, "Jl Mawar 1", "Arut", "Hulu", TIMES[0], "first.csv", TIMES[0])],
+    "customer_addresses": [(2, 1, None, None, None, None, None)],
+    "address_files": [("customer_addresses_1.csv", ARRIVALS[0], "")],
+}
+
 
 def generate(seed):
     """Each of the dealer's tables as a list of tuples."""
@@ -90,7 +104,8 @@ def generate(seed):
     for vin, buyer, model, day, price, _ in chance.choices(sales, k=200):
         sales.append((retyped(vin), buyer, retyped(model), day, pick([price, price, pick(PRICES)]), maybe(pick(TIMES))))
     tickets = [
-        (ticket(), *vehicle(), pick(MODELS), pick(DAYS), pick(SERVICE_TYPES), maybe(pick(TIMES[:4]))) for _ in range(900)
+        (ticket(), *vehicle(), pick(MODELS), pick(DAYS), pick(SERVICE_TYPES), maybe(pick(TIMES[:4])))
+        for _ in range(900)
     ]
     history = [
         (pick([7, chance.randrange(60)]), customer(), *place(), pick(TIMES), _file_name(pick(range(4))), pick(TIMES))
@@ -105,7 +120,8 @@ def generate(seed):
         "after_sales_raw": tickets + tickets[:40],
         "customer_addresses_raw": history + history[:30],
         "customer_addresses": [
-            (number, customer(), *map(maybe, place()), maybe(pick(TIMES)), maybe(pick(TIMES))) for number in range(20, 150)
+            (number, customer(), *map(maybe, place()), maybe(pick(TIMES)), maybe(pick(TIMES)))
+            for number in range(20, 150)
         ],
         "address_files": _files(chance, customer),
     }

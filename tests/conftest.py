@@ -12,9 +12,10 @@ from tests.support import write_tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,awkward",
-        help="the sets of tables to compare queries on: awkward, empty, or folders in TEST_DATA_DIR",
+        default="awkward",
+        help="the sets of tables to compare queries on: awkward, single, empty, or folders in TEST_DATA_DIR",
     )
+    parser.addoption("--seed", type=int, default=0, help="the seed that the awkward tables are drawn with")
 
 
 def pytest_generate_tests(metafunc):
@@ -47,8 +48,13 @@ def sample_root():
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.generate(seed=0))
+def awkward_dir(tmp_path_factory, pytestconfig):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.generate(pytestconfig.getoption("seed")))
+
+
+@pytest.fixture(scope="session")
+def single_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("single"), **awkward_tables.SINGLE_ROWS)
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +65,6 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def data_dir(request):
     """In turn, each set of tables named by `--tables`."""
-    if request.param in ("awkward", "empty"):
+    if request.param in ("awkward", "single", "empty"):
         return request.getfixturevalue(f"{request.param}_dir")
     return os.path.join(request.getfixturevalue("sample_root"), request.param)

@@ -55,7 +55,8 @@ def assert_same_rows(actual, expected):
 def assert_matches_plain_sql(result, data_dir, name):
     """Check a result's column names, types and rows against the plain SQL statement of that name."""
     actual, expected = result.toArrow(), run_sql(data_dir, plain_sql.statement(name))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*([row.values() for row in table.to_pylist()] for table in (actual, expected)))
 
 

@@ -26,9 +26,13 @@ def read(request, spark, tmp_path):
 
 def test_whatever_a_csv_writer_wrote_is_read_back(read):
     chance = random.Random(0)
+
+    def field():
+        return "".join(chance.choices('x é,"\n\r\\', k=chance.randrange(6)))
+
     files, expected = {}, []
     for name, header, line_end in [("x y+%2B.csv", "ab", "\n"), ("[2].csv", "cba", "\r\n")]:
-        rows = [{key: "".join(chance.choices('x é,"\n\r\\', k=chance.randrange(6))) for key in header} for _ in range(300)]
+        rows = [{key: field() for key in header} for _ in range(300)]
         text = io.StringIO(newline="")
         writer = csv.DictWriter(text, list(header), lineterminator=line_end)
         writer.writeheader()

@@ -93,7 +93,8 @@ def test_setting_up_or_loading_the_warehouse_again_changes_nothing(spark, dealer
     for _ in range(2):
         warehouse.create_if_absent(str(tmp_path / "warehouse"))
         warehouse.insert_new_customers(dealer.table("customers_load"))
-        assert_same_rows(warehouse.table("customers_raw"), [*TABLES["customers_raw"], (3, "First offer", None, CORRECTED)])
+        added = (3, "First offer", None, CORRECTED)
+        assert_same_rows(warehouse.table("customers_raw"), [*TABLES["customers_raw"], added])
 
 
 class TestCommandLine:
@@ -106,13 +107,14 @@ class TestCommandLine:
         return run_command
 
     def test_a_days_addresses_reach_the_stored_report(self, spark, run, tmp_path):
-        (tmp_path / "in").mkdir()
-        (tmp_path / "in" / "customer_addresses_1.csv").write_text(
+        inbox, target = tmp_path / "inbox", tmp_path / "addresses"
+        inbox.mkdir()
+        (inbox / "customer_addresses_1.csv").write_text(
             "id,customer_id,address,city,province,created_at\n7,2,Depot 3,x,y,2025-10-01\n"
         )
-        totals = run("daily", "--input-dir", tmp_path / "in", "--archive-dir", tmp_path / "done", "--target", tmp_path / "t")
+        totals = run("daily", "--input-dir", inbox, "--archive-dir", tmp_path / "done", "--target", target)
         assert totals == {"total_files": 1, "total_rows": 1, "rejected_files": 0, "dry_run": False}
-        assert run("refresh", "--addresses", tmp_path / "t")["reports"] == ["monthly_sales", "service_priority"]
+        assert run("refresh", "--addresses", target)["reports"] == ["monthly_sales", "service_priority"]
         stored = Table(spark, str(tmp_path / "reports" / "service_priority"), SERVICE_PRIORITY_SCHEMA).read()
         assert_same_rows(stored.where("vin = 'V3'").select("address"), [("Depot 3",)])
 

@@ -94,7 +94,8 @@ def test_price_estimates_beat_each_models_median(spark, large_dir):
     [(baseline,)] = sql_rows(
         large_dir,
         """SELECT median(abs(usual - price_amount) / price_amount) FILTER (day(invoice_date) % 5 = 0)
-           FROM (SELECT *, median(price_amount) FILTER (day(invoice_date) % 5 > 0) OVER (PARTITION BY model_key) AS usual
+           FROM (SELECT *,
+                        median(price_amount) FILTER (day(invoice_date) % 5 > 0) OVER (PARTITION BY model_key) usual
                  FROM sales_kept WHERE price_amount > 0 AND model IS NOT NULL)""",
         "sales_kept",
     )
@@ -143,7 +144,8 @@ def test_every_past_buyer_gets_three_different_known_models(spark, data_dir):
     buyers = sql_rows(data_dir, f"SELECT DISTINCT customer_id FROM {earlier}", "sales_kept")
     models = sql_rows(data_dir, f"SELECT min(model) FROM {earlier} GROUP BY model_key", "sales_kept")
     offers = QUERIES["next_model_recommendation"](spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in offers], [(buyer, place) for (buyer,) in buyers for place in (1, 2, 3)])
+    places = (1, 2, 3)[: len(models)]
+    assert_same_rows([row[:2] for row in offers], [(buyer, place) for (buyer,) in buyers for place in places])
     assert len({(row.customer_id, row.model) for row in offers}) == len(offers)
     assert {(row.model,) for row in offers} <= set(models)
 
@@ -200,7 +202,8 @@ class TestHeldOutDataHasNoInfluence:
 
     def test_on_return_probabilities(self, dealer):
         inputs = dealer.tickets, dealer.tickets.where("year(service_date) < 2025")
-        assert_same_rows(*(return_probabilities(tickets, 2025).select("vin", F.round("probability", 6)) for tickets in inputs))
+        predictions = (return_probabilities(tickets, 2025) for tickets in inputs)
+        assert_same_rows(*(vehicles.select("vin", F.round("probability", 6)) for vehicles in predictions))
 
     def test_on_forecasts(self, dealer):
         inputs = dealer.tickets, dealer.tickets.where("year(service_date) < 2025")

@@ -95,11 +95,11 @@ def test_tidying_agrees_with_python(spark, function, in_python):
 
 def test_match_keys_group_like_the_case_and_accent_blind_collation(spark):
     letters = [letter for letter in map(chr, range(0x180)) if unicodedata.normalize("NFD", letter)[0].isascii()]
-    spellings = [form for letter in letters if letter.isalpha() for form in (letter, unicodedata.normalize("NFD", letter))]
+    spellings = {unicodedata.normalize(form, one) for one in letters if one.isalpha() for form in ("NFC", "NFD")}
     rows = spark.createDataFrame([(spelling + tail,) for spelling in spellings for tail in ("", " ")], "value string")
 
     def groups(key):
-        return {frozenset(row.members) for row in rows.groupBy(key).agg(F.collect_set("value").alias("members")).collect()}
+        return {frozenset(members) for _, members in rows.groupBy(key).agg(F.collect_set("value")).collect()}
 
     assert groups(text.match_key("value")) == groups(F.collate("value", "UNICODE_CI_AI"))
 

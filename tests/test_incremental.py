@@ -10,10 +10,11 @@ from forecourt import schemas
 from forecourt.dealer import Dealer
 from forecourt.sources.table import Table
 from forecourt.streaming.addresses import LiveCustomerAddresses
+from forecourt.streaming.priority import LiveServicePriority
 from forecourt.streaming.runner import instalments
 from forecourt.streaming.sales import LiveMonthlySales
 from forecourt.streaming.state import DerivedTable, KeptRows
-from forecourt.streaming.workshop import LiveEarlyService, LiveEpisodes, LiveServicePriority
+from forecourt.streaming.visits import LiveEarlyService, LiveEpisodes
 from tests.support import assert_matches_plain_sql, assert_same_rows, stopping_at
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)

@@ -1,5 +1,6 @@
 """The ingest job on real folders. All addresses and faulty files are made up for the tests."""
 
+import gzip
 import os
 from datetime import datetime
 from unittest import mock
@@ -60,7 +61,8 @@ def any_site(request, spark, tmp_path):
 
 def test_two_days_of_deliveries(any_site):
     site = any_site
-    site.deliver("a", '1,10," Elm 1, Unit 2 ",NORTH TOWN,kab.east,2025-06-01', "2,20,Oak 2,x,y,2025-06-01", "x,1,a,b,c,d")
+    untidy = '1,10," Elm 1, Unit 2 ",NORTH TOWN,kab.east,2025-06-01'
+    site.deliver("a", untidy, "2,20,Oak 2,x,y,2025-06-01", "x,1,a,b,c,d")
     site.deliver("blank")
     site.deliver("bad", "3,30,Ash 3,x,y,2025-06-01", "3.5,30,Ash 3,x,y,2025-06-01")
     assert site.ingest() == (2, 2, 1, False)
@@ -72,7 +74,8 @@ def test_two_days_of_deliveries(any_site):
     site.deliver("bad", "3,30,Ash 3,x,y,2025-06-01")
     assert site.ingest(TUESDAY) == (2, 3, 0, False)
     assert (labels(site.inbox), labels(site.archive)) == ([], ["a", "a.1", "bad", "blank"])
-    assert_same_rows(site.addresses(), [(1, "Elm 1, Unit 2", TUESDAY), (2, "Corrected", TUESDAY), (3, "Ash 3", TUESDAY)])
+    newest = [(1, "Elm 1, Unit 2", TUESDAY), (2, "Corrected", TUESDAY), (3, "Ash 3", TUESDAY)]
+    assert_same_rows(site.addresses(), newest)
     assert site.store.history().count() == 5
 
 
@@ -113,6 +116,13 @@ def test_a_pattern_chooses_the_files(site):
     assert site.ingest(pattern="*_north_?.csv", dry_run=True).total_files == 1
 
 
+def test_compressed_files_and_further_time_formats_can_be_accepted(site):
+    content = f"{HEADER}1,10,Elm 1,x,y,10.03.2024 02:30\n2,20,Oak 2,x,y,31.02.2024 02:30"
+    (site.inbox / "export.csv.gz").write_bytes(gzip.compress(content.encode()))
+    site.ingest(pattern="*.csv.gz", time_formats=["yyyyMMdd", "dd.MM.yyyy HH:mm"])
+    assert_same_rows(site.store.current().select("id", "created_at"), [(1, datetime(2024, 3, 10, 2, 30))])
+
+
 def test_a_missing_inbox_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_ingest(spark, str(tmp_path / "absent"), str(tmp_path / "archive"), str(tmp_path / "tables"))

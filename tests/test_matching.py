@@ -6,6 +6,7 @@ from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.ready_made import QUERIES
 from tests.support import assert_same_rows, sql_rows, write_tables
@@ -74,9 +75,11 @@ def test_linkage_finds_second_registrations_but_not_namesakes_or_relatives(spark
 
 def test_every_stored_or_pending_customer_has_one_master(spark, data_dir):
     linked = QUERIES["customer_record_linkage"](spark, data_dir)
-    assert_same_rows(linked.select("customer_id"), sql_rows(data_dir, "SELECT id FROM insert_if_absent", "insert_if_absent"))
-    persons = linked.groupBy("master_id", "records", "master_name", "master_dob").agg({"customer_id": "min", "*": "count"})
-    assert persons.where("master_id <> `min(customer_id)` OR records <> `count(1)`").isEmpty()
+    known = sql_rows(data_dir, "SELECT id FROM insert_if_absent", "insert_if_absent")
+    assert_same_rows(linked.select("customer_id"), known)
+    is_consistent = F.expr("master_id = min(customer_id) AND records = count(*)").alias("is_consistent")
+    persons = linked.groupBy("master_id", "records", "master_name", "master_dob").agg(is_consistent)
+    assert persons.where("NOT is_consistent").isEmpty()
 
 
 def test_match_evidence_has_each_pair_once_and_a_trait_in_common(spark, awkward_dir):
@@ -95,8 +98,8 @@ class TestPlaces:
         towns = [(word(chance), chance.choice(provinces)) for _ in range(40)]
         places = [(town, town) for town in towns for _ in range(chance.randint(6, 40))]
         for city, province in towns:
-            written = [(mistyped(chance, city), province), (city.upper() + ".", province), (city, mistyped(chance, province))]
-            places += [(spelling, (city, province)) for spelling in written]
+            written = [(mistyped(chance, city), province), (city, mistyped(chance, province))]
+            places += [(spelling, (city, province)) for spelling in (*written, (city.upper() + ".", province))]
         for town, records in [
             (("Marawi", provinces[0]), 30),
             (("Marawa", provinces[0]), 20),

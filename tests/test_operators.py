@@ -34,7 +34,8 @@ def test_a_null_key_finds_no_details_but_counts_as_a_member(spark):
 class TestOrdered:
     @pytest.fixture
     def rows(self, spark, chance):
-        values = [(chance.choice([1, 1, 2, chance.randrange(40)]), time, chance.randrange(-9, 99)) for time in range(400)]
+        keys = [chance.choice([1, 1, 2, chance.randrange(40)]) for _ in range(400)]
+        values = [(key, time, chance.randrange(-9, 99)) for time, key in enumerate(keys)]
         with settings(spark, MANY_PARTITIONS):
             yield spark.createDataFrame(values, "key int, time int, value int")
 
@@ -90,8 +91,9 @@ def test_best_covering_interval(spark, chance, longest_list):
 
 def test_lower_median(spark, chance):
     groups = [[0], [0, 1], [5, 5, 5, 9], [2**63 - 1, 2**63 - 2, 2**63 - 3]]
-    groups += [[base + chance.randrange(10**size) for _ in range(50 + size)] for base in (0, 10**9) for size in range(12)]
-    rows = spark.createDataFrame([(key, value) for key, group in enumerate(groups) for value in group], "key int, x long")
+    for base, digits in itertools.product((0, 10**9), range(12)):
+        groups.append([base + chance.randrange(10**digits) for _ in range(50 + digits)])
+    rows = spark.createDataFrame([(key, x) for key, group in enumerate(groups) for x in group], "key int, x long")
     medians = lower_median(rows.groupBy("key", "x").count(), ["key"], "x", "median")
     assert_same_rows(medians, enumerate(map(statistics.median_low, groups)))
 

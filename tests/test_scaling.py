@@ -44,10 +44,13 @@ def test_a_fleet_is_split_in_the_service_report(spark, sample_root):
     owner = F.when(F.hash("vin") % 3 == 0, 77).otherwise(F.col("customer_id"))
     tickets = dealer.tickets.withColumn("customer_id", owner)
     with settings(spark, NO_BROADCAST_AND_EARLY_SPLITS):
-        assert "skew=true" in final_plan_of(reports.service_priorities(tickets, dealer.customers, dealer.latest_addresses))
+        report = reports.service_priorities(tickets, dealer.customers, dealer.latest_addresses)
+        assert "skew=true" in final_plan_of(report)
 
 
-@pytest.mark.parametrize("name", ["sales_clean", "after_sales_clean", "customer_addresses_latest", "latest_address_version"])
+@pytest.mark.parametrize(
+    "name", ["sales_clean", "after_sales_clean", "customer_addresses_latest", "latest_address_version"]
+)
 def test_copies_are_reduced_before_the_only_shuffle(spark, awkward_dir, name):
     above, below = plan_of(QUERIES[name](spark, awkward_dir)).split("Exchange ")
     assert "WindowGroupLimit" in above and "WindowGroupLimit" in below
@@ -58,9 +61,11 @@ def test_analyses_use_neither_python_nor_all_pairs(spark, empty_dir, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, empty_dir)))
 
 
-def test_scans_read_only_the_columns_in_use(spark, awkward_dir):
-    assert "ReadSchema: struct<price:string>" in plan_of(QUERIES["price_text_audit"](spark, awkward_dir))
-    assert "ReadSchema: struct<id:bigint,name:string>" in plan_of(QUERIES["service_priority_report"](spark, awkward_dir))
+@pytest.mark.parametrize(
+    "name, columns", [("price_text_audit", "price:string"), ("service_priority_report", "id:bigint,name:string")]
+)
+def test_scans_read_only_the_columns_in_use(spark, awkward_dir, name, columns):
+    assert f"ReadSchema: struct<{columns}>" in plan_of(QUERIES[name](spark, awkward_dir))
 
 
 @pytest.mark.parametrize(
@@ -79,4 +84,5 @@ def test_a_sliced_history_gives_the_same_result(spark, awkward_dir, name, analys
 
 def test_a_ranking_over_many_partitions_gives_the_same_result(spark, awkward_dir):
     with settings(spark, MANY_PARTITIONS):
-        assert_matches_plain_sql(QUERIES["revenue_concentration"](spark, awkward_dir), awkward_dir, "revenue_concentration")
+        ranking = QUERIES["revenue_concentration"](spark, awkward_dir)
+        assert_matches_plain_sql(ranking, awkward_dir, "revenue_concentration")

@@ -29,6 +29,7 @@ class TestTable:
         table.replace(table.read().distinct(), source_version=7)
         assert_same_rows(table.read(), [(0,), (1,)])
         assert (table.version, table.source_version) == (3, 7)
+        assert [Path(path).name for path in table.superseded()] == ["v000002-append", "v000001-append"]
 
     def test_a_failed_write_leaves_the_content_as_it_was(self, spark, table):
         table.replace(spark.range(1))
