@@ -17,6 +17,7 @@ from forecourt.jobs import datamart
 from forecourt.jobs.daily import run_day
 from forecourt.ready_made import QUERIES
 from forecourt.streaming.addresses import DAILY, watch_inbox
+from forecourt.streaming.runner import pooled_file_lookups
 
 _OPTIONS = {
     "--input-dir": {"required": True, "help": "the folder that address files arrive in"},
@@ -53,8 +54,9 @@ def ingest(spark: SparkSession, **options) -> dict:
 
 def watch(spark: SparkSession, input_dir: str, target: str, interval: str, once: bool, **options) -> dict:
     """Keep loading address files into a target folder as they arrive."""
-    stream = watch_inbox(spark, input_dir, target, interval=None if once else interval, **options)
-    stream.awaitTermination()
+    with pooled_file_lookups(spark):
+        stream = watch_inbox(spark, input_dir, target, interval=None if once else interval, **options)
+        stream.awaitTermination()
     return {"batches": sum(progress.numInputRows > 0 for progress in stream.recentProgress)}
 
 

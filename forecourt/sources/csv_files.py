@@ -41,6 +41,10 @@ _PROPER_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _PROPER_RECORD = rf"^{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\z"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Delivered files come without Hadoop's checksum files, and looking for one fails on a name with a colon.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+Reader = DataFrameReader | DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -88,18 +92,25 @@ class CsvFolder:
     def _any_large(self, sizes: dict[str, int]) -> bool:
         return any(size > self.whole_file_bytes or re.search(_COMPRESSED_NAME, name) for name, size in sizes.items())
 
-    def _is_large(self) -> Column:
-        file = F.col("_metadata")
-        return (file["file_size"] > self.whole_file_bytes) | file["file_name"].rlike(_COMPRESSED_NAME)
+    def _small_files(self, reader: Reader) -> DataFrame:
+        files = self._load(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), large=False)
+        return files.select(*_file_identity(), F.col("content").cast("string").alias("text"))
 
-    def _small_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter=self.pattern)
-        return files.where(~self._is_large()).select(*_file_identity(), F.col("content").cast("string").alias("text"))
+    def _large_file_lines(self, reader: Reader) -> DataFrame:
+        lines = self._load(reader.format("text").schema("text string").option("lineSep", "\n"), large=True)
+        return lines.select(*_file_identity(), "text", F.col("_metadata.file_block_start").alias(SLICE))
 
-    def _large_file_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        lines = reader.load(self.path, "text", "text string", pathGlobFilter=self.pattern, lineSep="\n")
-        large = lines.where(self._is_large())
-        return large.select(*_file_identity(), "text", F.col("_metadata.file_block_start").alias(SLICE))
+    def _load(self, reader: Reader, large: bool) -> DataFrame:
+        """The large or the small files directly in the folder. Spark applies these filters before opening a file.
+
+        The lookup is recursive only because Spark would otherwise take a subfolder named `a=b` for a partition.
+        """
+        file = F.col("_metadata")
+        depth = len(re.findall("/[^/]", Folder(self.spark, self.path).uri))
+        is_direct = F.regexp_count(file["file_path"], F.lit("/[^/]")) == depth + 1
+        is_large = (file["file_size"] > self.whole_file_bytes) | file["file_name"].rlike(_COMPRESSED_NAME)
+        files = reader.load(self.path, pathGlobFilter=self.pattern, recursiveFileLookup=True, **_NO_CHECKSUM_FILES)
+        return files.where(is_direct & (is_large if large else ~is_large))
 
     def _split(self, files: DataFrame, lines: DataFrame | None) -> DataFrame:
         records = _split_whole(files, self.columns)

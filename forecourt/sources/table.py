@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,8 @@ class Table:
 
     def read(self, after: int = 0) -> DataFrame:
         """The table's rows as of now, or only those written after a version."""
-        paths = [f"{self.path}/{commit.name}" for commit in self.live_commits() if commit.version > after]
+        commits = takewhile(lambda commit: commit.version > after, self.live_commits())
+        paths = [f"{self.path}/{commit.name}" for commit in commits]
         if not paths:
             return self.spark.createDataFrame([], self.schema).where("false")
         return self.spark.read.schema(self.schema).parquet(*paths)

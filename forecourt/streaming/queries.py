@@ -17,7 +17,7 @@ from forecourt.ingest.rehearsal import Rehearsal
 from forecourt.sources.scratch import scratch_folder
 from forecourt.streaming.addresses import LiveCustomerAddresses, watch_inbox
 from forecourt.streaming.priority import LiveServicePriority
-from forecourt.streaming.runner import instalments
+from forecourt.streaming.runner import instalments, pooled_file_lookups
 from forecourt.streaming.sales import LiveMonthlySales, restatements
 from forecourt.streaming.visits import LiveEarlyService, LiveEpisodes
 
@@ -37,7 +37,7 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     dealer = Dealer(spark, data_dir)
     rehearsal = Rehearsal(spark)
     rehearsal.store.start_from(dealer.address_history, dealer.current_addresses)
-    _replay_files(dealer, rehearsal, history_only=False)
+    _replay_files(dealer, rehearsal)
     return rehearsal.store.current().drop("updated_at")
 
 
@@ -97,9 +97,9 @@ def _replay(follow: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
         follow(*folders).awaitTermination()
 
 
-def _replay_files(dealer: Dealer, rehearsal: Rehearsal, history_only: bool) -> None:
-    for files in instalments(dealer.table("address_files"), INSTALMENTS):
-        rehearsal.deliver(files)
-        watch_inbox(
-            dealer.spark, rehearsal.input_dir, rehearsal.target_dir, interval=None, history_only=history_only
-        ).awaitTermination()
+def _replay_files(dealer: Dealer, rehearsal: Rehearsal, **options) -> None:
+    spark = dealer.spark
+    with pooled_file_lookups(spark):
+        for files in instalments(dealer.table("address_files"), INSTALMENTS):
+            rehearsal.deliver(files)
+            watch_inbox(spark, rehearsal.input_dir, rehearsal.target_dir, interval=None, **options).awaitTermination()

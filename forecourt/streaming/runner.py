@@ -1,7 +1,8 @@
 """Starting file streams, and feeding them from stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +35,22 @@ class LiveResult(ABC):
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file; by default Spark skips those dated a week before the newest it has seen.
+    """A reader that takes every new file. By default Spark skips those dated a week before the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
-    Spark also looks up a batch's files in one task each, which costs more than reading a small file. The reader
-    gets a copy of the session's settings in which the cluster's cores share that work.
+
+@contextmanager
+def pooled_file_lookups(spark: SparkSession) -> Iterator[None]:
+    """For the duration, look up a batch's files in one task per core instead of one task per file.
+
+    A task of its own costs more than reading a small file does.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return session.readStream.option("maxFileAge", "36500d")
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
 
 
 def start(

@@ -41,7 +41,8 @@ PROVINCES = ["", "-", "Hulu", "Hilir", "hilir"]
 
 FEED_IDS = [
     "", "NULL", "x", "7.0", "007", "0.7e1", "70e-1", "+7", "-7", " 7\t", "7.", "-0.0", "0e99", "1e19", "1e", ".",
-    "7 7", "٧", "9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808", "7." + "0" * 45,
+    "7 7", "٧", "9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808",
+    "7." + "0" * 45,
 ]
 FEED_TIMES = [
     "", "junk", "2024-03-10", "2024/03/10 02:30:00", " 2024-03-10T02:30:00.0004 ", "2024-03-10 02:30:00.0005",

@@ -17,6 +17,7 @@ def read(request, spark, tmp_path):
 
     def write_and_read(files):
         for name, content in files.items():
+            (tmp_path / name).parent.mkdir(exist_ok=True)
             (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
         return CsvFolder(spark, str(tmp_path), "*.csv", ["a", "b"], 0 if in_blocks else 10**6).records()
 
@@ -31,7 +32,7 @@ def test_whatever_a_csv_writer_wrote_is_read_back(read):
         return "".join(chance.choices('x é,"\n\r\\', k=chance.randrange(6)))
 
     files, expected = {}, []
-    for name, header, line_end in [("x y+%2B.csv", "ab", "\n"), ("[2].csv", "cba", "\r\n")]:
+    for name, header, line_end in [("x y+%2B.csv", "ab", "\n"), ("[2] 10:00.csv", "cba", "\r\n")]:
         rows = [{key: field() for key in header} for _ in range(300)]
         text = io.StringIO(newline="")
         writer = csv.DictWriter(text, list(header), lineterminator=line_end)
@@ -39,7 +40,7 @@ def test_whatever_a_csv_writer_wrote_is_read_back(read):
         writer.writerows(rows)
         files[name] = "\N{BYTE ORDER MARK}" + text.getvalue()
         expected += [(name, None, row["a"] or None, row["b"] or None) for row in rows]
-    records = read(files | {"ignored.CSV": "a,b\n1,2\n"})
+    records = read(files | dict.fromkeys(["other.CSV", "done/1.csv", "day=1/1.csv"], "a,b\n1,2\n"))
     assert_same_rows(records.where("is_record").select("source_file", "fault", "a", "b"), expected)
 
 
