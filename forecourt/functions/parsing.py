@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
-DASHED_DATE = rf"^{_YEAR}-\d\d?-\d\d?\z"
-SLASHED_DATE = rf"^{_YEAR}/\d\d?/\d\d?\z"
+_DASHED_DATE = rf"^{_YEAR}-\d\d?-\d\d?\z"
+_SLASHED_DATE = rf"^{_YEAR}/\d\d?/\d\d?\z"
 DAY_FIRST_DATE = rf"^(\d\d?)/(\d\d?)/({_YEAR})\z"
 
 _TIMESTAMP = rf"^\s*({_YEAR}([-/])\d\d\2\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)?)\s*\z"
@@ -20,8 +20,8 @@ _BIGINT_DIGITS = 19
 def typed_date(text: Column) -> Column:
     """The date written as year-month-day, year/month/day or day/month/year, with a four-digit year."""
     dashed = (
-        F.when(text.rlike(DASHED_DATE), text)
-        .when(text.rlike(SLASHED_DATE), F.replace(text, F.lit("/"), F.lit("-")))
+        F.when(text.rlike(_DASHED_DATE), text)
+        .when(text.rlike(_SLASHED_DATE), F.replace(text, F.lit("/"), F.lit("-")))
         .when(text.rlike(DAY_FIRST_DATE), F.regexp_replace(text, DAY_FIRST_DATE, "$3-$2-$1"))
     )
     return dashed.try_cast("date")
@@ -91,6 +91,6 @@ def _scientific_parts(text: Column) -> tuple[Column, Column, Column]:
     The digits stay text, because a double or a decimal would round long numbers.
     """
     sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    digits = F.regexp_extract(F.concat(whole, fraction), r"^\d*[1-9]", 0)
     power = F.coalesce(exponent.try_cast("double"), F.lit(0.0)) + F.length(whole) - F.length(digits)
     return sign, digits, power

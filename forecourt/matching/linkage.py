@@ -61,7 +61,7 @@ def _facts(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame)
         return rows.select(F.col(customer).alias("id"), F.lit(field).alias("field"), value.alias("value"))
 
     without_legal_form = F.regexp_replace("customer_name", r"(?i)^\s*PT\b", "")
-    names = customers.select("id", letters_and_digits(without_legal_form).alias("name")).dropna()
+    names = materialize(customers.select("id", letters_and_digits(without_legal_form).alias("name"))).dropna()
     home = F.concat(letters_and_digits("address"), F.lit(" "), letters_and_digits("city"))
     sold = sales.withColumn("vin_key", match_key("vin")).where(names_a_vehicle())
     known = stack(

@@ -27,20 +27,24 @@ def recommend_models(sales: DataFrame, year: int, places: int = 3) -> DataFrame:
         .groupBy(F.col("previous_model").alias("owned"), F.col("first_model").alias("model"))
         .agg(F.count_distinct("customer_id").alias("score"))
     )
-    models = bought.groupBy("model").count()
-    share = F.col("count") / models.select(F.sum("count")).scalar()
-    best_sellers = models.orderBy(F.desc("count"), "model").limit(places).withColumn("score", share * _CROWD_PRIOR)
-    crowd = best_sellers.select(F.collect_list(F.struct("model", "score"))).scalar()
-    owned = F.col("model").alias("owned")
-    assumed = stack(
-        models.withColumn("crowd", crowd).select(owned, F.inline("crowd")),
-        models.select(owned, "model", F.lit(_LOYALTY_PRIOR).alias("score")),
-    )
     ranked = (
-        stack(followed, assumed)
+        stack(followed, _assumed_scores(bought, places))
         .groupBy("owned", "model")
         .agg(F.sum("score").alias("score"))
         .withColumn("place", F.row_number().over(Window.partitionBy("owned").orderBy(F.desc("score"), "model")))
         .where(F.col("place") <= places)
     )
     return lookup(latest, materialize(ranked), ["owned"], "inner").select("customer_id", "place", "model")
+
+
+def _assumed_scores(bought: DataFrame, places: int) -> DataFrame:
+    """For every `owned` model, a starting `score` for itself and for enough best sellers to fill all places."""
+    models = bought.groupBy("model").count()
+    score = (F.col("count") / models.select(F.sum("count")).scalar() * _CROWD_PRIOR).alias("score")
+    best_sellers = models.select("model", score).orderBy(F.desc("score"), "model").limit(places)
+    crowd = best_sellers.select(F.collect_list(F.struct("model", "score"))).scalar()
+    owned = F.col("model").alias("owned")
+    return stack(
+        models.withColumn("crowd", crowd).select(owned, F.inline("crowd")),
+        models.select(owned, "model", F.lit(_LOYALTY_PRIOR).alias("score")),
+    )

@@ -72,7 +72,8 @@ def overlapping_grams(groups: DataFrame, threshold: Fraction, width: int = 3) ->
     def grams(text: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1))
 
-    sets = spread(groups, "group").select("group", "block", F.transform(grams("text"), _hash).alias("hashes"))
+    hashes = F.transform(grams("text"), lambda gram: F.xxhash64(gram))
+    sets = spread(groups, "group").select("group", "block", hashes.alias("hashes"))
     shared, either = F.col("shared"), F.col("either")
     return (
         _group_pairs(_meeting(_covering_signatures(sets, threshold)), groups)
@@ -113,10 +114,6 @@ def member_pairs(
     )
 
 
-def _hash(value: Column) -> Column:
-    return F.xxhash64(value)
-
-
 def _sharing_signature(some: DataFrame, others: DataFrame) -> DataFrame:
     met = lookup(some, others.withColumnRenamed("group", "other"), ["signature"], "inner")
     different = met.where(F.col("group") != F.col("other"))

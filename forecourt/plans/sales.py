@@ -118,8 +118,9 @@ def by_buyer_group(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def concentration(sales: DataFrame) -> DataFrame:
     """Every paying customer ranked by sales value, with the share of all revenue reached at that place."""
     paid = sales.where(F.col("customer_id").isNotNull() & (F.col("price_amount") > 0))
-    ranking = SlicedOrdering([], [-F.col("total"), "customer_id"])
-    totals = ranking.arrange(paid.groupBy("customer_id").agg(exact_sum("price_amount").alias("total")))
+    per_customer = paid.groupBy("customer_id").agg(exact_sum("price_amount").alias("total"))
+    ranking = SlicedOrdering(["league"], [-F.col("total"), "customer_id"])
+    totals = ranking.arrange(per_customer.withColumn("league", F.lit("all customers")))
     revenue = totals.select(F.sum("total").cast("double")).scalar()
     return ranking.running_sum(totals, place=F.lit(1), running_total=F.col("total")).select(
         "customer_id",

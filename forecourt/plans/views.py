@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.classes import customer_type
-from forecourt.functions.parsing import DASHED_DATE, price_amount, typed_date
+from forecourt.functions.parsing import price_amount, typed_date
 from forecourt.functions.text import match_key, standard_code
 from forecourt.operators.dedup import first_per_key
 
 # The date that is entered when a customer's birth date is not known.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+_DASHED_PLACEHOLDER = r"^1900-0?1-0?1\z"
 
 # Which copy is kept: the one entered first, where an unknown entry time counts as earliest.
 SALE_COPY_ORDER = ("created_at", "vin", "model", "price")
@@ -36,15 +37,13 @@ def sale_identity() -> dict[str, Column]:
 def clean_customers(customers_raw: DataFrame) -> DataFrame:
     """Every customer with a trimmed name, a real birth date or null, and a customer type.
 
-    The placeholder birth date is recognised in the dashed form, which is how the registration form writes it.
+    Only the dashed form of the placeholder birth date becomes null; written with slashes it stays a date.
     """
     typed = F.trim("dob")
-    born = typed_date(typed)
-    is_placeholder = (born == PLACEHOLDER_BIRTH_DATE) & typed.rlike(DASHED_DATE)
     return customers_raw.select(
         "id",
         F.trim("name").alias("customer_name"),
-        F.when(~is_placeholder, born).alias("dob"),
+        F.when(~typed.rlike(_DASHED_PLACEHOLDER), typed_date(typed)).alias("dob"),
         customer_type("name").alias("customer_type"),
         "created_at",
     )

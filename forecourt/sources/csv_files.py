@@ -31,7 +31,7 @@ FILE_COLUMNS = ("source_file", "file_modified")
 FAULTS = ("bad_encoding", "empty_file", "missing_columns", "broken_quoting", "surplus_fields")
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-_COMPRESSED_NAME = r"\.(gz|bz2)$"
+_COMPRESSED = re.compile(r"\.(gz|bz2)$")
 
 # A quote opens a quoted field only at the field's start; anywhere else it is an ordinary character.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -51,8 +51,9 @@ Reader = DataFrameReader | DataStreamReader
 class CsvFolder:
     """The files in a folder whose names match a pattern of `*`, `?` and `[...]`.
 
-    A file of up to `whole_file_bytes` is read by one task and needs no shuffle. A larger one is read in blocks by
-    many tasks, so there is no limit to the size of a file. A compressed file counts as large.
+    A file of up to `whole_file_bytes` is read by one task, and its records are shuffled only if it is more than one
+    core's share of the work. A larger or compressed file is read line by line, in blocks where possible, so there
+    is no limit to the size of a file.
     """
 
     spark: SparkSession
@@ -74,7 +75,7 @@ class CsvFolder:
         if empty := [name for name, size in sizes.items() if size == 0]:
             names = self.spark.createDataFrame(pa.table({"source_file": empty}))
             texts = stack(texts, names.withColumn("text", F.lit("")))
-        return self._split(texts, self._large_file_lines(self.spark.read) if self._any_large(sizes) else None)
+        return self._split(sizes, texts, lambda: self._large_file_lines(self.spark.read))
 
     def stream(self, new_reader: Callable[[], DataStreamReader]) -> DataFrame:
         """The text of the files as they arrive. `records_of` reads a micro-batch of it."""
@@ -83,15 +84,12 @@ class CsvFolder:
 
     def records_of(self, batch: DataFrame) -> DataFrame:
         is_line = F.col(SLICE).isNotNull()
-        return self._split(batch.where(~is_line), batch.where(is_line) if self._any_large(self.listing()) else None)
+        return self._split(self.listing(), batch.where(~is_line), lambda: batch.where(is_line))
 
     def _require_folder(self) -> None:
         if not Folder(self.spark, self.path).exists():
             raise FileNotFoundError(f"There is no folder {self.path}")
 
-    def _any_large(self, sizes: dict[str, int]) -> bool:
-        return any(size > self.whole_file_bytes or re.search(_COMPRESSED_NAME, name) for name, size in sizes.items())
-
     def _small_files(self, reader: Reader) -> DataFrame:
         files = self._load(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), large=False)
         return files.select(*_file_identity(), F.col("content").cast("string").alias("text"))
@@ -108,14 +106,17 @@ class CsvFolder:
         file = F.col("_metadata")
         depth = len(re.findall("/[^/]", Folder(self.spark, self.path).uri))
         is_direct = F.regexp_count(file["file_path"], F.lit("/[^/]")) == depth + 1
-        is_large = (file["file_size"] > self.whole_file_bytes) | file["file_name"].rlike(_COMPRESSED_NAME)
+        is_large = (file["file_size"] > self.whole_file_bytes) | file["file_name"].rlike(_COMPRESSED.pattern)
         files = reader.load(self.path, pathGlobFilter=self.pattern, recursiveFileLookup=True, **_NO_CHECKSUM_FILES)
         return files.where(is_direct & (is_large if large else ~is_large))
 
-    def _split(self, files: DataFrame, lines: DataFrame | None) -> DataFrame:
-        records = _split_whole(files, self.columns)
-        if lines is not None:
-            records = stack(records, _split_lines(lines, self.columns))
+    def _split(self, sizes: dict[str, int], small_files: DataFrame, large_lines: Callable[[], DataFrame]) -> DataFrame:
+        small = [size for name, size in sizes.items() if size <= self.whole_file_bytes and not _COMPRESSED.search(name)]
+        records = _split_whole(small_files, self.columns)
+        if max(small, default=0) * self.spark.sparkContext.defaultParallelism > sum(small):
+            records = spread(records, "source_file", "number")
+        if len(small) < len(sizes):
+            records = stack(records, _split_lines(large_lines(), self.columns))
         return _bind(records, self.columns)
 
 

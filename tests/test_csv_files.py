@@ -21,7 +21,8 @@ def read(request, spark, tmp_path):
             (tmp_path / name).write_bytes(content if isinstance(content, bytes) else content.encode())
         return CsvFolder(spark, str(tmp_path), "*.csv", ["a", "b"], 0 if in_blocks else 10**6).records()
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700} if in_blocks else {}):
+    never_whole = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.sources.binaryFile.maxLength": 0}
+    with settings(spark, never_whole if in_blocks else {}):
         yield write_and_read
 
 

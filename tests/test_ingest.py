@@ -102,11 +102,12 @@ def test_a_run_that_stopped_before_archiving_loads_nothing_again(any_site):
     assert labels(any_site.archive) == ["a"]
 
 
-def test_a_dry_run_counts_but_writes_and_moves_nothing(site, tmp_path):
+def test_a_dry_run_counts_but_writes_and_moves_nothing(site, tmp_path, caplog):
     site.deliver("a", "1,10,Elm 1,town,y,2025-06-01", "1.0,10,Elm 1,TOWN,y,2025/06/01")
     site.deliver("b", "1,10,Elm 1,town,y,2025-06-01")
     site.deliver("c", header="")
     assert site.ingest(dry_run=True) == (2, 2, 1, True)
+    assert "empty_file, starting with customer_addresses_c.csv" in caplog.text
     assert (os.listdir(tmp_path), labels(site.inbox)) == (["in box"], ["a", "b", "c"])
 
 
