@@ -71,7 +71,7 @@ def check(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     Repeats are removed before times are shortened to milliseconds, so records that differ only below that both stay.
     """
     return (
-        _judge(records, time_formats)
+        _assess(records, time_formats)
         .select(*FILE_COLUMNS, "missing", "fault", "is_valid", *VERSION_COLUMNS)
         .distinct()
         .withColumn("created_at", nearest_millisecond(F.col("created_at")))
@@ -84,9 +84,9 @@ def problems(records: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     `rejects_file` tells whether the problem keeps the whole file out. A problem with the header is one blank row.
     """
     in_header = F.col("missing").isNotNull() | ~F.col("is_record")
-    judged = _judge(records.withColumn("written", F.when(~in_header, F.struct(*VERSION_COLUMNS))), time_formats)
+    assessed = _assess(records.withColumn("written", F.when(~in_header, F.struct(*VERSION_COLUMNS))), time_formats)
     problem = F.coalesce("fault", F.when(~in_header & ~F.col("is_valid"), F.col("verdict")))
-    described = judged.select(
+    described = assessed.select(
         "source_file", problem.alias("problem"), F.col("fault").isNotNull().alias("rejects_file"), "written.*"
     )
     faulty = materialize(described).dropna(subset=["problem"])
@@ -126,7 +126,7 @@ def normalize(records: DataFrame) -> DataFrame:
     return valid_rows(checked, materialize(outcomes(checked).where(is_accepted()).select("source_file")))
 
 
-def _judge(records: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+def _assess(records: DataFrame, time_formats: Sequence[str]) -> DataFrame:
     """Every record typed and tidied, with its `verdict`, `is_valid` and any `fault`."""
     stripped = {
         name: strip_white_space(F.coalesce(null_if_in(F.col(name), *NULL_TOKENS), F.lit(""))) for name in ADDRESS_WIDTHS

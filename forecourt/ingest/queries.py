@@ -18,6 +18,7 @@ from forecourt.ingest.rehearsal import Rehearsal
 from forecourt.ingest.store import DatabaseStore
 from forecourt.ingest.upsert import preview_changes
 from forecourt.operators.joins import having_key_in
+from forecourt.sources.files import file_names
 from forecourt.sources.jdbc import Database, embedded_database_url
 
 EVERY_TEN_DAYS = (datetime(2025, 12, 11), datetime(2025, 12, 21), BOOKS_CLOSED_AT)
@@ -94,8 +95,9 @@ def consume_once(spark: SparkSession, data_dir: str, schedule: tuple[datetime, .
     archived_at = F.max(F.when(feed.is_accepted(), F.col("run_at"))).alias("archived_at")
     tried = rehearsal.store.file_log().groupBy(file_name).agg(F.count("*").cast("int").alias("attempts"), archived_at)
     stored = rehearsal.store.history().groupBy(file_name).agg(F.count("*").alias("row_count"))
+    archived = file_names(spark, rehearsal.archive_dir).withColumn("location", F.lit("archive"))
     return (
-        files.join(rehearsal.locations(), "file_name", "left")
+        files.join(archived, "file_name", "left")
         .join(tried, "file_name", "left")
         .join(stored, "file_name", "left")
         .fillna({"attempts": 0, "location": "inbox", "row_count": 0})

@@ -1,6 +1,6 @@
 -- uses: feed_files, feed_records, feed_versions
 SELECT source_file, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason, missing,
-       (SELECT count(*) FROM feed_versions kept WHERE kept.source_file = judged.source_file AND reason IS NULL)
+       (SELECT count(*) FROM feed_versions kept WHERE kept.source_file = checked.source_file AND reason IS NULL)
            AS row_count
 FROM (
     SELECT source_file, missing,
@@ -13,4 +13,4 @@ FROM (
                 ) THEN 'too_long'
            END AS reason
     FROM feed_files
-) judged
+) checked

@@ -16,7 +16,7 @@ HELD_OUT_YEAR = BOOKS_CLOSED_AT.year - 1
 
 
 def price_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated amounts for unpriced sales, and for held-out sales to judge them by."""
+    """Estimated amounts for unpriced sales, and for held-out sales to check them by."""
     return estimate_prices(Dealer(spark, data_dir).sales)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import having_key_in, lookup, stack
+from forecourt.operators.joins import having_key_in, lacking_key_in, lookup, stack
 from forecourt.operators.skew import crowded_keys
 from forecourt.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def best_covering(
     crowded = crowded_keys(spans, [key], longest_list)
     if crowded is None:
         return _search_lists(numbered, spans, key).drop("_day")
-    listed = _search_lists(numbered.join(crowded, key, "left_anti"), spans.join(crowded, key, "left_anti"), key)
+    listed = _search_lists(numbered.join(crowded, key, "left_anti"), lacking_key_in(spans, crowded, [key]), key)
     swept = _sweep_blocks(having_key_in(numbered, crowded, [key]), having_key_in(spans, crowded, [key]), key)
     return listed.unionByName(swept).select(*rows.columns, "value")
 

@@ -1,9 +1,11 @@
-"""Joins whose oversized partitions adaptive execution can always split.
+"""Joins whose oversized partitions adaptive execution can split.
 
 Spark splits a skewed join partition only when both inputs come straight from a shuffle and nothing downstream
 relies on the join's partitioning. A side that was just grouped by the join key skips its shuffle, and the hot key
-then lands in one task. The joins here compare keys null-safely, which Spark partitions differently from any
-grouping, so both conditions hold. They carry no hints: Spark broadcasts a side only after checking its size.
+then lands in one task. The joins here compare keys null-safely, which Spark partitions differently from a grouping
+or a plain join, so both conditions hold unless two of them follow each other on the same keys.
+
+They carry no hints: Spark broadcasts a side only after checking its size.
 """
 
 from collections.abc import Sequence

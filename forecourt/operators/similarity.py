@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import having_key_in, lacking_key_in, lookup, stack
+from forecourt.operators.joins import having_key_in, lookup, stack
 from forecourt.operators.skew import crowded_keys, spread
 from forecourt.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def within_edits(groups: DataFrame, most_edits: int, common_segment: int = COMMO
     else:
         hard = texts.join(having_key_in(probes, common, ["signature"]), "group", "left_semi")
         candidates = stack(
-            _sharing_signature(probes, lacking_key_in(segments, common, ["signature"])),
+            _sharing_signature(probes, segments.join(common, "signature", "left_anti")),
             _meeting(_deletion_signatures(spread(hard, "text"), most_edits)),
         )
     edits = F.levenshtein("a.text", "b.text")

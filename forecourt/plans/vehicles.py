@@ -78,8 +78,8 @@ def owner_check(sales: DataFrame, tickets: DataFrame) -> DataFrame:
         .when(F.col("customer_id") != F.col("value.buyer_id"), "other_customer")
         .otherwise("unknown")
     )
-    judged = best_covering(asked, ownerships, "vin_key", "service_date").withColumn("verdict", verdict)
-    return judged.select("service_ticket", "customer_id", "value.buyer_id", "value.sale_date", "verdict")
+    matched = best_covering(asked, ownerships, "vin_key", "service_date").withColumn("verdict", verdict)
+    return matched.select("service_ticket", "customer_id", "value.buyer_id", "value.sale_date", "verdict")
 
 
 def retention_cohorts(sales: DataFrame, tickets: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder operations on whichever file system the session uses for a path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,7 @@ class Folder:
     """A folder as Spark's own readers and writers see it. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -20,7 +21,7 @@ class Folder:
         return self._file_system.exists(self._path)
 
     def contains(self, relative_path: str) -> bool:
-        return self._file_system.exists(self._hadoop_path(self._path, relative_path))
+        return self._file_system.exists(self._path.suffix(f"/{relative_path}"))
 
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder is missing."""
@@ -31,11 +32,15 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def create_temporary(self, name: str) -> str:
-        """Create a subfolder that did not exist before and lasts until the application ends, and return its path."""
-        if self.contains(name):
-            raise FileExistsError(f"{self.uri} already contains {name}")
-        child = self._file_system.makeQualified(self._hadoop_path(self._path, name))
-        self._file_system.mkdirs(child)
-        self._file_system.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name, which lasts until it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

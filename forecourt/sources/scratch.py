@@ -1,18 +1,33 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.folders import Folder
+from forecourt.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared folder. It is removed when the application ends."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    """A new, empty folder inside the shared folder. It is removed when the application ends, at the latest."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.discard)
+    return folder.uri
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, for applications that never stop."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from forecourt.sources.scratch import short_lived_scratch
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -60,7 +62,12 @@ def start(
 
     After a stop, Spark hands over the unfinished batch again, so applying a batch twice must do no harm.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+
+    def apply_and_tidy(batch: DataFrame, _: int) -> None:
+        with short_lived_scratch():
+            apply_batch(batch)
+
+    writer = stream.writeStream.foreachBatch(apply_and_tidy)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", checkpoint_dir).start()
 

@@ -113,10 +113,9 @@ class LiveEarlyService:
         sale_days = events.where("is_sale").groupBy(*self._GROUP, F.col("day").alias("invoice_date"))
         sales = sale_days.agg(F.min("vin").alias("vin"))
         day_before = F.lag("day").over(Window.partitionBy(*self._GROUP, "ticket_key").orderBy("day"))
+        ticket_days = events.where(~F.col("is_sale")).select(*self._GROUP, "ticket_key", "day").distinct()
         ranges = (
-            having_key_in(events.where(~F.col("is_sale")), sales, self._GROUP)
-            .select(*self._GROUP, "ticket_key", "day")
-            .distinct()
+            having_key_in(ticket_days, sales, self._GROUP)
             .withColumn("since", F.greatest(F.date_sub("day", self._within_days), F.date_add(day_before, 1)))
             .groupBy(*self._GROUP, "since", "day")
             .count()

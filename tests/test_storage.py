@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from forecourt.sources import scratch
+from forecourt.sources.folders import Folder
 from forecourt.sources.jdbc import Database, SqlTable, embedded_database_url
 from forecourt.sources.table import Table
 from tests.support import assert_same_rows
@@ -51,6 +52,13 @@ class TestScratch:
             folder = scratch.scratch_folder(spark, "trial")
         assert Path(folder.removeprefix("file:")).parent == tmp_path
 
+    def test_a_block_removes_its_own_scratch_folders_and_no_others(self, spark):
+        before = scratch.scratch_folder(spark, "trial")
+        with scratch.short_lived_scratch():
+            inside = scratch.scratch_folder(spark, "trial")
+        after = scratch.scratch_folder(spark, "trial")
+        assert [Folder(spark, path).exists() for path in (before, inside, after)] == [True, False, True]
+
     def test_a_cluster_without_a_shared_folder_is_an_error(self):
         cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
         cluster.sparkContext.master = "yarn"
