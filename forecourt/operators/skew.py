@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.sources.scratch import materialize
 
+_MOST_TASKS_PER_CORE = 3
+
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame | None:
     """The keys with more than `most_rows` rows, or None if there is no such key."""
@@ -20,5 +22,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     The number of partitions is explicit because adaptive execution would size them by their present bytes.
     """
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(max(configured, cores), cores * _MOST_TASKS_PER_CORE), *keys)

@@ -31,6 +31,7 @@ FILE_COLUMNS = ("source_file", "file_modified")
 FAULTS = ("bad_encoding", "empty_file", "missing_columns", "broken_quoting", "surplus_fields")
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+_NOT_WORTH_SPREADING_BYTES = 512 * 1024
 _COMPRESSED = re.compile(r"\.(gz|bz2)$")
 
 # A quote opens a quoted field only at the field's start; anywhere else it is an ordinary character.
@@ -113,7 +114,8 @@ class CsvFolder:
     def _split(self, sizes: dict[str, int], small_files: DataFrame, large_lines: Callable[[], DataFrame]) -> DataFrame:
         small = [size for name, size in sizes.items() if size <= self.whole_file_bytes and not _COMPRESSED.search(name)]
         records = _split_whole(small_files, self.columns)
-        if max(small, default=0) * self.spark.sparkContext.defaultParallelism > sum(small):
+        fair_share = max(sum(small) / self.spark.sparkContext.defaultParallelism, _NOT_WORTH_SPREADING_BYTES)
+        if max(small, default=0) > fair_share:
             records = spread(records, "source_file", "number")
         if len(small) < len(sizes):
             records = stack(records, _split_lines(large_lines(), self.columns))

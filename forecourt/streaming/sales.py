@@ -28,7 +28,8 @@ class LiveMonthlySales(LiveResult):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         keyed_sales = f"{schemas.SALES}, vin_key string, model_key string, price_key string"
-        self._sales = KeptRows(spark, f"{path}/sales", keyed_sales, list(sale_identity()), SALE_COPY_ORDER)
+        date_first = sorted(sale_identity(), key=lambda name: name != "invoice_date")
+        self._sales = KeptRows(spark, f"{path}/sales", keyed_sales, date_first, SALE_COPY_ORDER)
         self._totals = Table(spark, f"{path}/totals", f"{MONTHLY_SALES_SCHEMA}, sales bigint, priced bigint")
         self._report = Table(spark, f"{path}/report", MONTHLY_SALES_SCHEMA)
 

@@ -2,13 +2,15 @@
 
 Rows arrive months late and can displace a row that has been counted already. No watermark fits that, and Spark's
 streaming aggregations cannot take a row back, so the state is kept in Parquet tables. A batch appends only what it
-changes, and only the groups it touches are computed again.
+changes, and only the groups it touches are computed again. Where the first key column is a date, state from before
+the batch's earliest date is not even read.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from forecourt.operators.dedup import Columns, first_per_key
 from forecourt.operators.joins import having_key_in, stack
@@ -34,7 +36,7 @@ class KeptRows:
             return
 
         ever_kept = self.changes.read().where(F.col("sign") == 1)
-        rivals = having_key_in(ever_kept, batch.select(*self._keys).distinct(), self._keys)
+        rivals = _stored_rows_of(ever_kept, batch.select(*self._keys).distinct(), self._keys)
         contest = Window.partitionBy(*self._keys).orderBy(*self._order, "sign")
 
         # Where the offered row comes first, the row in second place is the one that was kept until now.
@@ -74,8 +76,8 @@ class DerivedTable:
             self._table.replace(revised(derive(source.read())), source_version=latest)
             return
         touched = source.read(after=seen).select(*self._group).distinct()
-        results = derive(having_key_in(source.read(), touched, self._group))
-        outdated = having_key_in(self._table.read().select(*self._group), touched, self._group).distinct()
+        results = derive(_stored_rows_of(source.read(), touched, self._group))
+        outdated = _stored_rows_of(self._table.read().select(*self._group), touched, self._group).distinct()
         self._table.append(stack(revised(results), revised(outdated, is_blank=True)), source_version=latest)
         if len(list(self._table.live_commits())) > self._most_appends:
             self._table.replace(self._last_revisions(), source_version=latest)
@@ -83,3 +85,10 @@ class DerivedTable:
     def _last_revisions(self) -> DataFrame:
         last = first_per_key(self._table.read(), self._group, [F.desc("revision")], with_ties=True)
         return last.where(~F.col("is_blank"))
+
+
+def _stored_rows_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if stored.schema[keys[0]].dataType == DateType():
+        day = F.col(keys[0])
+        stored = stored.where(day.isNull() | (day >= wanted.select(F.min(day)).scalar()))
+    return having_key_in(stored, wanted, keys)
