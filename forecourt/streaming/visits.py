@@ -69,13 +69,14 @@ class LiveEarlyService:
     """
 
     _GROUP = ("block", "vin_key")
-    _BLOCK_DAYS = 128
 
     def __init__(self, spark: SparkSession, path: str, within_days: int = 30):
         flagged = "vin_key string, block date, vin string, invoice_date date, tickets bigint, first_service_date date"
         self._spark = spark
         self._path = path
         self._within_days = within_days
+        # Long enough that most visits belong to one block, and none to more than two.
+        self._block_days = 4 * (within_days + 1)
         self._events = Table(spark, f"{path}/events", f"{_VISITS}, block date, is_sale boolean")
         self._flagged = DerivedTable(spark, f"{path}/flagged", flagged, self._GROUP)
 
@@ -88,9 +89,10 @@ class LiveEarlyService:
             .select(match_key("vin").alias("vin_key"), "vin", F.col("invoice_date").alias("day"))
             .withColumns({"block": self._block("day"), "is_sale": F.lit(True)})
         )
+        blocks = F.array(self._block("day"), self._block(F.date_sub("day", self._within_days)))
         visits = (
             _visits(file_stream(self._spark).load(tickets_dir, "parquet", schemas.TICKETS))
-            .withColumn("block", F.explode(F.array_distinct(F.array(*map(self._block, self._days_back())))))
+            .withColumn("block", F.explode(F.array_distinct(blocks)))
             .withColumn("is_sale", F.lit(False))
         )
         return start(stack(sales, visits), self._add, f"{self._path}/checkpoint", interval)
@@ -101,11 +103,7 @@ class LiveEarlyService:
 
     def _block(self, day: Column | str) -> Column:
         """The first day of the block that a day lies in."""
-        return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._BLOCK_DAYS)))
-
-    def _days_back(self) -> list[Column]:
-        """Enough days from a visit back to its earliest possible sale to hit every block in between."""
-        return [F.date_sub("day", days) for days in (*range(0, self._within_days, self._BLOCK_DAYS), self._within_days)]
+        return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._block_days)))
 
     def _add(self, events: DataFrame) -> None:
         self._events.append(events)

@@ -13,6 +13,7 @@ from forecourt.models.demand import forecast_tickets
 from forecourt.models.prices import estimate_prices
 from forecourt.models.recommendations import recommend_models
 from forecourt.models.returns import return_probabilities
+from forecourt.plans.sketches import heavy_customers
 from forecourt.ready_made import QUERIES
 from tests.support import assert_same_rows, run_sql, sql_rows
 
@@ -77,6 +78,15 @@ def test_heavy_customers_are_all_found_and_closely_counted(spark, data_dir):
         assert abs(row.estimated_rows - exact[row.customer_id]) <= total / 2000 <= exact[row.customer_id]
 
 
+def test_borderline_fleets_are_told_apart_among_far_more_customers_than_the_summary_holds(spark):
+    total = 2_000_000
+    just_heavy, just_light = "id % 1000 < 100 THEN -1 - id % 1000", "id % 2000 < 200 AND id > 2000 THEN -1 - id % 2000"
+    owner = f"CASE WHEN {just_heavy} WHEN {just_light} ELSE id END AS customer_id"
+    found = heavy_customers(spark.range(total, numPartitions=8).selectExpr(owner)).collect()
+    assert sorted(row.customer_id for row in found) == list(range(-100, 0))
+    assert all(abs(row.estimated_rows - total / 1000) <= total / 2000 for row in found)
+
+
 def test_every_unpriced_and_test_sale_gets_a_positive_estimate(spark, data_dir):
     wanted = sql_rows(
         data_dir,

@@ -1,19 +1,22 @@
 """The ingest job on real folders. All addresses and faulty files are made up for the tests."""
 
 import gzip
+import json
 import os
 from datetime import datetime
 from unittest import mock
 
 import pytest
 
+from forecourt import cli
 from forecourt.functions.times import wall_clock
 from forecourt.ingest import feed
 from forecourt.ingest.job import run_ingest
 from forecourt.ingest.store import open_store
+from forecourt.ready_made import QUERIES
 from forecourt.sources.jdbc import embedded_database_url
 from forecourt.streaming.addresses import watch_inbox
-from tests.support import Stopped, assert_same_rows, stopping_at
+from tests.support import Stopped, assert_same_rows, sql_rows, stopping_at
 
 HEADER = "id,customer_id,address,city,province,created_at\n"
 MONDAY, TUESDAY = datetime(2026, 1, 5), datetime(2026, 1, 6)
@@ -145,6 +148,28 @@ def test_problem_records_are_listed_as_written(site):
     )
 
 
+def test_problem_records_account_for_every_dropped_record_and_rejected_file(spark, data_dir):
+    problems = QUERIES["feed_problem_records"](spark, data_dir)
+    rejected = sql_rows(data_dir, "SELECT source_file FROM file_outcomes WHERE status = 'rejected'", "file_outcomes")
+    assert_same_rows(problems.where("rejects_file").select("source_file").distinct(), rejected)
+
+    unusable = "SELECT source_file, verdict, count(*) FROM feed_records WHERE verdict <> 'valid' GROUP BY ALL"
+    listed = problems.groupBy("source_file", "problem").sum("copies").collect()
+    counts = listed, sql_rows(data_dir, unusable, "feed_records")
+    assert_same_rows(*([row for row in rows if row[:1] not in rejected] for rows in counts))
+
+
+def test_the_commands_check_and_stream_a_file_that_is_read_by_lines(site, capsys):
+    content = f'{HEADER}1,10,"Elm 1\nUnit 2",x,y,2025-06-01\n'
+    (site.inbox / "export.csv.gz").write_bytes(gzip.compress(content.encode()))
+    site.deliver("a", "2,20,Oak 2,x,y,2025-06-01")
+    common = ["--input-dir", str(site.inbox), "--target", site.target, "--pattern", "*.csv*"]
+    cli.main(["ingest", *common, "--archive-dir", str(site.archive), "--dry-run"])
+    assert json.loads(capsys.readouterr().out)["total_rows"] == 2
+    cli.main(["watch", *common, "--once"])
+    assert_same_rows(site.addresses().select("address"), [("Elm 1\nUnit 2",), ("Oak 2",)])
+
+
 def test_a_watched_inbox_is_loaded_at_once_and_then_at_intervals(site):
     site.deliver("b", "1,10,Later name,x,y,2025-06-01")
     started = wall_clock()

@@ -1,6 +1,8 @@
 """Record linkage and place names recover errors that were planted in made-up records."""
 
 import random
+import unicodedata
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from itertools import combinations
 from string import ascii_lowercase
@@ -8,6 +10,9 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.dealer import Dealer
+from forecourt.matching.linkage import scored_pairs
+from forecourt.plans.vehicles import PLACEHOLDER_VINS
 from forecourt.ready_made import QUERIES
 from tests.support import assert_same_rows, sql_rows, write_tables
 
@@ -82,11 +87,31 @@ def test_every_stored_or_pending_customer_has_one_master(spark, data_dir):
     assert persons.where("NOT is_consistent").isEmpty()
 
 
-def test_match_evidence_has_each_pair_once_and_a_trait_in_common(spark, awkward_dir):
-    pairs = QUERIES["customer_match_evidence"](spark, awkward_dir).collect()
-    assert len({(pair.id_a, pair.id_b) for pair in pairs}) == len(pairs) > 0
-    assert all(pair.id_a < pair.id_b and (pair.dob or pair.address or pair.vehicle) for pair in pairs)
-    assert all(0 <= pair.match_probability <= 1 for pair in pairs)
+def test_match_evidence_is_what_comparing_the_two_records_shows(spark, awkward_dir):
+    def plain(text):
+        return "".join(filter(str.isalnum, unicodedata.normalize("NFD", text or "").upper()))
+
+    def rows(statement):
+        return sql_rows(awkward_dir, statement, "customers_clean", "sales_kept")
+
+    values = defaultdict(set)
+    for customer, name, born in rows("SELECT id, customer_name, dob FROM customers_clean"):
+        values[customer, "name"].add(plain(name).removeprefix("PT"))
+        values[customer, "dob"].update([born] if born and born > date(1900, 1, 1) else [])
+    for customer, *home in rows("SELECT customer_id, address, city FROM customer_addresses"):
+        values[customer, "address"].update([tuple(map(plain, home))] if all(map(plain, home)) else [])
+    for customer, vin in rows("SELECT customer_id, vin_key FROM sales_kept"):
+        values[customer, "vehicle"].update({vin} - {None, *PLACEHOLDER_VINS})
+
+    dealer = Dealer(spark, awkward_dir)
+    pairs = scored_pairs(dealer.customers, dealer.current_addresses, dealer.sales).collect()
+    assert len({(pair.id_a, pair.id_b) for pair in pairs if pair.id_a < pair.id_b}) == len(pairs) > 0
+    for pair in pairs:
+        assert 0 <= pair.match_probability <= 1
+        assert pair.dob or pair.address or pair.vehicle
+        for field in ("name", "dob", "address", "vehicle"):
+            one, other = values[pair.id_a, field], values[pair.id_b, field]
+            assert pair[field] == (bool(one & other) if one and other else None)
 
 
 class TestPlaces:
