@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from forecourt.sources.scratch import materialize
 
-_MOST_TASKS_PER_CORE = 3
-
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame | None:
     """The keys with more than `most_rows` rows, or None if there is no such key."""
@@ -19,9 +17,9 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFr
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows over the whole cluster ahead of a step that multiplies them or costs much per row.
 
-    The number of partitions is explicit because adaptive execution would size them by their present bytes.
+    The number of partitions is explicit because adaptive execution would size them by their present bytes. It is the
+    session's number of shuffle partitions, or of cores if that is greater.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(max(configured, cores), cores * _MOST_TASKS_PER_CORE), *keys)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)

@@ -29,6 +29,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._path)
 
