@@ -20,7 +20,9 @@ from forecourt.llm.words import Words, combine
 VIEWS = ("content", "metadata")
 
 _WORD_BUCKETS = 384
-_FIELD_BUCKETS = 64
+# A category marks several buckets, so that two categories hardly ever look the same.
+_FIELD_BUCKETS = 96
+_BUCKETS_PER_CATEGORY = 3
 _LAYOUT_STEPS = 8
 
 # Capitals, digits, punctuation, white space and everything beyond ASCII, as sets of byte values.
@@ -32,7 +34,8 @@ _BYTE_CLASSES = [
 
 def describe(text: Column, fields: Sequence[str]) -> Column:
     """A struct of both views of the text. `fields` names columns that hold categories, such as a source or a host."""
-    buckets = (F.pmod(F.xxhash64(F.lit(field), field), F.lit(_FIELD_BUCKETS)) for field in fields)
+    hashes = (F.xxhash64(F.lit(f"{field} {mark}"), field) for field in fields for mark in range(_BUCKETS_PER_CATEGORY))
+    buckets = (F.pmod(value, F.lit(_FIELD_BUCKETS)) for value in hashes)
     return text_function(_describe, "content binary, metadata binary")(text, F.array(*buckets).cast("array<int>"))
 
 
