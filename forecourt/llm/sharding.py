@@ -1,7 +1,9 @@
 """A uniform random order for a corpus that fits no memory, by a two-pass external shuffle, cut into equal shards.
 
-The first pass scatters the rows into buckets by a seeded hash of their ids. The second loads one bucket at a time,
+The first pass scatters the rows into buckets by a seeded hash of id and text. The second loads one bucket at a time,
 permutes it by Fisher-Yates and writes it. The buckets in turn are then a random permutation of the whole corpus.
+
+A census of 16 bytes per row comes first. It sizes the buckets and tells each where it begins in the corpus.
 """
 
 import random
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from forecourt.sources.scratch import materialize
+
 BUCKET_BYTES = 32 << 20
 
 # What a row is taken to weigh in memory besides its text.
@@ -28,22 +32,22 @@ def shuffle(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUC
     Shards differ by at most one row. The order depends on the seed, the bucket size and the data, but not on how the
     rows were partitioned, so a task that is run again gives the same rows. Each partition is one bucket, in order.
 
-    Copies of a text scatter like any other rows. Null, empty and long texts are kept, and so are repeated rows; rows
-    with one id, null included, share a bucket. Earlier `shard` and `slot` columns are replaced. No rows give no rows.
+    Copies of a text scatter like any other rows. Null, empty and long texts are kept, and so are null ids and
+    repeated rows; the latter share a bucket. Earlier `shard` and `slot` columns are replaced. No rows give no rows.
     """
-    weight = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0] or 0
-    buckets = max(shards, -(-weight // bucket_bytes))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    scattered = docs.drop("shard", "slot").select(
-        F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"), F.struct("*").alias("row")
-    )
-
-    counted = scattered.groupBy("bucket").count().toArrow()
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    census = materialize(docs.select(draw, weight.alias("weight")))
+    buckets = max(shards, -(-(census.agg(F.sum("weight")).first()[0] or 0) // bucket_bytes))
+    bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
+
+    counted = census.groupBy(bucket).count().toArrow()
     sizes = np.zeros(buckets, np.int64)
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     starts = docs.sparkSession.sparkContext.broadcast(np.cumsum(sizes) - sizes)
 
-    loaded = scattered.repartitionById(buckets, "bucket").withColumn("order", F.xxhash64("row.doc_id", "row.text"))
+    scattered = docs.drop("shard", "slot").select(draw, F.struct("*").alias("row")).select("*", bucket)
+    loaded = scattered.repartitionById(buckets, "bucket")
     columns = StructType([scattered.schema["row"], StructField("position", LongType())])
     permuted = loaded.mapInArrow(partial(_permute_bucket, seed, starts), columns)
 
@@ -54,7 +58,9 @@ def shuffle(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUC
     return sharded.select("row.*", "shard", (F.col("position") - first_position).alias("slot"))
 
 
-def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(
+    docs: DataFrame, folder: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Write the result of `shuffle` into a new folder as Parquet, and return it as read from there.
 
     Each shard is a subfolder `shard=N`, whose files, read in the order of their part numbers, hold its rows by slot.
@@ -74,13 +80,13 @@ def fisher_yates(size: int, generator: random.Random) -> list[int]:
 
 
 def _permute_bucket(seed: int, starts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of one bucket with their `position` in the corpus. They are sorted first, as they arrive in any order."""
+    """A bucket's rows with their `position` in the corpus. They are sorted first, as they arrive in any order."""
     if not (parts := list(batches)):
         return
     rows = pa.concat_batches(parts)
     parts.clear()
     bucket = rows["bucket"][0].as_py()
-    order = np.argsort(rows["order"].to_numpy())[fisher_yates(len(rows), random.Random(f"{seed}/{bucket}"))]
+    order = np.argsort(rows["draw"].to_numpy())[fisher_yates(len(rows), random.Random(f"{seed}/{bucket}"))]
     for first in range(0, len(order), _ROWS_PER_BATCH):
         chosen = order[first : first + _ROWS_PER_BATCH]
         positions = starts.value[bucket] + first + np.arange(len(chosen))
