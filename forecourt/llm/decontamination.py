@@ -123,7 +123,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
 
 def _seed_rows(texts: DataFrame, seeds: Seeds, bloom_filter: Broadcast | None) -> DataFrame:
     """Each `seed` that passes the filter, with its `position`, its `context` of word hashes and its text's `words`."""
-    columns = f"id {texts.schema['id'].dataType.simpleString()}, seed long, position long, words long, context array<int>"
+    columns = f"id {dict(texts.dtypes)['id']}, seed long, position long, words long, context array<int>"
     return map_texts(texts, partial(_hash_seeds, seeds, bloom_filter), columns)
 
 
@@ -162,8 +162,8 @@ def _bloom_filter(tests: DataFrame) -> Broadcast:
     size = min(_MOST_FILTER_BITS, 1 << (tests.count() * _FILTER_BITS_PER_SEED + 64).bit_length())
     probes = F.array(*(F.shiftright("seed", shift).bitwiseAND(size - 1) for shift in _FILTER_PROBES))
     bits = tests.select(F.explode(probes).alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits"))
-    filled = cells.toArrow()
+    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(bit & 63))) AS bits")).toArrow()
     bloom_filter = np.zeros(size // 64, np.int64)
     bloom_filter[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return tests.sparkSession.sparkContext.broadcast(bloom_filter)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import map_texts, text_function
 from forecourt.llm.bounded import most_frequent
-from forecourt.llm.words import Words, combine, expand, hash_strings
+from forecourt.llm.words import Words, combine, expand, hash_strings, number_distinct
 from forecourt.operators.skew import spread
 from forecourt.sources.scratch import materialize
 
@@ -29,6 +29,7 @@ MODEL_ENTRIES = 500_000
 LEAST_SCORE = 0.3
 
 _WORD = 0
+_ENTRY = "lang string, level int, hash long, share double"
 _CATEGORIES = "LM"
 _LETTER = regex.compile(r"\p{L}")
 
@@ -91,9 +92,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     return docs.where((result["lang_pred"] != UNDETERMINED) & (result["score"] >= least_score))
 
 
-_ENTRY = "lang string, level int, hash long, share double"
-
-
 def _hash_entries(features: list[bytes], batch: pa.RecordBatch) -> dict:
     hashes = hash_strings([feature.decode() for feature in features])
     return {"lang": batch["lang"], "level": batch["level"], "hash": hashes, "share": batch["count"]}
@@ -102,9 +100,7 @@ def _hash_entries(features: list[bytes], batch: pa.RecordBatch) -> dict:
 def _count_words(texts: list[bytes], batch: pa.RecordBatch) -> dict:
     words = Words(texts, _CATEGORIES)
     languages = batch["lang"].dictionary_encode().indices.to_numpy().astype(np.int64)
-    numbers, distinct = pd.factorize(combine(languages[words.owners], words.hashes))
-    examples = np.empty(len(distinct), np.intp)
-    examples[numbers] = np.arange(len(numbers))
+    numbers, examples = number_distinct(combine(languages[words.owners], words.hashes))
     return {
         "lang": batch["lang"].take(words.owners[examples]),
         "feature": words.spellings(examples),

@@ -1,8 +1,9 @@
 """Packing tokenized documents into few training sequences of a fixed capacity, cutting only those that are too long.
 
 Spark tokenizes and cuts the documents and counts the pieces of each length. `packing_plan` turns that histogram,
-which has at most `capacity` rows, into ranges of places. Spark then numbers the pieces within each length and looks
-their places up, so the packing is global although no task or process ever holds more than a share of the pieces.
+which has at most `capacity` rows, into ranges of places, whose number also depends only on the capacity. Spark then
+numbers the pieces within each length and looks their places up, so the packing is global although no task or process
+ever holds more than a share of the pieces.
 """
 
 from collections.abc import Callable
@@ -45,7 +46,7 @@ def place(
     """The pieces, with all their columns, plus the `sequence_id` of each and its `offset` there.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their places in the order of
-    `doc_id` and `piece`, so the result does not depend on partitioning. Earlier columns of those two names are replaced.
+    `doc_id` and `piece`, so partitioning changes nothing. Earlier `sequence_id` and `offset` columns are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     stored = materialize(pieces.select("length", "doc_id", "piece", F.struct("*").alias("row")))

@@ -92,10 +92,13 @@ def classify(
     )
 
 
-def _pseudo_labels(unlabelled: DataFrame, models: dict[str, ViewModel], settings: CoTraining, seed: int) -> pd.DataFrame:
+def _pseudo_labels(
+    unlabelled: DataFrame, models: dict[str, ViewModel], settings: CoTraining, seed: int
+) -> pd.DataFrame:
     """Described documents with the `label` that the view named `teacher` is confident of."""
-    opinions = F.array(*(F.struct(F.lit(view).alias("teacher"), _log_odds(view, models).alias("odds")) for view in VIEWS))
-    confident = unlabelled.select("doc_id", F.inline(opinions)).where(_chance(F.abs("odds")) >= settings.confidence)
+    odds = unlabelled.select("doc_id", *(_log_odds(view, models).alias(view) for view in VIEWS))
+    opinions = odds.unpivot("doc_id", list(VIEWS), "teacher", "odds")
+    confident = opinions.where(_chance(F.abs("odds")) >= settings.confidence)
     confident = materialize(confident.select("doc_id", "teacher", (F.col("odds") > 0).cast("int").alias("label")))
     chosen = F.broadcast(sample_by_id(confident, settings.most_pseudo_labels, seed + 1))
     return _collect(unlabelled.join(chosen, "doc_id"), ["doc_id", "teacher"], settings.most_pseudo_labels)

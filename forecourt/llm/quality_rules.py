@@ -28,6 +28,10 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
 
+def _repeats(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
+
+
 def _characters(text: Column, kind: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{kind}]+", ""))
 
@@ -53,7 +57,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
         lambda start: F.concat_ws(" ", *(F.get(words, start + skip) for skip in range(WINDOW_WORDS))),
     )
-    if_any = _let(windows, lambda all_: F.when(F.size(F.array_distinct(all_)) < F.size(all_), covered(all_)))
+    if_any = _let(windows, lambda every: F.when(_repeats(every) > 0, covered(every)))
     return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, if_any), F.lit(0))
 
 
@@ -64,7 +68,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_symbols": lambda text, words: _characters(text, "#*$%&|<>"),
     "n_capitals": lambda text, words: _characters(text, r"\p{Lu}"),
     "n_lines": lambda text, words: F.size(_lines(text)),
-    "n_dup_lines": lambda text, words: _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+    "n_dup_lines": lambda text, words: _let(_lines(text), _repeats),
     "n_letter_words": lambda text, words: F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*")),
     "n_stutters": lambda text, words: F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
     "n_repeat_words": lambda text, words: _words_in_repeated_windows(words),
@@ -114,10 +118,11 @@ def estimate(
     clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime"))
 
     def trials(verdict: Callable[[Rule], Column], _: Column) -> Column:
-        return F.array(*(F.struct(clock.alias("a"), verdict(rule).alias("rejects"), clock.alias("b")) for rule in rules))
+        began, ended = clock.alias("began"), clock.alias("ended")
+        return F.array(*(F.struct(began, verdict(rule).alias("rejects"), ended) for rule in rules))
 
     results = sample.select(_with_measures(reported, trials).alias("trials")).select(F.posexplode("trials"))
-    took = F.col("col.b").cast("long") - F.col("col.a").cast("long")
+    took = F.col("col.ended").cast("long") - F.col("col.began").cast("long")
     means = results.groupBy("pos").agg(F.avg(took), F.avg(F.col("col.rejects").cast("int")))
     measured = {number: rest for number, *rest in means.collect()}
     return [Estimate(rule, *measured.get(number, (0.0, 0.0))) for number, rule in enumerate(rules)]
@@ -130,7 +135,7 @@ def cascade(estimates: Sequence[Estimate]) -> list[Rule]:
 
 
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, reported: Sequence[str] = ()) -> DataFrame:
-    """Each row's `doc_id`, its `reported` measures, the rule that it was `rejected_by`, if any, and whether it is `kept`.
+    """Each row's `doc_id`, its `reported` measures, any rule that it was `rejected_by`, and whether it is `kept`.
 
     A null text is an empty one: all its measures are 0 and it is too short. Texts are read whole. Repeated rows and
     null ids each get their own result, other columns are ignored, and no rows give no rows.

@@ -57,7 +57,7 @@ _FINDINGS = "spans array<struct<kind: string, start: long, end: long>>, redacted
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """Segments with whole `rows` and the `postings` of all their trigrams: store it to `search` it with future rules."""
+    """Segments with whole `rows` and the `postings` of all their trigrams, to store and `search` with any rules."""
     return _segments(docs, None)
 
 

@@ -85,8 +85,8 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, most_bits: int) ->
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
     merged = lookup(linked, heads, ["component"], "inner").select("fingerprint", "head")
 
-    firsts = classes.join(merged, "fingerprint", "left").select("fingerprint", F.coalesce("head", "first").alias("first"))
-    return lookup(prints, firsts, ["fingerprint"])
+    firsts = classes.join(merged, "fingerprint", "left").withColumn("first", F.coalesce("head", "first"))
+    return lookup(prints, firsts.drop("head"), ["fingerprint"])
 
 
 def _identity() -> Column:
@@ -107,7 +107,8 @@ def _cells_within(points: DataFrame, radius: int, segment_bits: int) -> DataFram
         return F.call_function("shiftrightunsigned", packed, shift).bitwiseAND((1 << segment_bits) - 1)
 
     counts = (F.shiftleft(F.bit_count(segment("fingerprint", F.lit(shift))).cast("long"), shift) for shift in shifts)
-    cells = points.select("fingerprint", reduce(lambda a, b: a.bitwiseOR(b), counts).alias("cell"), F.lit(0).alias("last"))
+    own_cell = reduce(lambda packed, count: packed.bitwiseOR(count), counts)
+    cells = points.select("fingerprint", own_cell.alias("cell"), F.lit(0).alias("last"))
     before = segment("cell", F.col("shift"))
     after = before + F.col("step")
     moved = F.col("cell").bitwiseXOR(F.call_function("shiftleft", before.bitwiseXOR(after), "shift"))

@@ -6,7 +6,6 @@ w scores 1 - exp(-w): the chance that at least one of the matches is really abus
 Labelled documents extend the vocabulary of insults, in any language, and adjust the weights of the grammar.
 """
 
-import math
 from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from forecourt.llm import toxicity_grammar as grammar
 from forecourt.llm.batches import map_texts, text_function
 from forecourt.llm.bounded import label_sample
-from forecourt.llm.words import Words, combine, hash_strings
+from forecourt.llm.words import Words, combine, hash_strings, number_distinct
 from forecourt.sources.scratch import materialize
 
 MOST_EXAMPLES = 50_000
@@ -130,9 +129,7 @@ def _words_in_context(texts: list[bytes], batch: pa.RecordBatch) -> dict:
 
 def _document_frequencies(texts: list[bytes], _: pa.RecordBatch) -> dict:
     words = Words(texts)
-    numbers, distinct = pd.factorize(words.hashes)
-    examples = np.empty(len(distinct), np.intp)
-    examples[numbers] = np.arange(len(numbers))
+    numbers, examples = number_distinct(words.hashes)
     return {"word": words.spellings(examples), "clean": np.bincount(pd.unique(numbers << 32 | words.owners) >> 32)}
 
 
@@ -143,7 +140,7 @@ def _fit_weights(examples: DataFrame, insults: dict[str, float]) -> dict[str, fl
     table = sums.toArrow().to_pandas().pivot(index=["doc_id", "label"], columns="pattern", values="sum(strength)")
     table = table.fillna(0.0).assign(background=1.0)
     strengths, labels = table.to_numpy(np.float64), table.index.get_level_values("label").to_numpy()
-    uses = np.array([[name in pattern.split("+") for name in grammar.PRIOR_WEIGHTS] for pattern in table.columns], float)
+    uses = np.array([[name in pattern.split("+") for name in grammar.PRIOR_WEIGHTS] for pattern in table], float)
 
     prior = np.log(list(grammar.PRIOR_WEIGHTS.values()))
     logs = prior.copy()
@@ -202,5 +199,6 @@ def _suspect_clauses(symbols: np.ndarray, owners: np.ndarray) -> Iterator[tuple[
     triggers = np.flatnonzero((symbols == grammar.INSULT) | (symbols == grammar.VIOLENCE))
     suspects = np.unique(np.searchsorted(borders, triggers, "right")) - 1
     firsts, quotes = borders[suspects], np.flatnonzero(symbols == grammar.QUOTE)
-    earlier_quotes = np.searchsorted(quotes, firsts) - np.searchsorted(quotes, lines[lines.searchsorted(firsts, "right") - 1])
+    line_starts = lines[np.searchsorted(lines, firsts, "right") - 1]
+    earlier_quotes = np.searchsorted(quotes, firsts) - np.searchsorted(quotes, line_starts)
     return zip(firsts.tolist(), borders[suspects + 1].tolist(), (earlier_quotes % 2).tolist())

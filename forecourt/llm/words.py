@@ -4,6 +4,7 @@ import unicodedata
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -98,6 +99,14 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each hash among the distinct ones, and for each number a position at which it occurs."""
+    numbers, distinct = pd.factorize(hashes)
+    examples = np.empty(len(distinct), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
 def expand(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every position in the given ranges, and the number of the range that it lies in."""
     ranges = np.repeat(np.arange(len(starts)), lengths)

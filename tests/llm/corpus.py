@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 # Names that the operators use for their own intermediate and result columns.
 CLASHING = (
-    "row rows key count score label word bucket position shard slot order identity fingerprint first length offset "
+    "row rows key count score label word bucket position shard slot draw identity fingerprint first length offset "
     "piece start ids seed id words spans redacted postings col pos result kept content matches held_out"
 ).split()
 

@@ -48,7 +48,8 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_stay_clean(spark, tmp_pa
     clean = [document(3, first_half), document(4, second_half), *odd_documents()]
     benchmark = [(8, item), (7, item), (None, chinese), (5, None), (6, "")]
     result = queries.benchmark_contamination(spark, write_corpus(tmp_path, leaks + clean, benchmark=benchmark))
-    assert_same_rows(result, [(1, True, 1, 7, 20), (2, True, 1, None, 16), *((row[0], False, 0, None, 0) for row in clean)])
+    caught = [(1, True, 1, 7, 20), (2, True, 1, None, 16)]
+    assert_same_rows(result, caught + [(row[0], False, 0, None, 0) for row in clean])
 
 
 def test_an_empty_benchmark_removes_nothing(spark, tmp_path):

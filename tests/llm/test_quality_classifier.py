@@ -41,8 +41,9 @@ def test_odd_rows_are_scored_and_held_out_labels_are_not_used(spark, tmp_path):
     rows = [document(n, prose(chance, 50).replace(" ", " " if n % 3 else "### ")) for n in range(150)]
     labels = [(n, int((n % 3 > 0) != in_fold(n, 0, 5)), 0) for n in range(150)]
     labels += [(9000, 0, None), (9008, 1, 0), (9008, 1, 0), (9001, None, 0), (None, 1, 0), (12345, 1, 0)]
-    scores = queries.quality_scores(spark, write_corpus(tmp_path, rows + odd_documents(), labels)).collect()
-    assert_same_rows([(row.doc_id, 0 <= row.score <= 1) for row in scores], [(r[0], True) for r in rows + odd_documents()])
+    rows += odd_documents()
+    scores = queries.quality_scores(spark, write_corpus(tmp_path, rows, labels)).collect()
+    assert_same_rows([(row.doc_id, 0 <= row.score <= 1) for row in scores], [(row[0], True) for row in rows])
     assert all(row.kept == (row.doc_id % 3 > 0) for row in scores if row.doc_id in range(150))
 
 

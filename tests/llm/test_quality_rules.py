@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 from pyspark.sql import functions as F
 
-from forecourt.llm import quality_rules, queries
+from forecourt.llm import plain_sql, quality_rules, queries
 from forecourt.llm.quality_rules import RULES, Estimate, Rule
 from tests.llm.corpus import document, odd_documents, prose, split_words, write_corpus
 from tests.support import assert_same_rows
@@ -39,7 +40,8 @@ def test_measures_and_verdicts_equal_plain_counting_without_any_python(spark, tm
     rows = odd_documents() + [document(-1, "ka lo " * 50_000), document(-2, "x " * 8), document(-3, "x " * 9)]
     for number in range(800):
         stock = [prose(chance, 9), "ka\r", " ", "#é*🙂|", "LOUD WORDS " * 4, "12345 678 " * 4, "ten " * 7]
-        parts = [chance.choice(stock) if chance.random() < number / 1000 else prose(chance, 5) for _ in range(number % 17)]
+        junk = number / 1000
+        parts = [chance.choice(stock) if chance.random() < junk else prose(chance, 5) for _ in range(number % 17)]
         rows.append(document(number, "".join(part + chance.choice(" \n\n\t") for part in parts)))
 
     verdicts = queries.quality_verdicts(spark, write_corpus(tmp_path, rows))
@@ -49,6 +51,16 @@ def test_measures_and_verdicts_equal_plain_counting_without_any_python(spark, tm
     assert not re.search("Python|Arrow|Pandas", verdicts._jdf.queryExecution().executedPlan().toString())
 
 
+def test_verdicts_on_the_sample_documents_equal_their_plain_sql(spark, sample_root):
+    data_dir = f"{sample_root}/sf0.01"
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = database.sql(plain_sql.QUALITY_VERDICTS)
+        verdicts = queries.quality_verdicts(spark, data_dir)
+        assert verdicts.columns == expected.columns
+        assert_same_rows(verdicts, expected.fetchall())
+
+
 def test_rules_are_ordered_by_rejections_per_cost():
     estimates = [Estimate(RULES[0], 10, 0.0), Estimate(RULES[1], 1000, 0.9), Estimate(RULES[2], 10, 0.1)]
     assert quality_rules.cascade(estimates) == [RULES[2], RULES[1], RULES[0]]

@@ -69,8 +69,8 @@ def test_queries_ask_for_the_mandatory_trigrams(pattern, query):
 
 def test_base_findings_equal_a_full_scan(spark, tmp_path):
     chance = random.Random(0)
-    parts = ["PassWord", "passwd", "secret", "ſecret", "token", "API_KEY", "apikey", "AKIA", "Q7" * 8, "0a" * 6, "0a" * 12]
-    parts += ["abcde", "x", "é🙂", "\n", *" =:'\"" * 2]
+    parts = ["PassWord", "passwd", "secret", "ſecret", "token", "API_KEY", "apikey", "AKIA"]
+    parts += ["Q7" * 8, "0a" * 6, "0a" * 12, "abcde", "x", "é🙂", "\n", *" =:'\"" * 2]
     rows = odd_documents() + [document(number, "".join(chance.choices(parts, k=30))) for number in range(600)]
     rows.append(document(700, "lo " * 500_000 + "token=madeup"))
 
@@ -88,7 +88,8 @@ def test_base_findings_equal_a_full_scan(spark, tmp_path):
 
 
 def test_a_stored_index_answers_later_rules(spark, tmp_path):
-    docs = spark.createDataFrame([(kind, f"é {secret} é") for kind, secret in EXAMPLES.items()], "kind string, text string")
+    rows = [(kind, f"é {secret} é") for kind, secret in EXAMPLES.items()]
+    docs = spark.createDataFrame(rows, "kind string, text string")
     secret_scan.build_index(docs.coalesce(2)).write.parquet(str(tmp_path / "index"))
     found = secret_scan.search(spark.read.parquet(str(tmp_path / "index")))
     expected = [(kind, kind, 2, 2 + len(secret), "é [REDACTED] é") for kind, secret in EXAMPLES.items()]

@@ -32,7 +32,8 @@ def test_clauses_are_scored_by_their_whole_pattern(spark):
 
 def test_a_clause_is_located_in_code_points(spark):
     text = "Café 🙂 is open. You stupid clown! Bye."
-    (clause,) = toxicity.clauses(spark.createDataFrame([(1, "é"), (2, text)], "doc_id long, text string").coalesce(1)).collect()
+    docs = spark.createDataFrame([(1, "é"), (2, text)], "doc_id long, text string")
+    (clause,) = toxicity.clauses(docs.coalesce(1)).collect()
     assert text[clause.start : clause.end] == "You stupid clown!"
     assert clause.patterns == ["insult+aimed", "insult+piled+aimed"]
 
