@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import decontamination, language, secret_scan, simhash
 from forecourt.llm.queries import packing_manifest, read_documents, read_table
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder, storing each result in the cluster's shared folder."""
+    """Apply the stages to the documents of a data folder.
+
+    Each result is written as Parquet to the cluster's shared folder and read back; a stage's working files then go.
+    """
     docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/rows"
+        with short_lived_scratch():
+            result = stage(spark, docs, data_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
