@@ -16,12 +16,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from forecourt.operators.joins import having_key_in, lacking_key_in, lookup, stack
-from forecourt.operators.ordered import SLICE, SlicedOrdering
+from forecourt.operators.joins import lacking_key_in, lookup, stack
 from forecourt.operators.skew import spread
 from forecourt.sources.files import file_sizes
 from forecourt.sources.folders import Folder
@@ -31,15 +30,22 @@ FILE_COLUMNS = ("source_file", "file_modified")
 FAULTS = ("bad_encoding", "empty_file", "missing_columns", "broken_quoting", "surplus_fields")
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# A quoted line break in a record longer than this is taken for a quote that was left open, whatever the file's size.
+LONGEST_MULTILINE_RECORD = 16 * 1024 * 1024
 _NOT_WORTH_SPREADING_BYTES = 512 * 1024
 _COMPRESSED = re.compile(r"\.(gz|bz2)$")
 
-# A quote opens a quoted field only at the field's start; anywhere else it is an ordinary character.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+# A quote opens a quoted field only at the field's start; anywhere else it is an ordinary character. A quoted field
+# that is never closed runs to the end of the file.
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
+_FIELD = rf'(?:{_OPENED}"?+)?+[^,\r\n]*+'
+_ENDS_INSIDE_QUOTES = rf"^(?:{_FIELD},)*+{_OPENED}\z"
 _NON_BLANK_RECORD = rf"(?! *+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
 _PROPER_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 _PROPER_RECORD = rf"^{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\z"
+# What stands in for the lines that a faulty quote has swallowed.
+_RUNAWAY = '"'
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Delivered files come without Hadoop's checksum files, and looking for one fails on a name with a colon.
@@ -68,9 +74,9 @@ class CsvFolder:
         self._require_folder()
         return file_sizes(self.spark, self.path, self.pattern)
 
-    def records(self) -> DataFrame:
-        """The records of the files that are there now."""
-        sizes = self.listing()
+    def records(self, listing: dict[str, int] | None = None) -> DataFrame:
+        """The records of the files that are there now. A caller that has just made a `listing` can pass it on."""
+        sizes = self.listing() if listing is None else listing
         texts = self._small_files(self.spark.read)
         # Spark's file sources give no row for a file of zero bytes.
         if empty := [name for name, size in sizes.items() if size == 0]:
@@ -84,7 +90,7 @@ class CsvFolder:
         return stack(self._small_files(new_reader()), self._large_file_lines(new_reader()))
 
     def records_of(self, batch: DataFrame) -> DataFrame:
-        is_line = F.col(SLICE).isNotNull()
+        is_line = F.col("block").isNotNull()
         return self._split(self.listing(), batch.where(~is_line), lambda: batch.where(is_line))
 
     def _require_folder(self) -> None:
@@ -97,7 +103,7 @@ class CsvFolder:
 
     def _large_file_lines(self, reader: Reader) -> DataFrame:
         lines = self._load(reader.format("text").schema("text string").option("lineSep", "\n"), large=True)
-        return lines.select(*_file_identity(), "text", F.col("_metadata.file_block_start").alias(SLICE))
+        return lines.select(*_file_identity(), "text", F.col("_metadata.file_block_start").alias("block"))
 
     def _load(self, reader: Reader, large: bool) -> DataFrame:
         """The large or the small files directly in the folder. Spark applies these filters before opening a file.
@@ -113,10 +119,11 @@ class CsvFolder:
 
     def _split(self, sizes: dict[str, int], small_files: DataFrame, large_lines: Callable[[], DataFrame]) -> DataFrame:
         small = [size for name, size in sizes.items() if size <= self.whole_file_bytes and not _COMPRESSED.search(name)]
-        records = _split_whole(small_files, self.columns)
         fair_share = max(sum(small) / self.spark.sparkContext.defaultParallelism, _NOT_WORTH_SPREADING_BYTES)
         if max(small, default=0) > fair_share:
-            records = spread(records, "source_file", "number")
+            records = _split_and_spread(small_files, self.columns, fair_share)
+        else:
+            records = _split_whole(small_files, self.columns)
         if len(small) < len(sizes):
             records = stack(records, _split_lines(large_lines(), self.columns))
         return _bind(records, self.columns)
@@ -129,7 +136,14 @@ def records_of_table(files: DataFrame, name_like: str, columns: Sequence[str]) -
         F.lit(None).cast("bigint").alias("file_modified"),
         F.col("content").alias("text"),
     )
-    return _bind(spread(_split_whole(texts, columns), "source_file", "number"), columns)
+    return _bind(_split_and_spread(texts, columns, _NOT_WORTH_SPREADING_BYTES), columns)
+
+
+def _split_and_spread(files: DataFrame, columns: Sequence[str], most_bytes: float) -> DataFrame:
+    """The records of whole files. Only those of the files above a size are shuffled, to share out their work."""
+    is_heavy = F.octet_length("text") > most_bytes
+    heavy = spread(_split_whole(files.where(is_heavy), columns), "source_file", "number")
+    return stack(_split_whole(files.where(~is_heavy), columns), heavy)
 
 
 def _file_identity() -> list[Column]:
@@ -139,7 +153,7 @@ def _file_identity() -> list[Column]:
 
 
 def _split_whole(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    records = _records(F.regexp_replace("text", r"^\ufeff", ""))
+    records = _records(F.concat(F.regexp_replace("text", r"^\ufeff", ""), F.lit("\n")))
     return (
         files.select(*FILE_COLUMNS, F.is_valid_utf8("text").alias("is_utf8"), records.alias("records"))
         .withColumn("names", _header_names(F.get("records", 0)))
@@ -150,47 +164,91 @@ def _split_whole(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    records = materialize(
-        _rejoin_quoted_lines(lines)
-        .select("*", F.posexplode_outer(_records(F.col("text"))).alias("number", "record"))
-        .withColumns({"position": F.struct("position", "number"), "is_utf8": F.is_valid_utf8("text")})
-        .drop("text")
-    )
+    texts = _rejoin_quoted_lines(lines)
+    records = materialize(texts.withColumn("record", F.get(_records(F.col("text")), 0)).drop("text"))
+    position = F.when(F.col("record").isNotNull(), F.col("position"))
     headers = (
-        records.dropna(subset=["record"])
-        .groupBy("source_file")
-        .agg(F.min("position").alias("header_at"), _header_names(F.min_by("record", "position")).alias("names"))
+        records.groupBy("source_file")
+        .agg(
+            F.min(position).alias("header_at"),
+            F.min_by("record", position).alias("header"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+        )
+        .withColumn("names", _header_names(F.col("header")))
         .withColumns(_header_layout(columns))
+        .drop("header", "names")
     )
     below_header = F.when(F.col("position") > F.col("header_at"), F.col("record"))
-    return lookup(records, headers.drop("names"), ["source_file"]).withColumn("record", below_header)
+    return lookup(records.drop("is_utf8"), headers, ["source_file"]).withColumn("record", below_header)
 
 
 def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record that holds a quoted line break together again.
+    """The `text` and `position` of each record or blank line: the lines around a quoted line break are joined again."""
+    placed = _place_lines(lines)
+    keys = [*FILE_COLUMNS, "position"]
+    parts = placed.where("is_part")
+    is_utf8 = F.bool_and("is_utf8").alias("is_utf8")
+    sizes = parts.groupBy(*keys).agg(F.sum(F.octet_length("text")).alias("bytes"), is_utf8)
+    runaways = materialize(sizes.where(F.col("bytes") > LONGEST_MULTILINE_RECORD + len("\r\n")).drop("bytes"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    joined = F.array_join(in_order["text"], "").alias("text")
+    return stack(
+        placed.where(~F.col("is_part")).select(*keys, "is_utf8", "text"),
+        lacking_key_in(parts, runaways, keys).groupBy(*keys).agg(is_utf8, joined),
+        runaways.withColumn("text", F.lit(_RUNAWAY)),
+    )
+
+
+def _place_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its line end, the `position` at which its record starts, and whether it `is_part` of a longer one.
+
+    A block of a file cannot know whether it starts inside quotes, so it follows its lines for both cases, 0 and 1.
+    The same rule, applied to one summary per block, then tells each block which case is true.
+    """
+    ended = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n|\r|\n)"), 0)
+    ends_inside = (F.concat(F.lit(opening), "text").rlike(_ENDS_INSIDE_QUOTES).cast("int") for opening in ("", '"'))
+    numbered = (
+        lines.select(*FILE_COLUMNS, "block", F.is_valid_utf8("text").alias("is_utf8"), ended.alias("lines"))
+        .withColumn("text", F.explode("lines"))
+        .withColumns({"line": F.monotonically_increasing_id(), "ends": F.array(*ends_inside)})
+        .drop("lines")
+    )
+    in_block = Window.partitionBy("source_file", "block").orderBy("line")
+    first_lines = (F.max(F.when(F.col("before")[case] == 0, F.col("line"))).over(in_block) for case in (0, 1))
+    followed = materialize(_follow_quotes(numbered, in_block).withColumn("first_line", F.array(*first_lines)))
+
+    first_line = F.get("first_line", "case")
+    own_start = F.when(first_line.isNotNull(), F.struct("block", first_line.alias("line")))
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    summaries = followed.groupBy("source_file", "block").agg(
+        F.max_by("after", "line").alias("ends"), F.max_by("first_line", "line").alias("first_line")
+    )
+    blocks = (
+        _follow_quotes(summaries, in_file)
+        .withColumn("case", F.col("before")[0])
+        .withColumn("earlier_start", F.max(own_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("source_file", "block", "case", "earlier_start")
+    )
+    is_part = F.get("before", "case") + F.get("after", "case") > 0
+    placed = followed.join(materialize(blocks), ["source_file", "block"])
+    return placed.withColumns({"position": F.coalesce(own_start, "earlier_start"), "is_part": is_part})
+
 
-    Such a record spans from one line with an odd number of quotes to the next. A span too long for any record comes
-    from a stray quote, and its lines are left as they are.
+def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain steps whose `ends` tell whether they end inside quotes (1) when they start outside and when inside.
+
+    `before` and `after` tell the same of all steps from the first up to this one. A step either fixes the state, flips
+    it or leaves it, so the state is the last fixed one plus the flips since.
     """
-    odd = F.regexp_count("text", F.lit('"')) % 2
-    numbered = lines.withColumns({"line": F.monotonically_increasing_id(), "odd": odd})
-    counted = SlicedOrdering(["source_file"], ["line"]).running_sum(numbered, odd_lines=F.col("odd"))
-    odd_before = F.col("odd_lines") - F.col("odd")
-    span = F.when((F.col("odd") == 1) | (odd_before % 2 == 1), F.shiftright(odd_before, 1))
-    position = F.struct(SLICE, "line")
-    marked = materialize(counted.select(*FILE_COLUMNS, "text", position.alias("position"), span.alias("span")))
-
-    keys = [*FILE_COLUMNS, "span"]
-    spanned = marked.where(F.col("span").isNotNull())
-    sizes = spanned.groupBy(*keys).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    too_long = sizes.where(F.col("bytes") > WHOLE_FILE_BYTES)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
-    rejoined = (
-        lacking_key_in(spanned, too_long, keys)
-        .groupBy(*keys)
-        .agg(F.min("position").alias("position"), F.array_join(in_order["text"], "\n").alias("text"))
+    from_outside, from_inside = F.col("ends")[0], F.col("ends")[1]
+    fixed = F.last(F.when(from_outside == from_inside, from_outside + F.col("flips")), ignorenulls=True).over(order)
+    states = (((F.coalesce(fixed, F.lit(case)) + F.col("flips")) % 2).cast("int") for case in (0, 1))
+    return (
+        steps.withColumn("flips", F.count_if(from_outside > from_inside).over(order))
+        .withColumn("after", F.array(*states))
+        .withColumn("before", F.coalesce(F.lag("after").over(order), F.lit([0, 1])))
+        .drop("ends", "flips")
     )
-    return stack(marked.where(F.col("span").isNull()), having_key_in(spanned, too_long, keys), rejoined).drop("span")
 
 
 def _bind(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -207,7 +265,7 @@ def _bind(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.nullif(_unquote(F.get("fields", F.col("places")[index])), F.lit("")).alias(name)
         for index, name in enumerate(columns)
     ]
-    return records.withColumn("fields", _fields(record)).select(
+    return records.withColumn("record", _unless_runaway(record)).withColumn("fields", _fields(record)).select(
         *FILE_COLUMNS, record.isNotNull().alias("is_record"), fault.alias("fault"), "missing", *values
     )
 
@@ -223,7 +281,12 @@ def _header_layout(columns: Sequence[str]) -> dict[str, Column]:
 
 
 def _header_names(header: Column) -> Column:
-    return F.transform(_fields(header), _unquote)
+    return F.transform(_fields(_unless_runaway(header)), _unquote)
+
+
+def _unless_runaway(record: Column) -> Column:
+    is_faulty = (F.octet_length(record) > LONGEST_MULTILINE_RECORD) | ~record.rlike(_PROPER_RECORD)
+    return F.when((record.contains("\n") | record.contains("\r")) & is_faulty, _RUNAWAY).otherwise(record)
 
 
 def _records(text: Column) -> Column:

@@ -1,11 +1,13 @@
 """Reading CSV folders. The broken files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
+from forecourt.sources import csv_files
 from forecourt.sources.csv_files import CsvFolder
 from tests.support import assert_same_rows, settings
 
@@ -51,6 +53,35 @@ def test_short_records_blank_lines_and_stray_quotes_are_tolerated(read):
     assert_same_rows(records.select("fault", "a", "b"), expected)
 
 
+def test_a_stray_quote_does_not_disturb_a_later_quoted_line_break(read):
+    records = read({"f.csv": 'a,b\n5" pipe,1\n"two\nlines",2\n3,4\n'}).where("is_record")
+    expected = [(None, '5" pipe', "1"), (None, "two\nlines", "2"), (None, "3", "4")]
+    assert_same_rows(records.select("fault", "a", "b"), expected)
+
+
+@pytest.mark.parametrize("longest_record", [25, 10**6])
+def test_size_and_compression_change_no_record_of_any_text(spark, tmp_path, monkeypatch, longest_record):
+    monkeypatch.setattr(csv_files, "LONGEST_MULTILINE_RECORD", longest_record)
+    chance = random.Random(longest_record)
+    parts = ["x", "é ", ",", ",", '"', '""', ',"', '",', "\n", "\n", "\r\n", "\r"]
+    parts += ['\n"a\nb",c\n', '\n"' + "y\n" * 12 + '"\n']
+    for number in range(40):
+        content = (chance.choice(["a,b\n"] * 4 + ["", "a,b,"]) + "".join(chance.choices(parts, k=4 * number))).encode()
+        (tmp_path / f"{number}.csv").write_bytes(content)
+        (tmp_path / f"{number}.gz").write_bytes(gzip.compress(content))
+
+    def records(pattern, whole_file_bytes):
+        found = CsvFolder(spark, str(tmp_path), pattern, ["a", "b"], whole_file_bytes).records()
+        rows = found.selectExpr("split(source_file, '[.]')[0]", "fault", "missing", "is_record", "a", "b").collect()
+        files, faults = {row[:1] for row in rows}, {row[:3] for row in rows if row.fault}
+        return [*files, *faults, *(row for row in rows if row.is_record)]
+
+    whole = records("*.csv", 10**6)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 150, "spark.sql.files.maxPartitionNum": 16}):
+        assert_same_rows(records("*.csv", 0), whole)
+        assert_same_rows(records("*.gz", 10**6), whole)
+
+
 def test_each_file_shows_its_own_fault(read):
     files = {
         "sound.csv": ("a,b\n1,2\n", None),
