@@ -5,11 +5,12 @@ The steps are: `text_groups` folds equal texts, `within_edits` or `overlapping_g
 similar texts are certain to share one, and compare only texts that do.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import having_key_in, lookup, stack
@@ -67,6 +68,7 @@ def overlapping_grams(groups: DataFrame, threshold: Fraction, width: int = 3) ->
 
     It is the Jaccard similarity of the texts' sets of substrings of `width` characters; no text may be shorter.
     Similar sets differ in few elements, and covering signatures find all such pairs (CoveringLSH; Pagh, SODA 2016).
+    Those keep about half of a set, which says too little about a small one. Small sets are signed by their subsets.
     """
 
     def grams(text: str) -> Column:
@@ -74,9 +76,15 @@ def overlapping_grams(groups: DataFrame, threshold: Fraction, width: int = 3) ->
 
     hashes = F.transform(grams("text"), lambda gram: F.xxhash64(gram))
     sets = spread(groups, "group").select("group", "block", hashes.alias("hashes"))
+    # Sets that share at most this many elements are similar only if each has at most two more.
+    most_shared = math.ceil(3 * threshold / (1 - threshold)) - 1 if threshold < 1 else 2**31
+    signatures = stack(
+        _subset_signatures(sets, threshold, most_shared),
+        _covering_signatures(sets.where(F.size("hashes") > most_shared), threshold),
+    )
     shared, either = F.col("shared"), F.col("either")
     return (
-        _group_pairs(_meeting(_covering_signatures(sets, threshold)), groups)
+        _group_pairs(_meeting(signatures), groups)
         .withColumns({"grams_a": grams("a.text"), "grams_b": grams("b.text")})
         .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
         .withColumn("either", F.size("grams_a") + F.size("grams_b") - shared)
@@ -122,9 +130,9 @@ def _sharing_signature(some: DataFrame, others: DataFrame) -> DataFrame:
 
 def _meeting(signatures: DataFrame) -> DataFrame:
     """The pairs of groups that share a signature. Nearly all signatures occur once, and are dropped before the join."""
-    occurrences = F.count("*").over(Window.partitionBy("signature"))
-    counted = signatures.withColumn("occurrences", occurrences)
-    repeated = materialize(counted.where(F.col("occurrences") > 1).select("group", "signature").distinct())
+    holders = signatures.groupBy("signature").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    shared = materialize(holders.where("is_shared").select("signature"))
+    repeated = materialize(having_key_in(signatures, shared, ["signature"]).distinct())
     return _sharing_signature(repeated, repeated)
 
 
@@ -157,6 +165,23 @@ def _deletion_signatures(texts: DataFrame, most_edits: int) -> DataFrame:
     return remainders.select("group", F.xxhash64("block", "text").alias("signature"))
 
 
+def _subset_signatures(sets: DataFrame, threshold: Fraction, most_shared: int) -> DataFrame:
+    """The subsets of at most `most_shared` elements that a set could have in common with a similar one."""
+    size, first, second = F.size("hashes"), F.col("first"), F.col("second")
+    left = size - (first >= 0).cast("int") - (second >= 0).cast("int")
+    signature = F.col("all")
+    for place in (first, second):
+        signature = signature.bitwiseXOR(F.coalesce(F.get("hashes", place), F.lit(0)))
+    return (
+        sets.where(size <= most_shared + 2)
+        .withColumn("all", F.aggregate("hashes", F.lit(0).cast("long"), lambda so_far, bits: so_far.bitwiseXOR(bits)))
+        .withColumn("first", F.explode(F.sequence(F.lit(-1), size - 1)))
+        .withColumn("second", F.explode(F.sequence(F.lit(-1), F.greatest(first - 1, F.lit(-1)))))
+        .where((left <= most_shared) & (left * threshold.denominator >= size * threshold.numerator))
+        .select("group", F.xxhash64("block", signature).alias("signature"))
+    )
+
+
 def _covering_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Signatures of subsets, chosen so that one of them leaves out every element in which two similar sets differ.
 
@@ -188,10 +213,8 @@ def _covering_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator)
     radius = F.least(F.floor(F.col("differences") / F.col("parts")), F.lit(_COVER_RADIUS))
     in_part = F.filter("hashes", lambda bits: F.pmod(F.shiftright(bits, 32), "parts") == F.col("part"))
-    # A set too small to differ at all is signed whole; half of it would often be nothing.
-    whole = F.when(most_differences(size) == 0, F.sort_array("hashes"))
     return (
-        sets.withColumns({"differences": most_differences(size), "scope": F.xxhash64("block", whole)})
+        sets.withColumns({"differences": most_differences(size), "scope": F.xxhash64("block")})
         .withColumn("parts", F.explode(F.sequence(parts_for(smallest_partner), parts_for(size))))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select("group", "scope", "parts", "part", subset_sums(in_part, radius).alias("sums"))

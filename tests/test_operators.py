@@ -15,6 +15,7 @@ from forecourt.operators.intervals import best_covering
 from forecourt.operators.joins import having_key_in, lacking_key_in, lookup
 from forecourt.operators.ordered import SLICE, Ordering, SlicedOrdering, per_key_in_order
 from forecourt.operators.quantiles import lower_median
+from forecourt.operators.skew import spread
 from tests.support import MANY_PARTITIONS, assert_same_rows, settings
 
 
@@ -31,6 +32,25 @@ def test_a_null_key_finds_no_details_but_counts_as_a_member(spark):
     assert_same_rows(lacking_key_in(rows, details, ["key"]), [(0,)])
 
 
+def test_spreading_honours_a_large_number_of_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        assert ", 20000)" in spread(spark.range(9), "id")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_short_texts_of_one_block_meet_only_if_they_are_alike(spark, monkeypatch):
+    meetings, pair_up = [], similarity._group_pairs
+
+    def counting(candidates, groups):
+        meetings.append(candidates.count())
+        return pair_up(candidates, groups)
+
+    monkeypatch.setattr(similarity, "_group_pairs", counting)
+    for size in (2_000, 32_000):
+        records = spark.range(size).selectExpr("id", "1 AS block", "right(conv(xxhash64(id), 10, 36), 6) AS text")
+        similarity.overlapping_grams(similarity.text_groups(records), Fraction(4, 5))
+        assert meetings.pop() < size / 100
+
+
 class TestOrdered:
     @pytest.fixture
     def rows(self, spark, chance):
