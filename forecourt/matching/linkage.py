@@ -9,12 +9,15 @@ from forecourt.matching.match_weights import FIELDS
 from forecourt.operators.components import components
 from forecourt.operators.dedup import first_per_key
 from forecourt.operators.joins import having_key_in, lookup, stack
-from forecourt.operators.similarity import text_groups, within_edits
+from forecourt.operators.similarity import member_pairs, text_groups, within_edits
 from forecourt.plans.vehicles import names_a_vehicle
 from forecourt.plans.views import PLACEHOLDER_BIRTH_DATE
 from forecourt.sources.scratch import materialize
 
 _MOST_NAME_EDITS = 2
+# All names are dealt at random into blocks of about this many, to see how often strangers have similar names.
+_STRANGERS_PER_BLOCK = 100
+_STRANGERS = "strangers"
 
 
 def scored_pairs(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame) -> DataFrame:
@@ -23,12 +26,26 @@ def scored_pairs(customers: DataFrame, current_addresses: DataFrame, sales: Data
     Two records are candidates if their names are nearly the same and they have a birth date, an address or a bought
     vehicle in common. `name`, `dob`, `address` and `vehicle` tell whether the two have a value of that field in
     common, and are null where one of them has none.
+
+    Every candidate pair is accounted for, but copies are not paired with one another. Records that no comparison can
+    tell apart are each listed once with the first of them, marked `is_copy`, and that one stands for them all towards
+    other records. `pairs` is the number of candidate pairs that a row thus accounts for.
     """
     facts = _facts(customers, current_addresses, sales)
     value_counts = facts.groupBy("field", "value").count()
     shared = value_counts.where((F.col("field") != "name") & (F.col("count") > 1))
-    comparisons = _compare(_candidates(having_key_in(facts, shared, ["field", "value"])), facts)
-    return comparisons.withColumn("match_probability", match_weights.fit(value_counts, comparisons).probability())
+    names = facts.where(F.col("field") == "name")
+    random_block = F.pmod(F.xxhash64("name"), F.lit(names.count() // _STRANGERS_PER_BLOCK + 1)).cast("string")
+    strangers = names.withColumns({"field": F.lit(_STRANGERS), "value": random_block})
+    mentions = _mentions(stack(having_key_in(facts, shared, ["field", "value"]), strangers))
+    groups = text_groups(mentions)
+    near = materialize(within_edits(groups, _MOST_NAME_EDITS).drop("edits"))
+
+    by_chance = F.col("a.block").startswith(_STRANGERS)
+    comparisons = _compare(_candidates(facts, mentions, groups, near.where(~by_chance)), facts)
+    near_names = _chance_of_near_names(groups.where(F.col("block").startswith(_STRANGERS)), near.where(by_chance))
+    weights = match_weights.fit(value_counts, comparisons, near_names)
+    return comparisons.withColumn("match_probability", weights.probability())
 
 
 def master_records(customers: DataFrame, pairs: DataFrame, least_probability: float = 0.9) -> DataFrame:
@@ -73,21 +90,50 @@ def _facts(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame)
     return materialize(lookup(known.dropna().distinct(), names, ["id"], "inner"))
 
 
-def _candidates(traits: DataFrame) -> DataFrame:
-    """Pairs with a trait in common and nearly the same name.
-
-    Records with the very same name and trait are each paired with the first of them, and that one stands for them
-    all towards near names. Links are followed transitively, so this connects them with linearly many pairs.
-    """
-    mentions = traits.select(
+def _mentions(traits: DataFrame) -> DataFrame:
+    """Each fact as a record for the similarity join: the trait is its block and the holder's name its text."""
+    return traits.select(
         F.struct(F.col("id").alias("customer"), F.xxhash64("field", "value").alias("trait")).alias("id"),
         F.concat_ws(" ", "field", "value").alias("block"),
         F.col("name").alias("text"),
     )
-    groups = text_groups(mentions)
-    same = lookup(mentions, groups, ["block", "text"]).select("group.customer", "id.customer").toDF("id_a", "id_b")
-    near = within_edits(groups, _MOST_NAME_EDITS).select("a.group.customer", "b.group.customer").toDF("id_a", "id_b")
-    return stack(same, near).where(F.col("id_a") < F.col("id_b")).distinct()
+
+
+def _chance_of_near_names(groups: DataFrame, near: DataFrame) -> float:
+    """The share of the pairs of differently named records in the random blocks whose names are nearly the same."""
+    size = F.col("size").cast("double")
+    tried = groups.groupBy("block").agg(((F.sum(size) ** 2 - F.sum(size**2)) / 2).alias("tried"))
+    found = near.where(F.col("a.text") != F.col("b.text")).select((F.col("a.size") * F.col("b.size")).alias("found"))
+    totals = stack(tried, found).select(F.sum("found"), F.sum("tried")).first()
+    return ((totals[0] or 0) + 1) / ((totals[1] or 0) + 2)
+
+
+def _candidates(facts: DataFrame, mentions: DataFrame, groups: DataFrame, near: DataFrame) -> DataFrame:
+    """The pairs to compare, with `is_copy` and the number of `pairs` that each accounts for.
+
+    Records are copies if they have the same name, the same fields, and the same traits among those that any record of
+    nearly that name shares. Other traits can agree with no candidate, so their values do not matter.
+    """
+    met = near.select(F.explode(F.array("a", "b")).alias("side")).select("side.block", "side.text").distinct()
+    telling = materialize(having_key_in(mentions, met, ["block", "text"]).withColumn("customer", F.col("id.customer")))
+    traits = telling.groupBy("customer", "text").agg(F.count("*"), F.bit_xor("id.trait"))
+    fields = facts.groupBy(F.col("id").alias("customer")).agg(F.sort_array(F.collect_set("field")))
+    profiles = traits.join(fields, "customer").toDF("customer", "name", "traits", "checksum", "fields")
+    likeness = profiles.columns[1:]
+    firsts = profiles.groupBy(likeness).agg(F.min("customer").alias("first"), F.count("*").alias("copies"))
+    classes = materialize(lookup(profiles, firsts, likeness).select("customer", "first", "copies"))
+
+    originals = classes.where(F.col("customer") == F.col("first"))
+    standing_in = lookup(telling, originals, ["customer"], "inner")
+    standing_in = standing_in.select(F.struct("customer", "copies").alias("id"), "block", "text")
+    between = member_pairs(standing_in, groups, near).select(
+        F.col("id_a.customer").alias("id_a"),
+        F.col("id_b.customer").alias("id_b"),
+        F.lit(False).alias("is_copy"),
+        (F.col("id_a.copies").cast("double") * F.col("id_b.copies")).alias("pairs"),
+    )
+    copies = classes.where(F.col("customer") != F.col("first"))
+    return between.distinct().union(copies.select("first", "customer", F.lit(True), F.col("copies") / 2))
 
 
 def _compare(pairs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -99,6 +145,8 @@ def _compare(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     oriented = pairs.select(
         "id_a",
         "id_b",
+        "is_copy",
+        "pairs",
         F.sort_array(F.array_intersect("fields_a", "fields_b")).alias("comparable"),
         F.when(a_has_fewer, F.col("id_a")).otherwise(F.col("id_b")).alias("fewer"),
         F.when(a_has_fewer, F.col("id_b")).otherwise(F.col("id_a")).alias("id"),
@@ -108,4 +156,5 @@ def _compare(pairs: DataFrame, facts: DataFrame) -> DataFrame:
         F.when(F.array_contains("comparable", field), F.max(F.col("field") == field)).alias(field) for field in FIELDS
     ]
     in_common = having_key_in(sought, facts, ["id", "field", "value"])
-    return materialize(in_common.groupBy("id_a", "id_b", "comparable").agg(*outcomes).drop("comparable"))
+    compared = in_common.groupBy("id_a", "id_b", "is_copy", "pairs", "comparable").agg(*outcomes)
+    return materialize(compared.drop("comparable"))

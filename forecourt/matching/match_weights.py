@@ -15,9 +15,6 @@ TRAITS = ("dob", "address", "vehicle")
 FIELDS = ("name", *TRAITS)
 
 _FITTING_STEPS = 50
-# Two strangers are taken to have nearly the same name this many times as often as the very same name. Measuring it
-# would mean comparing names across all birth dates and addresses.
-_NEAR_PER_EQUAL_NAME = 20
 
 # A field, and whether two records agree on it.
 Outcome = tuple[str, bool]
@@ -41,14 +38,15 @@ class MatchWeights(NamedTuple):
         return 1 / (1 + math.exp(-log_odds))
 
 
-def fit(value_counts: DataFrame, comparisons: DataFrame) -> MatchWeights:
+def fit(value_counts: DataFrame, comparisons: DataFrame, near_names: float) -> MatchWeights:
     """Learn the weights by expectation maximisation.
 
     `value_counts` has the `count` of holders of each `field` and `value`, and `comparisons` one nullable boolean per
-    field. Spark reduces them to a row per field and a count per pattern of outcomes, of which there are at most 54.
+    field for a number of `pairs`. Spark reduces them to a row per field and a count per pattern of outcomes, of which
+    there are at most 54. `near_names` is the chance that the different names of two strangers are nearly the same.
     """
-    by_chance, all_pairs = _outcomes_by_chance(value_counts)
-    patterns = comparisons.groupBy(*FIELDS).agg(F.count("*").alias("pairs")).collect()
+    by_chance, all_pairs = _outcomes_by_chance(value_counts, near_names)
+    patterns = comparisons.groupBy(*FIELDS).agg(F.sum("pairs").alias("pairs")).collect()
     matches = {pattern: 0.9 * pattern.pairs for pattern in sorted(patterns, key=repr)}
     for _ in range(_FITTING_STEPS):
         weights = _best_weights(matches, by_chance, all_pairs)
@@ -76,7 +74,7 @@ def _best_weights(matches: dict[Row, float], by_chance: dict[Outcome, float], al
     return MatchWeights(math.log((total + 1) / (all_pairs - total + 1)), by_outcome)
 
 
-def _outcomes_by_chance(value_counts: DataFrame) -> tuple[dict[Outcome, float], float]:
+def _outcomes_by_chance(value_counts: DataFrame, near_names: float) -> tuple[dict[Outcome, float], float]:
     """The probability of each outcome between strangers, and the number of pairs of records."""
 
     def pairs_among(records: Column) -> Column:
@@ -89,5 +87,5 @@ def _outcomes_by_chance(value_counts: DataFrame) -> tuple[dict[Outcome, float],
         by_chance[field, True] = agreement
         by_chance[field, False] = 1 - agreement
         if field == "name":
-            by_chance[field, False], all_pairs = min(agreement * _NEAR_PER_EQUAL_NAME, 1 - agreement), pairs
+            by_chance[field, False], all_pairs = (1 - agreement) * near_names, pairs
     return by_chance, all_pairs

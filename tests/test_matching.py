@@ -2,9 +2,10 @@
 
 import random
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import pytest
@@ -78,6 +79,66 @@ def test_linkage_finds_second_registrations_but_not_namesakes_or_relatives(spark
         assert (linked[second].master_name, str(linked[second].master_dob)) == customers[first][1:3]
 
 
+@pytest.fixture(scope="module")
+def small_town():
+    """The name, birth date, home and vehicle of each record, and its person. Names and birthdays are so few that
+    many strangers share both."""
+    chance = random.Random(1)
+    names = [f"{word(chance)} {word(chance)}" for _ in range(30)]
+    records = []
+    for person in range(900):
+        name, born, home = chance.choice(names), f"1980-{chance.randint(1, 6)}-{chance.randint(1, 20)}", word(chance)
+        records.append((name, born, home, f"V{person}", person))
+        for _ in range((0, 0, 0, 1, 3)[person % 5]):
+            written = chance.choice([name, name, mistyped(chance, name)])
+            known_birth, vin = chance.choice([born] * 5 + [None]), chance.choice([f"V{person}", "0"])
+            records.append((written, known_birth, home, vin, person))
+    return records
+
+
+def write_town(folder, records):
+    numbered = list(enumerate(records))
+    return write_tables(
+        folder,
+        customers_raw=[(number, *record[:2], MADE) for number, record in numbered],
+        customer_addresses=[(number, number, record[2], "Town", "Land", MADE, MADE) for number, record in numbered],
+        sales_raw=[(record[3], number, "ARENA", MADE.date(), "1", MADE) for number, record in numbered],
+    )
+
+
+def test_candidates_that_are_strangers_stay_apart_however_the_ids_are_dealt(spark, tmp_path_factory, small_town):
+    births = {(person, name, born) for name, born, *_, person in small_town if born}
+    assert len(births) - len({birth[1:] for birth in births}) > 50
+    for records in (small_town, random.Random(2).sample(small_town, len(small_town))):
+        data_dir = write_town(tmp_path_factory.mktemp("town"), records)
+        linked = QUERIES["customer_record_linkage"](spark, data_dir).collect()
+        planted = pairs_sharing({number: record[-1] for number, record in enumerate(records)})
+        assert pairs_sharing({row.customer_id: row.master_id for row in linked}) == planted
+
+
+def test_the_evidence_accounts_for_every_candidate(spark, tmp_path, small_town):
+    @cache
+    def edits(one, other):
+        if not (one and other):
+            return len(one + other)
+        replacing = edits(one[1:], other[1:]) + (one[0] != other[0])
+        return min(edits(one[1:], other) + 1, edits(one, other[1:]) + 1, replacing)
+
+    def is_candidate(one, other):
+        shares = any(ours == theirs and ours not in (None, "0") for ours, theirs in zip(one[1:4], other[1:4]))
+        return shares and edits(*(record[0].upper().replace(" ", "") for record in (one, other))) <= 2
+
+    evidence = QUERIES["customer_match_evidence"](spark, write_town(tmp_path, small_town)).collect()
+    copies = {number: [number] for number in range(len(small_town))}
+    for row in filter(lambda row: row.is_copy, evidence):
+        copies[row.id_a].append(row.id_b)
+    listed = [pair for members in copies.values() for pair in combinations(members, 2)]
+    listed += [pair for row in evidence if not row.is_copy for pair in product(copies[row.id_a], copies[row.id_b])]
+    candidates = [(a, b) for (a, one), (b, other) in combinations(enumerate(small_town), 2) if is_candidate(one, other)]
+    assert Counter(tuple(sorted(pair)) for pair in listed) == Counter(candidates)
+    assert len(evidence) < sum(row.pairs for row in evidence) == len(candidates)
+
+
 def test_every_stored_or_pending_customer_has_one_master(spark, data_dir):
     linked = QUERIES["customer_record_linkage"](spark, data_dir)
     known = sql_rows(data_dir, "SELECT id FROM insert_if_absent", "insert_if_absent")
