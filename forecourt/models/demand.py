@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The months before the forecast year that the seasons and the trend are learned from.
-_SEASON_MONTHS = 36
-_TREND_MONTHS = 24
+# Every past month counts, with a weight that halves over this many months: slowly for the seasons, fast for the trend.
+_SEASON_HALF_LIFE = 12
+_TREND_HALF_LIFE = 6
 # A seasonal factor is drawn towards 1 as if this many tickets had shown no season.
 _SEASON_PRIOR_TICKETS = 30
 
@@ -13,22 +13,23 @@ _SEASON_PRIOR_TICKETS = 30
 def forecast_tickets(tickets: DataFrame, year: int) -> DataFrame:
     """A `forecast` for each month of `year` and each service type in use the year before, beside the real counts.
 
-    The forecast is the type's own linear trend times a seasonal factor that all types share. Only tickets dated
-    before `year` are learned from.
+    The forecast is the type's own linear trend times a seasonal factor that all types share. It learns from all
+    tickets dated before `year`, recent ones weighing more, and from no others.
     """
     month, count = F.col("month"), F.col("tickets")
     series = _monthly_series(tickets, year).withColumn("calendar_month", F.pmod(month, F.lit(12)) + 1)
 
-    fitted = series.where(month < 0).withColumn("expected", _trend(count))
-    factor = (F.sum(count) + _SEASON_PRIOR_TICKETS) / (F.sum("expected") + _SEASON_PRIOR_TICKETS)
+    fitted = series.where(month < 0).withColumn("expected", _trend(count, _SEASON_HALF_LIFE))
+    seen, expected = (F.sum(_recency(_SEASON_HALF_LIFE) * F.col(name)) for name in ("tickets", "expected"))
+    factor = (seen + _SEASON_PRIOR_TICKETS) / (expected + _SEASON_PRIOR_TICKETS)
     seasons = fitted.groupBy("calendar_month").agg(factor.alias("season"))
 
-    without_season = F.when(month.between(-_TREND_MONTHS, -1), count / F.col("season"))
+    trend = _trend(F.when(month < 0, count / F.col("season")), _TREND_HALF_LIFE)
     year_before = F.lag(count, 12, 0).over(Window.partitionBy("service_type").orderBy(month))
     return (
         series.join(seasons, "calendar_month", "left")
         .fillna({"season": 1.0})
-        .withColumns({"forecast": _trend(without_season) * F.col("season"), "year_before": year_before})
+        .withColumns({"forecast": trend * F.col("season"), "year_before": year_before})
         .where(month >= 0)
         .withColumn("periode", F.format_string(f"{year}-%02d", "calendar_month"))
         .select("service_type", "periode", count.alias("actual"), "year_before", "forecast")
@@ -40,7 +41,7 @@ def _monthly_series(tickets: DataFrame, year: int) -> DataFrame:
     month = (F.year("service_date") - year) * 12 + F.month("service_date") - 1
     return (
         tickets.select("service_type", month.alias("month"))
-        .where(F.col("service_type").isNotNull() & F.col("month").between(-_SEASON_MONTHS, 11))
+        .where(F.col("service_type").isNotNull() & (F.col("month") <= 11))
         .groupBy("service_type", "month")
         .count()
         .groupBy("service_type")
@@ -55,9 +56,21 @@ def _monthly_series(tickets: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _trend(value: Column) -> Column:
-    """The type's least-squares line through the non-null values, at the row's month; flat for under a year of them."""
-    service_type = Window.partitionBy("service_type")
-    intercept, slope = (fit(value, "month").over(service_type) for fit in (F.regr_intercept, F.regr_slope))
-    line = F.when(F.count(value).over(service_type) >= 12, intercept + slope * F.col("month"))
-    return F.greatest(F.coalesce(line, F.avg(value).over(service_type)), F.lit(0.0))
+def _recency(half_life: int) -> Column:
+    return F.pow(2, F.col("month") / half_life)
+
+
+def _trend(value: Column, half_life: int) -> Column:
+    """The type's weighted least-squares line through the non-null values, at the row's month.
+
+    It is flat for under a year of values.
+    """
+    service_type, month = Window.partitionBy("service_type"), F.col("month").cast("double")
+    weight = F.when(value.isNotNull(), _recency(half_life))
+
+    def mean(term: Column) -> Column:
+        return F.sum(weight * term).over(service_type) / F.sum(weight).over(service_type)
+
+    slope = (mean(month * value) - mean(month) * mean(value)) / (mean(month * month) - mean(month) ** 2)
+    rise = F.when(F.count(value).over(service_type) >= 12, slope * (month - mean(month))).otherwise(0.0)
+    return F.greatest(mean(value) + rise, F.lit(0.0))

@@ -149,6 +149,13 @@ def test_forecast_beats_repeating_last_year(spark, large_dir):
     assert (months.forecast - months.actual).abs().sum() <= 0.9 * (months.year_before - months.actual).abs().sum()
 
 
+def test_the_oldest_tickets_still_move_the_forecast(spark, sample_root):
+    tickets = Dealer(spark, f"{sample_root}/sf0.01").tickets
+    inputs = tickets, tickets.where("year(service_date) > 2021 OR day(service_date) > 15")
+    whole, thinned = (forecast_tickets(rows, 2025).agg({"forecast": "sum"}).first()[0] for rows in inputs)
+    assert whole != pytest.approx(thinned, rel=1e-4)
+
+
 def test_every_past_buyer_gets_three_different_known_models(spark, data_dir):
     earlier = f"({PURCHASES} AND year(invoice_date) < 2025)"
     buyers = sql_rows(data_dir, f"SELECT DISTINCT customer_id FROM {earlier}", "sales_kept")
