@@ -111,29 +111,30 @@ def on_service_day(tickets: DataFrame, periods: DataFrame) -> DataFrame:
 def delivery_lateness(history: DataFrame, longest_unsliced: int = LONGEST_UNSLICED) -> DataFrame:
     """Per delivery: its rows, its new records, and the rows that earlier deliveries had outdated or already brought."""
 
-    def with_newest_so_far(rows: DataFrame, as_delivered: Ordering) -> DataFrame:
+    def as_seen_so_far(rows: DataFrame, as_delivered: Ordering) -> DataFrame:
         arrivals = as_delivered.arrange(rows.groupBy("id", "created_at", *_DELIVERY).count())
-        return as_delivered.running_max(arrivals, "newest", F.col("created_at"))
+        since_epoch = F.col("ingested_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+        with_newest = as_delivered.running_max(arrivals, "newest", F.col("created_at"))
+        with_earliest = as_delivered.running_max(with_newest, "earliness", -since_epoch)
+        return with_earliest.withColumn("is_first", F.col("earliness") == -since_epoch)
 
     # Rows that arrived together are ordered oldest first, so they never make each other look late.
     order = ["ingested_at", "created_at", "source_file"]
-    lateness = per_key_in_order(history, ["id"], order, with_newest_so_far, longest_unsliced).select(
-        *_DELIVERY, "count", F.when(F.col("newest") > F.col("created_at"), F.col("count")).alias("late")
+    lateness = per_key_in_order(history, ["id"], order, as_seen_so_far, longest_unsliced).select(
+        *_DELIVERY,
+        "count",
+        F.when(F.col("newest") > F.col("created_at"), F.col("count")).alias("late"),
+        F.when(F.col("is_first"), F.col("id")).alias("new_id"),
     )
-
-    def first_arrivals(*identity: str) -> DataFrame:
-        copies = history.groupBy(*identity, *_DELIVERY).count()
-        return first_per_key(copies, identity, ["ingested_at"], with_ties=True)
-
-    new_records = first_arrivals("id").select(*_DELIVERY, F.lit(1).alias("new"))
-    new_versions = first_arrivals(*VERSION_COLUMNS).select(*_DELIVERY, F.col("count").alias("unseen"))
+    copies = history.groupBy(*VERSION_COLUMNS, *_DELIVERY).count()
+    new_versions = first_per_key(copies, VERSION_COLUMNS, ["ingested_at"], with_ties=True)
     return (
-        stack(lateness, new_records, new_versions)
-        .fillna(0)
+        stack(lateness, new_versions.select(*_DELIVERY, F.col("count").alias("unseen")))
+        .fillna(0, ["count", "late", "unseen"])
         .groupBy(*_DELIVERY)
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum("new").alias("new_ids"),
+            F.count_distinct("new_id").alias("new_ids"),
             F.sum("late").alias("late_rows"),
             F.sum(F.col("count") - F.col("unseen")).alias("resent_rows"),
         )

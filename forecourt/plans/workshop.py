@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.classes import service_priority
 from forecourt.functions.text import match_key
+from forecourt.sources.scratch import materialize
 
 
 def visits(tickets: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def priority_transitions(tickets: DataFrame) -> DataFrame:
     # A vehicle's year is the end of one step and the start of the next.
     steps = yearly.withColumn("to_year", F.explode(F.array("year", F.col("year") + 1)))
     ends_step = F.col("year") == F.col("to_year")
-    flows = (
+    flows = materialize(
         steps.groupBy("vin_key", "to_year")
         .agg(_priority_where(~ends_step).alias("from_priority"), _priority_where(ends_step).alias("to_priority"))
         .groupBy("to_year", "from_priority", "to_priority")
