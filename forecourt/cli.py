@@ -4,20 +4,24 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from forecourt import __version__
 from forecourt.dealer import Dealer
+from forecourt.functions.times import wall_clock
 from forecourt.ingest.feed import FILE_PATTERN
-from forecourt.ingest.job import run_ingest
-from forecourt.ingest.store import open_store
+from forecourt.ingest.job import IngestTotals, run_ingest
+from forecourt.ingest.store import FolderStore, open_store
 from forecourt.jobs import datamart
 from forecourt.jobs.daily import run_day
+from forecourt.jobs.statements import CLEANING, REPORTS
 from forecourt.ready_made import QUERIES
-from forecourt.streaming.addresses import DAILY, watch_inbox
-from forecourt.streaming.runner import pooled_file_lookups
+from forecourt.streaming.addresses import watch_inbox
+from forecourt.streaming.runner import DAILY, pooled_file_lookups
+from forecourt.streaming.unattended import run_unattended
 
 _OPTIONS = {
     "--input-dir": {"required": True, "help": "the folder that address files arrive in"},
@@ -27,8 +31,14 @@ _OPTIONS = {
     "--time-formats": {"nargs": "*", "default": [], "help": "further datetime patterns that files may use"},
     "--dry-run": {"action": "store_true", "help": "validate and count, but write and move nothing"},
     "--interval": {"default": DAILY, "help": "the time between looks at the folder (default: %(default)s)"},
+    "--wait-first": {"action": "store_true", "help": "do not ingest at start-up"},
+    "--start": {"required": True, "type": datetime.fromisoformat, "help": "the first ingest time to withdraw"},
+    "--end": {"required": True, "type": datetime.fromisoformat, "help": "the first ingest time to keep again"},
     "--once": {"action": "store_true", "help": "stop after the files that are waiting now"},
     "--data-dir": {"required": True, "help": "the folder that holds the tables, each as NAME.parquet"},
+    "--source-url": {"help": "the JDBC URL of a database that holds the tables"},
+    "--warehouse": {"help": "the catalog database that holds the tables"},
+    "--database": {"help": "the catalog database to publish tables and views in (default: the current one)"},
     "--addresses": {"help": "take the address tables from this ingest target instead of the data folder"},
     "--report-dir": {"required": True, "help": "the folder that results are stored in"},
     "--cleaning": {"nargs": "*", "default": [], "type": Path, "help": "files of one cleaning statement each"},
@@ -52,17 +62,36 @@ def ingest(spark: SparkSession, **options) -> dict:
     return run_ingest(spark, **options)._asdict()
 
 
-def watch(spark: SparkSession, input_dir: str, target: str, interval: str, once: bool, **options) -> dict:
-    """Keep loading address files into a target folder as they arrive."""
+def watch(spark: SparkSession, wait_first: bool, once: bool, **options) -> dict:
+    """Keep running the ingest: archive accepted files, retry rejected ones and load resent ones."""
+    summary = {}
+
+    def carry_on(totals: IngestTotals) -> bool:
+        summary.update(totals._asdict())
+        return not once
+
+    run_unattended(spark, at_startup=not wait_first, carry_on=carry_on, **options)
+    return summary
+
+
+def stream(spark: SparkSession, input_dir: str, target: str, interval: str, once: bool, **options) -> dict:
+    """Keep loading newly named address files into a target folder, leaving the inbox as it is."""
     with pooled_file_lookups(spark):
-        stream = watch_inbox(spark, input_dir, target, interval=None if once else interval, **options)
-        stream.awaitTermination()
-    return {"batches": sum(progress.numInputRows > 0 for progress in stream.recentProgress)}
+        running = watch_inbox(spark, input_dir, target, interval=None if once else interval, **options)
+        running.awaitTermination()
+    return {"batches": sum(progress.numInputRows > 0 for progress in running.recentProgress)}
 
 
-def refresh(spark: SparkSession, report_dir: str, **tables) -> dict:
-    """Compute and store the datamart reports."""
-    return _summary(datamart.refresh_datamart(_dealer(spark, **tables), report_dir))
+def rollback(spark: SparkSession, target: str, start: datetime, end: datetime) -> dict:
+    """Withdraw the deliveries of a time span from a target folder."""
+    store = FolderStore(spark, target)
+    store.roll_back(start, end, wall_clock())
+    return {"rows_in_quarantine": store.withdrawn().count()}
+
+
+def refresh(spark: SparkSession, **options) -> dict:
+    """Publish the cleaning views, then compute and store the datamart reports."""
+    return _run_datamart(spark, CLEANING, REPORTS, **options)
 
 
 def daily(spark: SparkSession, data_dir: str, **options) -> dict:
@@ -71,13 +100,10 @@ def daily(spark: SparkSession, data_dir: str, **options) -> dict:
     return totals._asdict()
 
 
-def sql(spark: SparkSession, report_dir: str, cleaning: list[Path], reports: list[Path], **tables) -> dict:
+def sql(spark: SparkSession, cleaning: list[Path], reports: list[Path], **options) -> dict:
     """Run your own SQL over the tables and the cleaning views, and store its reports."""
-    dealer = _dealer(spark, **tables)
-    datamart.publish_tables(dealer)
-    datamart.publish_views(dealer)
-    statements = ([path.read_text(encoding="utf-8") for path in paths] for paths in (cleaning, reports))
-    return _summary(datamart.run_statements(spark, *statements, report_dir))
+    cleaning, reporting = ([path.read_text(encoding="utf-8") for path in paths] for paths in (cleaning, reports))
+    return _run_datamart(spark, [*CLEANING, *cleaning], reporting, **options) | {"cleaning_steps": len(cleaning)}
 
 
 def query(spark: SparkSession, name: str, data_dir: str, report_dir: str) -> dict:
@@ -93,7 +119,22 @@ def _dealer(spark: SparkSession, data_dir: str, addresses: str | None) -> Dealer
     return dealer.using(customer_addresses=store.current(), customer_addresses_raw=store.history())
 
 
-def _summary(run: datamart.DatamartRun) -> dict:
+def _run_datamart(
+    spark: SparkSession,
+    cleaning: Sequence[str],
+    reporting: datamart.Reporting,
+    report_dir: str,
+    source_url: str | None,
+    warehouse: str | None,
+    database: str | None,
+    **folders,
+) -> dict:
+    if warehouse:
+        run = datamart.run_statements(spark, cleaning, reporting, report_dir, warehouse)
+    elif source_url is not None:
+        run = datamart.refresh_from_database(spark, source_url, report_dir, cleaning, reporting, database)
+    else:
+        run = datamart.refresh_datamart(_dealer(spark, **folders), report_dir, cleaning, reporting, database)
     return run._asdict() | {"reports": list(run.reports)}
 
 
@@ -102,16 +143,24 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Callable[..., dict], *options: str) -> None:
+    def add(command: Callable[..., dict], *options: str, one_of: Sequence[str] = ()) -> None:
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
-
-    add(ingest, "--input-dir", "--archive-dir", "--target", "--pattern", "--time-formats", "--dry-run")
-    add(watch, "--input-dir", "--target", "--pattern", "--time-formats", "--interval", "--once")
-    add(refresh, "--data-dir", "--addresses", "--report-dir")
-    add(daily, "--data-dir", "--input-dir", "--archive-dir", "--target", "--report-dir", "--pattern", "--time-formats")
-    add(sql, "--data-dir", "--addresses", "--report-dir", "--cleaning", "--reports")
+        if one_of:
+            choice = subparser.add_mutually_exclusive_group(required=True)
+            for option in one_of:
+                choice.add_argument(option, help=_OPTIONS[option]["help"])
+
+    feed = ("--input-dir", "--target", "--pattern", "--time-formats")
+    sources = ("--data-dir", "--source-url", "--warehouse")
+    add(ingest, *feed, "--archive-dir", "--dry-run")
+    add(watch, *feed, "--archive-dir", "--interval", "--wait-first", "--once")
+    add(stream, *feed, "--interval", "--once")
+    add(rollback, "--target", "--start", "--end")
+    add(refresh, "--addresses", "--database", "--report-dir", one_of=sources)
+    add(daily, *feed, "--archive-dir", "--data-dir", "--report-dir")
+    add(sql, "--addresses", "--database", "--report-dir", "--cleaning", "--reports", one_of=sources)
     add(query, "name", "--data-dir", "--report-dir")
     return parser

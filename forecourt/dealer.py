@@ -11,6 +11,7 @@ from forecourt.sources.folders import Folder
 
 # The moment that the ready-made queries take as "now" unless they are given another.
 BOOKS_CLOSED_AT = datetime(2026, 1, 1)
+HALF_YEAR_CLOSE = datetime(2025, 7, 1)
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class Dealer:
     def has(self, name: str) -> bool:
         return name in self.substitutes or Folder(self.spark, self._path(name)).exists()
 
+    def uri(self, name: str) -> str:
+        """Where the data folder keeps a table."""
+        return Folder(self.spark, self._path(name)).uri
+
     def table(self, name: str) -> DataFrame:
         """One of `schemas.TABLES`, as stored."""
         if name in self.substitutes:

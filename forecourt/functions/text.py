@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+_COMBINING_ACCENT = r"[\x{300}-\x{36f}]"
 _UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
@@ -26,10 +27,17 @@ def match_key(text: Column | str) -> Column:
     leaves. ASCII text, the usual case, is only upper-cased.
     """
     upper = F.upper(text)
-    unaccented = F.regexp_replace(F.translate(upper, _ACCENTED, _UNACCENTED), r"[\u0300-\u036f]", "")
+    unaccented = F.regexp_replace(F.translate(upper, _ACCENTED, _UNACCENTED), _COMBINING_ACCENT, "")
     return F.when(F.length(text) == F.octet_length(text), upper).otherwise(unaccented)
 
 
+def match_key_sql(column: str) -> str:
+    """`match_key` as an expression of Spark SQL."""
+    upper = f"upper({column})"
+    unaccented = f"regexp_replace(translate({upper}, '{_ACCENTED}', '{_UNACCENTED}'), r'{_COMBINING_ACCENT}', '')"
+    return f"if(length({column}) = octet_length({column}), {upper}, {unaccented})"
+
+
 def letters_and_digits(text: Column | str) -> Column:
     """A looser key than `match_key` that also ignores spacing and punctuation; null if nothing else is there."""
     return F.nullif(F.regexp_replace(match_key(text), r"[^\p{L}\p{N}]+", ""), F.lit(""))

@@ -75,6 +75,17 @@ def ingest_addresses(spark: SparkSession, data_dir: str, now: datetime = BOOKS_C
     return rehearsal.store.current()
 
 
+def ingest_into_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, now: datetime = BOOKS_CLOSED_AT
+) -> DataFrame:
+    """The current table of a new database after the pending files have been ingested into it, with each record's
+    number of `history_rows`. Without a `url`, an embedded database is used."""
+    rehearsal = Rehearsal.copy_of(Dealer(spark, data_dir), embedded_database_url(spark) if url is None else url)
+    rehearsal.ingest(now)
+    versions = rehearsal.store.history().groupBy("id").agg(F.count("*").alias("history_rows"))
+    return rehearsal.store.current().join(versions, "id", "left").fillna({"history_rows": 0})
+
+
 def ingest_restart(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
     """The history after an ingest that got no further than its first step, and was then run again."""
     rehearsal = Rehearsal.copy_of(Dealer(spark, data_dir))
@@ -118,7 +129,8 @@ def jdbc_table_io(
     database.create_if_absent(DatabaseStore.HISTORY)
     for now, arrivals in zip(schedule, pairwise((datetime.min, *schedule[:-1], datetime.max))):
         due = having_key_in(versions, _arrived_between(files, *arrivals), ["source_file"])
-        database.write((DatabaseStore.HISTORY, due.withColumn("ingested_at", time_literal(now))))
+        stamped = due.withColumn("ingested_at", time_literal(now))
+        database.write((DatabaseStore.HISTORY, stamped), commit_by=["source_file"])
     return database.read(DatabaseStore.HISTORY)
 
 

@@ -1,6 +1,7 @@
 """The storing jobs, ready to run on the tables in a data folder. Each writes to a scratch folder and reads it back."""
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,20 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.dealer import BOOKS_CLOSED_AT, Dealer
+from forecourt.dealer import BOOKS_CLOSED_AT, HALF_YEAR_CLOSE, Dealer
+from forecourt.functions.times import month_label, time_literal
 from forecourt.ingest.rehearsal import Rehearsal
+from forecourt.ingest.store import FolderStore
 from forecourt.ingest.upsert import upsert_newest
 from forecourt.jobs.daily import run_day
-from forecourt.jobs.datamart import publish_tables, refresh_datamart, run_statements
-from forecourt.jobs.warehouse import Warehouse
+from forecourt.jobs.datamart import SOURCE_TABLES, DatamartRun, refresh_datamart, refresh_from_database
+from forecourt.jobs.warehouse import QUARANTINE, Warehouse
 from forecourt.operators.joins import stack
 from forecourt.plans import addresses, sketches
+from forecourt.sources.catalog import quoted
+from forecourt.sources.jdbc import Database, embedded_database_url
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.table import Table
 
 TICKET_TYPE_VIEWS = (
-    "CREATE OR REPLACE TEMPORARY VIEW distinct_tickets AS SELECT DISTINCT * FROM after_sales_raw",
-    """CREATE OR REPLACE TEMPORARY VIEW dated_tickets AS
+    "CREATE OR REPLACE VIEW distinct_tickets AS SELECT DISTINCT * FROM after_sales_raw",
+    """CREATE OR REPLACE VIEW dated_tickets AS
        SELECT service_date, upper(trim(service_type)) AS service_type
        FROM distinct_tickets
        WHERE service_date IS NOT NULL""",
@@ -32,6 +37,14 @@ TICKET_TYPE_REPORTS = (
        GROUP BY ALL""",
 )
 
+# The column that each cleaning view works out or chooses.
+CLEANED_VALUES = {
+    "customers_clean": "dob",
+    "sales_clean": "price_amount",
+    "after_sales_clean": "service_type",
+    "customer_addresses_latest": "address",
+}
+
 
 def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control totals of a new warehouse into which all three raw tables were loaded."""
@@ -42,6 +55,32 @@ def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.control_totals()
 
 
+def raw_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the raw tables and the pending customer load that break a key or a text width, with the reason."""
+    dealer = Dealer(spark, data_dir)
+    warehouse = _new_warehouse(spark)
+    for name in schemas.RAW_TABLES:
+        warehouse.load(name, dealer.table(name))
+    warehouse.load("customers_raw", dealer.table("customers_load"), origin="customers_load")
+    return warehouse.table(QUARANTINE).drop("whole_row")
+
+
+def lasting_clean_views(spark: SparkSession, data_dir: str, published: datetime = HALF_YEAR_CLOSE) -> DataFrame:
+    """Monthly totals of the cleaning views as other sessions see them, before and after later rows were loaded."""
+    dealer = Dealer(spark, data_dir)
+    warehouse = _new_warehouse(spark)
+    was_known = F.col("created_at").isNull() | (F.col("created_at") < time_literal(published))
+    columns = "stage string, view_name string, periode string, row_count bigint, distinct_values bigint"
+    seen = Table(spark, scratch_folder(spark, "view-totals"), columns)
+    for stage, is_due in (("before", was_known), ("after", ~was_known)):
+        for name in schemas.DATAMART_TABLES:
+            warehouse.insert(name, dealer.table(name).where(is_due))
+        if stage == "before":
+            warehouse.publish_views()
+        seen.append(_view_totals(warehouse.session()).withColumn("stage", F.lit(stage)))
+    return seen.read()
+
+
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer table after the new customers of the pending load were added."""
     dealer = Dealer(spark, data_dir)
@@ -59,6 +98,22 @@ def upsert_latest(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOS
     return current.read()
 
 
+def delivery_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = HALF_YEAR_CLOSE,
+    end: datetime = datetime(2025, 10, 1),
+    now: datetime = datetime(2026, 1, 2),
+) -> DataFrame:
+    """The up-to-date current address table after the deliveries ingested from `start` until `end` were withdrawn."""
+    dealer = Dealer(spark, data_dir)
+    store = FolderStore(spark, scratch_folder(spark, "addresses"))
+    store.start_from(dealer.address_history, dealer.current_addresses)
+    store.merge_history(BOOKS_CLOSED_AT)
+    store.roll_back(start, end, now)
+    return store.current()
+
+
 def address_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address history, stored anew with one row per distinct version."""
     compacted = addresses.compact(Dealer(spark, data_dir).address_history)
@@ -77,7 +132,22 @@ def approx_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def datamart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored reports after a refresh, one under the other and told apart by `report`."""
     run = refresh_datamart(Dealer(spark, data_dir), scratch_folder(spark, "datamart"))
-    return stack(*(report.select(F.lit(name).alias("report"), "*") for name, report in run.reports.items()))
+    return stack(*_labelled(run))
+
+
+def datamart_from_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The rows of `datamart_refresh`, computed from the tables of a relational database, with the statement counts.
+
+    Without a `url`, a new embedded database is first filled with the tables of the data folder.
+    """
+    if url is None:
+        url = embedded_database_url(spark)
+        database = Database(spark, url)
+        for table in SOURCE_TABLES:
+            database.create_if_absent(table)
+            database.write((table, Dealer(spark, data_dir).table(table.name)), commit_by=list(table.columns))
+    run = refresh_from_database(spark, url, scratch_folder(spark, "datamart"), database=_new_database(spark))
+    return _with_counts(stack(*_labelled(run)), run)
 
 
 def custom_sql_report(
@@ -86,21 +156,57 @@ def custom_sql_report(
     cleaning: Sequence[str] = TICKET_TYPE_VIEWS,
     reporting: Sequence[str] = TICKET_TYPE_REPORTS,
 ) -> DataFrame:
-    """The result of a caller's SQL, by default tickets per year and service type, with the statement counts."""
-    publish_tables(Dealer(spark, data_dir))
-    run = run_statements(spark, cleaning, reporting, scratch_folder(spark, "custom-sql"))
-    counts = {"cleaning_statements": F.lit(run.cleaning_steps), "report_statements": F.lit(run.report_steps)}
-    return stack(*run.reports.values()).withColumns(counts)
+    """The result of a caller's SQL, by default tickets per year and service type, with the statement counts.
+
+    Several reports are stacked by column name, as text where their types differ. No report gives only the counts.
+    """
+    report_dir = scratch_folder(spark, "custom-sql")
+    run = refresh_datamart(Dealer(spark, data_dir), report_dir, cleaning, reporting, _new_database(spark))
+    reports = list(run.reports.values()) or [spark.range(1).select()]
+    kinds = Counter(name for name, _ in {(name.lower(), kind) for rows in reports for name, kind in rows.dtypes})
+
+    def stackable(rows: DataFrame) -> DataFrame:
+        mixed = (name for name in rows.columns if kinds[name.lower()] > 1)
+        return rows.withColumns({name: F.col(quoted(name)).cast("string") for name in mixed})
+
+    return _with_counts(stack(*map(stackable, reports)), run)
 
 
 def ingest_then_report(spark: SparkSession, data_dir: str, now: datetime = BOOKS_CLOSED_AT) -> DataFrame:
     """The stored service priority report at the end of a day's run, with the newly ingested addresses."""
     dealer = Dealer(spark, data_dir)
     site = Rehearsal.copy_of(dealer)
-    _, report = run_day(dealer, site.input_dir, site.archive_dir, site.target_dir, f"{site.root}/reports", now=now)
+    _, report = run_day(dealer, site.input_dir, site.archive_dir, site.target, f"{site.root}/reports", now=now)
     return report
 
 
+def _labelled(run: DatamartRun) -> list[DataFrame]:
+    return [report.select(F.lit(name).alias("report"), "*") for name, report in run.reports.items()]
+
+
+def _with_counts(rows: DataFrame, run: DatamartRun) -> DataFrame:
+    return rows.withColumns(
+        {"cleaning_statements": F.lit(run.cleaning_steps), "report_statements": F.lit(run.report_steps)}
+    )
+
+
+def _view_totals(session: SparkSession) -> DataFrame:
+    return stack(
+        *(
+            session.table(name)
+            .groupBy(F.lit(name).alias("view_name"), month_label(F.col("created_at").cast("date")).alias("periode"))
+            .agg(F.count("*").alias("row_count"), F.count_distinct(value).alias("distinct_values"))
+            for name, value in CLEANED_VALUES.items()
+        )
+    )
+
+
+def _new_database(spark: SparkSession) -> str:
+    name = f"trial_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION :location", {"location": scratch_folder(spark, "database")})
+    return name
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     warehouse = Warehouse(spark, f"warehouse_{uuid.uuid4().hex}")
     warehouse.create_if_absent(scratch_folder(spark, "warehouse"))

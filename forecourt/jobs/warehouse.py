@@ -5,37 +5,87 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.times import month_label
-from forecourt.operators.joins import stack
+from forecourt.jobs.statements import CLEANING
+from forecourt.operators.joins import lookup, stack
 from forecourt.plans.customers import new_customers
+from forecourt.sources.catalog import own_session
+from forecourt.sources.scratch import materialize
+
+QUARANTINE = "refused_rows"
+
+_TABLES = {name: schemas.TABLES[name] for name in schemas.DATAMART_TABLES} | {
+    QUARANTINE: "table_name string, row_no bigint, customer_id bigint, created_at timestamp_ntz, reason string, "
+    "column_name string, whole_row string"
+}
 
 
 class Warehouse:
-    """The raw tables as Parquet tables of a catalog database, where any SQL client of the catalog finds them."""
+    """The dealer's tables as Parquet tables of a catalog database, where any SQL client of the catalog finds them."""
 
     def __init__(self, spark: SparkSession, database: str):
         self._spark = spark
         self._database = database
 
     def create_if_absent(self, location: str) -> None:
-        """Create the database and the raw tables. Whatever exists already keeps its rows."""
+        """Create the database, the tables and their quarantine. Whatever exists already keeps its rows."""
         self._spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": self._database, "location": location},
         )
-        for name in schemas.RAW_TABLES:
-            definition = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.TABLES[name]}) USING parquet"
+        for name, columns in _TABLES.items():
+            definition = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet"
             self._spark.sql(definition, {"name": self._qualified(name)})
 
     def table(self, name: str) -> DataFrame:
         return self._spark.table(self._qualified(name))
 
+    def session(self) -> SparkSession:
+        """A new session that knows the warehouse's tables and views by their plain names."""
+        return own_session(self._spark, self._database)
+
+    def publish_views(self) -> None:
+        """Create or replace the cleaning views. They stay in the catalog and always show the tables as they are."""
+        session = self.session()
+        for statement in CLEANING:
+            session.sql(statement)
+
     def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows as they are. Columns are matched by name."""
-        rows.select(self.table(name).columns).write.insertInto(self._qualified(name))
+        """Append rows as they are, matching columns by name. A missing or repeated customer id refuses them all."""
+        if name == "customers_raw":
+            uses = stack(rows.select("id"), self.table(name).select("id")).groupBy("id").count()
+            if broken := uses.where(F.col("id").isNull() | (F.col("count") > 1)).first():
+                raise ValueError(f"Customer id {broken.id} is missing or repeated")
+        self._append(name, rows)
+
+    def load(self, name: str, rows: DataFrame, origin: str | None = None) -> None:
+        """Append the rows that keep to the table's key and text widths, and put the others in the quarantine.
+
+        The reason for refusing a row is the first of `null_key`, `too_long` and `duplicate_key`. Customers are taken in
+        the order of their `row_no`, if they have one, and a refused row claims no id. `origin` names the input.
+        """
+        widths = {column: schemas.RAW_WIDTHS.get(column) for column in self.table(name).columns}
+        overlong = F.coalesce(*(F.when(F.length(column) > width, column) for column, width in widths.items() if width))
+        reason, customer = F.when(overlong.isNotNull(), "too_long"), "customer_id"
+        whole_row = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        if "row_no" not in rows.columns:
+            rows = rows.withColumn("row_no", F.lit(None).cast("bigint"))
+        if name == "customers_raw":
+            rows, customer = self._with_taken_ids(rows.withColumn("fits", overlong.isNull())), "id"
+            reason = F.when(F.col("id").isNull(), "null_key").otherwise(reason.when(F.col("is_taken"), "duplicate_key"))
+
+        refusal = {
+            "table_name": F.lit(origin or name),
+            "customer_id": F.col(customer),
+            "reason": reason,
+            "column_name": F.when(reason == "too_long", overlong).otherwise("id"),
+            "whole_row": whole_row,
+        }
+        self._append(QUARANTINE, rows.where(reason.isNotNull()).withColumns(refusal))
+        self._append(name, rows.where(reason.isNull()))
 
     def insert_new_customers(self, batch: DataFrame) -> None:
         """Append the batch's new customers. Stored rows never change, so a load can safely be run again."""
-        self.insert("customers_raw", new_customers(batch, self.table("customers_raw")))
+        self._append("customers_raw", new_customers(batch, self.table("customers_raw")))
 
     def control_totals(self) -> DataFrame:
         """Rows, distinct customers and the span of entry times per table and month, to check a load against."""
@@ -56,5 +106,15 @@ class Warehouse:
             .withColumn("periode", month_label("periode"))
         )
 
+    def _append(self, name: str, rows: DataFrame) -> None:
+        rows.select(self.table(name).columns).write.insertInto(self._qualified(name))
+
+    def _with_taken_ids(self, customers: DataFrame) -> DataFrame:
+        """Add whether each row's id `is_taken`, by a stored row or by an earlier one that `fits`."""
+        offers = materialize(customers.withColumn("turn", F.coalesce("row_no", F.monotonically_increasing_id())))
+        claims = offers.where("fits").groupBy("id").agg(F.min("turn").alias("winner"))
+        judged = lookup(offers, claims.join(self.table("customers_raw"), "id", "left_anti"), ["id"])
+        return materialize(judged.withColumn("is_taken", ~F.col("turn").eqNullSafe(F.col("winner"))))
+
     def _qualified(self, name: str) -> str:
         return f"{self._database}.{name}"

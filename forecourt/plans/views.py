@@ -16,7 +16,7 @@ from forecourt.operators.dedup import first_per_key
 
 # The date that is entered when a customer's birth date is not known.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
-_DASHED_PLACEHOLDER = r"^1900-0?1-0?1\z"
+DASHED_PLACEHOLDER = r"^1900-0?1-0?1\z"
 
 # Which copy is kept: the one entered first, where an unknown entry time counts as earliest.
 SALE_COPY_ORDER = ("created_at", "vin", "model", "price")
@@ -43,7 +43,7 @@ def clean_customers(customers_raw: DataFrame) -> DataFrame:
     return customers_raw.select(
         "id",
         F.trim("name").alias("customer_name"),
-        F.when(~typed.rlike(_DASHED_PLACEHOLDER), typed_date(typed)).alias("dob"),
+        F.when(~typed.rlike(DASHED_PLACEHOLDER), typed_date(typed)).alias("dob"),
         customer_type("name").alias("customer_type"),
         "created_at",
     )

@@ -25,6 +25,10 @@ TABLES = {
 }
 
 RAW_TABLES = ("customers_raw", "sales_raw", "after_sales_raw")
+DATAMART_TABLES = (*RAW_TABLES, "customer_addresses")
+
+# The greatest length of each text of the raw tables, in code points.
+RAW_WIDTHS = {"name": 200, "dob": 20, "vin": 50, "model": 100, "price": 30, "service_ticket": 100, "service_type": 20}
 
 VERSION_COLUMNS = ("id", "customer_id", "address", "city", "province", "created_at")
 

@@ -37,14 +37,23 @@ class Folder:
         self._file_system.mkdirs(self._path)
 
 
-class TemporaryFolder(Folder):
+class NewFolder(Folder):
+    """A folder that does not exist yet. Its maker, and no one else, can remove it again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} exists already")
+
+    def discard(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
     """A new folder with a random name, which lasts until it is discarded or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.create()
         self._file_system.deleteOnExit(self._path)
-
-    def discard(self) -> None:
-        self._file_system.delete(self._path, True)
-        self._file_system.cancelDeleteOnExit(self._path)

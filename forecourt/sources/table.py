@@ -1,14 +1,19 @@
 """Parquet tables whose writes take effect completely or not at all."""
 
+import math
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from forecourt.sources.folders import Folder
+from forecourt.sources.catalog import quoted
+from forecourt.sources.folders import Folder, NewFolder
+
+MOST_COMMITS = 16
 
 _COMMIT_NAME = re.compile(r"v(\d+)-(append|replace)(?:-from-v(\d+))?")
 
@@ -25,19 +30,25 @@ class Commit(NamedTuple):
 class Table:
     """A folder with one subfolder per write.
 
-    A write counts once Spark has put its `_SUCCESS` marker there, and nothing stored is ever changed or removed. A
-    job can therefore stop at any moment, or replace the very table it is reading. A table takes one writer at a
-    time, and is empty until its first write.
+    A write counts once Spark has put its `_SUCCESS` marker there, and nothing stored is ever changed. A job can
+    therefore stop at any moment, or replace the very table it is reading. A table takes one writer at a time, and is
+    empty until its first write.
 
     A table that is derived from another one can note in each write which version of that source it reflects, so
     that the next refresh reads only what the source has gained since.
+
+    A write that this very object made is removed once it has been superseded for `most_commits` further writes, which
+    leaves its readers time to finish. Nothing else is ever removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, most_commits: int = MOST_COMMITS):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._folder = Folder(spark, path)
+        self._most_commits = most_commits
+        self._own_live: list[NewFolder] = []
+        self._own_superseded: deque[tuple[int, NewFolder]] = deque()
 
     @property
     def version(self) -> int:
@@ -49,13 +60,14 @@ class Table:
         """The version of its source that the table reflects; 0 if unknown."""
         return next((commit.source_version for commit in self.live_commits()), 0)
 
-    def read(self, after: int = 0) -> DataFrame:
-        """The table's rows as of now, or only those written after a version."""
+    @property
+    def last_write_uri(self) -> str:
+        return f"{self._folder.uri}/{next(self.live_commits()).name}"
+
+    def read(self, after: int = 0, until: float = math.inf) -> DataFrame:
+        """The table's rows as of now, or only those written after one version and up to another."""
         commits = takewhile(lambda commit: commit.version > after, self.live_commits())
-        paths = [f"{self.path}/{commit.name}" for commit in commits]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).where("false")
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan([f"{self.path}/{commit.name}" for commit in commits if commit.version <= until], self.schema)
 
     def append(self, rows: DataFrame, source_version: int = 0) -> None:
         """Add rows. Columns are matched by name."""
@@ -65,6 +77,15 @@ class Table:
         """Make these rows the table's whole content."""
         self._write(rows, "replace", source_version)
 
+    def compact(self, content: Callable[[], DataFrame] | None = None) -> None:
+        """Once more than `most_commits` writes make up the table, fold them into one that holds the same `content`.
+
+        The version stays, so a reader that has caught up sees nothing new.
+        """
+        live = list(self.live_commits())
+        if len(live) > self._most_commits and self._attempts()[0] == live[0]:
+            self._write((content or self.read)(), "replace", live[0].source_version, live[0].version)
+
     def live_commits(self) -> Iterator[Commit]:
         """The writes that make up the content, newest first."""
         for commit in self._attempts():
@@ -85,8 +106,24 @@ class Table:
         commits = (Commit(int(found[1]), found[2] == "replace", int(found[3] or 0), found[0]) for found in matches)
         return sorted(commits, reverse=True)
 
-    def _write(self, rows: DataFrame, mode: str, source_version: int) -> None:
-        version = max((commit.version for commit in self._attempts()), default=0) + 1
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).where("false")
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _write(self, rows: DataFrame, mode: str, source_version: int, version: int | None = None) -> None:
+        version = version or max((commit.version for commit in self._attempts()), default=0) + 1
         name = f"v{version:06d}-{mode}" + (f"-from-v{source_version:06d}" if source_version else "")
-        writer = rows.select(self.schema.names).to(self.schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        folder = NewFolder(self.spark, f"{self.path}/{name}")
+        writer = self._writer(rows.select(*map(quoted, self.schema.names)).to(self.schema))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.uri)
+
+        if mode == "replace":
+            self._own_superseded.extend((version, earlier) for earlier in self._own_live)
+            self._own_live.clear()
+        self._own_live.append(folder)
+        while self._own_superseded and self._own_superseded[0][0] <= version - self._most_commits:
+            self._own_superseded.popleft()[1].discard()

@@ -14,13 +14,11 @@ from forecourt.ingest.job import load_files
 from forecourt.ingest.store import FolderStore
 from forecourt.operators.dedup import first_per_key
 from forecourt.plans.addresses import newest_first
-from forecourt.streaming.runner import LiveResult, file_stream, start
+from forecourt.streaming.runner import DAILY, LiveResult, file_stream, start
 from forecourt.streaming.state import DerivedTable, KeptRows
 
 logger = logging.getLogger(__name__)
 
-DAILY = "1 day"
-
 
 def watch_inbox(
     spark: SparkSession,
@@ -35,6 +33,7 @@ def watch_inbox(
 
     The stream reads each file name once and moves nothing. The batch ingest over the same folders archives what the
     stream has loaded, without loading it again, and retries rejected files; the two must not run at the same time.
+    `unattended.run_unattended` does all of that in one job.
     """
     inbox = feed.inbox(spark, input_dir, pattern)
     store = FolderStore(spark, target_dir, streamed=True)
@@ -62,11 +61,15 @@ class LiveCustomerAddresses(LiveResult):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._records = KeptRows(spark, f"{path}/records", schemas.ADDRESS_HISTORY, ["id"], newest_first())
-        self._latest = DerivedTable(spark, f"{path}/latest", schemas.ADDRESS_VERSION, ["customer_id"])
+        inputs = [*schemas.VERSION_COLUMNS, "sign"]
+        self._latest = DerivedTable(
+            self._records.changes, f"{path}/latest", schemas.ADDRESS_VERSION, ["customer_id"], inputs
+        )
 
     def add(self, batch: DataFrame) -> None:
         self._records.merge(batch)
-        self._latest.refresh(self._records.changes, _newest_per_customer)
+        self._latest.refresh(_newest_per_customer)
+        self._records.compact()
 
     def read(self) -> DataFrame:
         address_id = F.col("id").alias("address_id")

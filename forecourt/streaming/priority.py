@@ -12,6 +12,7 @@ from forecourt.streaming.runner import LiveResult
 from forecourt.streaming.state import DerivedTable, KeptRows
 
 _LINE = ("vin_key", "year", "customer_id")
+_COUNTED = (*_LINE, "vin", "sign")
 
 
 class LiveServicePriority(LiveResult):
@@ -29,12 +30,13 @@ class LiveServicePriority(LiveResult):
         keyed_lines = f"{SERVICE_PRIORITY_SCHEMA}, vin_key string, year date, customer_id bigint"
         self._contacts = materialize(contact_details(customers, addresses))
         self._tickets = KeptRows(spark, f"{path}/tickets", keyed_tickets, ["ticket_key"], TICKET_COPY_ORDER)
-        self._report = DerivedTable(spark, f"{path}/report", keyed_lines, _LINE)
+        self._report = DerivedTable(self._tickets.changes, f"{path}/report", keyed_lines, _LINE, _COUNTED)
 
     def add(self, batch: DataFrame) -> None:
         keys = {"ticket_key": match_key("service_ticket"), "vin_key": match_key("vin")}
         self._tickets.merge(batch.withColumns(keys).withColumn("year", F.trunc("service_date", "year")))
-        self._report.refresh(self._tickets.changes, self._lines)
+        self._report.refresh(self._lines)
+        self._tickets.compact()
 
     def read(self) -> DataFrame:
         return self._report.read().drop(*_LINE)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from forecourt.sources.scratch import short_lived_scratch
 
+DAILY = "1 day"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 

@@ -28,8 +28,7 @@ class LiveMonthlySales(LiveResult):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         keyed_sales = f"{schemas.SALES}, vin_key string, model_key string, price_key string"
-        date_first = sorted(sale_identity(), key=lambda name: name != "invoice_date")
-        self._sales = KeptRows(spark, f"{path}/sales", keyed_sales, date_first, SALE_COPY_ORDER)
+        self._sales = KeptRows(spark, f"{path}/sales", keyed_sales, list(sale_identity()), SALE_COPY_ORDER)
         self._totals = Table(spark, f"{path}/totals", f"{MONTHLY_SALES_SCHEMA}, sales bigint, priced bigint")
         self._report = Table(spark, f"{path}/report", MONTHLY_SALES_SCHEMA)
 
@@ -39,6 +38,7 @@ class LiveMonthlySales(LiveResult):
         totals = _apply_changes(self._totals.read(), changes.read(after=self._totals.source_version))
         self._totals.replace(totals, source_version=changes.version)
         self._report.replace(merge_model_spellings(self._totals.read()))
+        self._sales.compact()
 
     def read(self) -> DataFrame:
         return self._report.read()

@@ -2,19 +2,19 @@
 
 Rows arrive months late and can displace a row that has been counted already. No watermark fits that, and Spark's
 streaming aggregations cannot take a row back, so the state is kept in Parquet tables. A batch appends only what it
-changes, and only the groups it touches are computed again. Where the first key column is a date, state from before
-the batch's earliest date is not even read.
+changes, and only the groups it touches are computed again. The tables are laid out by key, so a small batch reads
+little of them, and they are compacted as their writes pile up.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from forecourt.operators.dedup import Columns, first_per_key
-from forecourt.operators.joins import having_key_in, stack
-from forecourt.sources.table import Table
+from forecourt.operators.joins import stack
+from forecourt.sources.keyed_table import KeyedTable, RevisedTable
+from forecourt.sources.table import MOST_COMMITS, Table
 
 
 class KeptRows:
@@ -25,7 +25,7 @@ class KeptRows:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Columns):
-        self.changes = Table(spark, path, f"{schema}, sign int")
+        self.changes = KeyedTable(spark, path, f"{schema}, sign int", keys)
         self._keys = keys
         self._order = order
 
@@ -35,8 +35,7 @@ class KeptRows:
             self.changes.append(offered)
             return
 
-        ever_kept = self.changes.read().where(F.col("sign") == 1)
-        rivals = _stored_rows_of(ever_kept, batch.select(*self._keys).distinct(), self._keys)
+        rivals = self.changes.rows_of(batch).where(F.col("sign") == 1)
         contest = Window.partitionBy(*self._keys).orderBy(*self._order, "sign")
 
         # Where the offered row comes first, the row in second place is the one that was kept until now.
@@ -46,49 +45,47 @@ class KeptRows:
             .where((F.col("winner") == 1) & (F.col("place") <= 2))
         )
 
+    def compact(self) -> None:
+        """If it is due, forget the rows that have been displaced. Every reader of `changes` must have caught up."""
+        self.changes.compact(lambda: first_per_key(self.changes.read(), self._keys, self._order))
+
 
 class DerivedTable:
-    """A result that is computed group by group from a growing source table.
+    """A result that is computed group by group from a growing source table, revising only the touched groups.
 
-    A refresh appends the new rows of each touched group under a higher revision, and a blank row for each that had
-    rows before, in case it has none left. Readers take each group's last revision, and superseded revisions are
-    folded away once `most_appends` refreshes have piled up.
+    Unless the source is laid out by the group, a copy of its `inputs` columns is kept that is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, group: Sequence[str], most_appends: int = 16):
-        self._table = Table(spark, path, f"{schema}, revision bigint, is_blank boolean")
-        self._group = group
-        self._most_appends = most_appends
+    def __init__(
+        self,
+        source: Table,
+        path: str,
+        schema: str,
+        group: Sequence[str],
+        inputs: Sequence[str] = ("*",),
+        most_commits: int = MOST_COMMITS,
+    ):
+        self._source = self._by_group = source
+        if not (isinstance(source, KeyedTable) and source.keys == list(group)):
+            copied = source.read().select(*inputs).schema
+            self._by_group = KeyedTable(source.spark, f"{path}_inputs", copied, group, most_commits)
+        self._results = RevisedTable(source.spark, path, schema, group, most_commits)
 
     def read(self) -> DataFrame:
-        return self._last_revisions().drop("revision", "is_blank")
+        return self._results.read()
 
-    def refresh(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+    def refresh(self, derive: Callable[[DataFrame], DataFrame]) -> None:
         """Catch up with the source. `derive` turns all source rows of some groups into those groups' result rows."""
-        seen, latest = self._table.source_version, source.version
-        if seen == latest:
-            return
+        source, by_group = self._source, self._by_group
+        if by_group is not source and by_group.source_version != source.version:
+            by_group.append(source.read(after=by_group.source_version), source.version)
 
-        def revised(rows: DataFrame, is_blank: bool = False) -> DataFrame:
-            return rows.withColumns({"revision": F.lit(latest), "is_blank": F.lit(is_blank)})
-
-        if not seen:
-            self._table.replace(revised(derive(source.read())), source_version=latest)
+        seen, latest = self._results.source_version, by_group.version
+        if seen == latest:
             return
-        touched = source.read(after=seen).select(*self._group).distinct()
-        results = derive(_stored_rows_of(source.read(), touched, self._group))
-        outdated = _stored_rows_of(self._table.read().select(*self._group), touched, self._group).distinct()
-        self._table.append(stack(revised(results), revised(outdated, is_blank=True)), source_version=latest)
-        if len(list(self._table.live_commits())) > self._most_appends:
-            self._table.replace(self._last_revisions(), source_version=latest)
-
-    def _last_revisions(self) -> DataFrame:
-        last = first_per_key(self._table.read(), self._group, [F.desc("revision")], with_ties=True)
-        return last.where(~F.col("is_blank"))
-
-
-def _stored_rows_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if stored.schema[keys[0]].dataType == DateType():
-        day = F.col(keys[0])
-        stored = stored.where(day.isNull() | (day >= wanted.select(F.min(day)).scalar()))
-    return having_key_in(stored, wanted, keys)
+        if seen:
+            touched = by_group.read(after=seen).select(*by_group.keys)
+            self._results.revise(derive(by_group.rows_of(touched)), latest, emptied=touched.distinct())
+        else:
+            self._results.replace(derive(by_group.read()), latest)
+        by_group.compact()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schemas
 from forecourt.functions.text import match_key
 from forecourt.operators.joins import having_key_in, lookup, stack
-from forecourt.sources.table import Table
+from forecourt.sources.keyed_table import KeyedTable
 from forecourt.streaming.runner import LiveResult, file_stream, start
 from forecourt.streaming.state import DerivedTable
 
@@ -26,12 +26,12 @@ class LiveEpisodes(LiveResult):
         super().__init__(spark, path)
         episodes = "vin_key string, vin string, first_date date, last_date date, visit_days bigint, tickets bigint"
         self._gap_days = gap_days
-        self._visits = Table(spark, f"{path}/visits", _VISITS)
-        self._episodes = DerivedTable(spark, f"{path}/episodes", episodes, ["vin_key"])
+        self._visits = KeyedTable(spark, f"{path}/visits", _VISITS, ["vin_key"])
+        self._episodes = DerivedTable(self._visits, f"{path}/episodes", episodes, ["vin_key"])
 
     def add(self, batch: DataFrame) -> None:
-        self._visits.append(_visits(batch))
-        self._episodes.refresh(self._visits, self._find_episodes)
+        self._visits.append_unseen(_visits(batch))
+        self._episodes.refresh(self._find_episodes)
 
     def read(self) -> DataFrame:
         return self._episodes.read().drop("vin_key")
@@ -77,8 +77,8 @@ class LiveEarlyService:
         self._within_days = within_days
         # Long enough that most visits belong to one block, and none to more than two.
         self._block_days = 4 * (within_days + 1)
-        self._events = Table(spark, f"{path}/events", f"{_VISITS}, block date, is_sale boolean")
-        self._flagged = DerivedTable(spark, f"{path}/flagged", flagged, self._GROUP)
+        self._events = KeyedTable(spark, f"{path}/events", f"{_VISITS}, block date, is_sale boolean", self._GROUP)
+        self._flagged = DerivedTable(self._events, f"{path}/flagged", flagged, self._GROUP)
 
     def follow(self, sales_dir: str, tickets_dir: str, interval: str | None = None) -> StreamingQuery:
         """Add the Parquet files that land in the two folders."""
@@ -106,8 +106,8 @@ class LiveEarlyService:
         return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._block_days)))
 
     def _add(self, events: DataFrame) -> None:
-        self._events.append(events)
-        self._flagged.refresh(self._events, self._flag_sales)
+        self._events.append_unseen(events)
+        self._flagged.refresh(self._flag_sales)
 
     def _flag_sales(self, events: DataFrame) -> DataFrame:
         """Match sale days with counts of tickets rather than with tickets.

@@ -4,12 +4,13 @@ import json
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from forecourt import cli
+from forecourt import cli, schemas
 from forecourt.dealer import Dealer
-from forecourt.jobs.datamart import refresh_datamart, run_statements
-from forecourt.jobs.warehouse import Warehouse
+from forecourt.jobs.datamart import refresh_datamart, refresh_from_database, run_statements
+from forecourt.jobs.statements import VIEWS
+from forecourt.jobs.warehouse import QUARANTINE, Warehouse
 from forecourt.plans.reports import SERVICE_PRIORITY_SCHEMA
 from forecourt.ready_made import QUERIES
 from forecourt.sources.table import Table
@@ -70,7 +71,7 @@ def test_a_refresh_publishes_the_views_and_replaces_the_reports(spark, dealer, t
     assert (run.cleaning_steps, run.report_steps) == (4, 2)
     assert_same_rows(run.reports["monthly_sales"], MONTHLY_SALES)
     assert_same_rows(run.reports["service_priority"], SERVICE_PRIORITY)
-    births = spark.sql("SELECT dob, customer_type FROM customers_clean")
+    births = spark.newSession().sql("SELECT dob, customer_type FROM customers_clean")
     assert_same_rows(births, [(date(1988, 7, 21), "INDIVIDUAL"), (None, "CORPORATE")])
 
 
@@ -86,6 +87,53 @@ def test_custom_statements_stop_at_the_first_error(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["report_1"]
 
 
+def test_the_published_views_hold_the_rows_of_the_cleaning_functions(spark, awkward_dir, tmp_path):
+    refresh_datamart(Dealer(spark, awkward_dir), str(tmp_path), reporting=[], database="published")
+    for name in VIEWS:
+        assert_same_rows(spark.newSession().table(f"published.{name}"), QUERIES[name](spark, awkward_dir))
+
+
+def test_a_failing_cleaning_query_stops_the_run(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException):
+        run_statements(spark, ["SELECT assert_true(id < 0) FROM range(1)"], ["SELECT 1 AS one"], str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize(
+    "cleaning, reporting, rows",
+    [
+        ([], [], [()]),
+        ([], ["SELECT count(*) * 1.5, NULL FROM sales_raw"], [(9, None)]),
+        ([], ["SELECT c.id, a.id FROM customers_raw c JOIN customer_addresses a USING (id)"], [(1, 1), (2, 2)]),
+        (["CREATE OR REPLACE VIEW v AS SELECT vin FROM after_sales_raw"], ["SELECT max(vin) FROM v"], [("V9",)]),
+        (["CREATE TEMP VIEW v AS SELECT 1 x", "SELECT x, x FROM v"], ["TABLE v", "SELECT 'a' x"], [("1",), ("a",)]),
+    ],
+)
+def test_any_valid_statements_can_be_run(spark, dealer, cleaning, reporting, rows):
+    result = QUERIES["custom_sql_report"](spark, dealer.data_dir, cleaning, reporting)
+    assert_same_rows(result, [(*row, len(cleaning), len(reporting)) for row in rows])
+
+
+def test_the_datamart_over_a_database_needs_its_url(spark, tmp_path):
+    with pytest.raises(ValueError):
+        refresh_from_database(spark, "", str(tmp_path))
+
+
+def test_a_load_refuses_rows_for_their_first_fault_and_they_claim_no_id(spark, tmp_path):
+    warehouse = Warehouse(spark, "checked_load")
+    warehouse.create_if_absent(str(tmp_path))
+    names = {1: (None, "x" * 201), 2: (7, "x" * 201), 3: (7, "🚗" * 200), 4: (7, "Later"), 5: (7, "x" * 201)}
+    batch = spark.createDataFrame([(number, *row, None, None) for number, row in names.items()], schemas.CUSTOMER_BATCH)
+    warehouse.load("customers_raw", batch)
+    assert_same_rows(warehouse.table("customers_raw").select("id", "name"), [names[3]])
+    kept_name = "get_json_object(whole_row, '$.name')"
+    refused = warehouse.table(QUARANTINE).selectExpr("row_no", "reason", "column_name", kept_name)
+    faults = [(1, "null_key", "id"), (2, "too_long", "name"), (4, "duplicate_key", "id"), (5, "too_long", "name")]
+    assert_same_rows(refused, [(*fault, names[fault[0]][1]) for fault in faults])
+    with pytest.raises(ValueError, match="7"):
+        warehouse.insert("customers_raw", batch.where("row_no = 4"))
+
+
 def test_setting_up_or_loading_the_warehouse_again_changes_nothing(spark, dealer, tmp_path):
     warehouse = Warehouse(spark, "repeated_load")
     warehouse.create_if_absent(str(tmp_path / "warehouse"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.dealer import Dealer
+from forecourt.sources.keyed_table import PARTITIONS, RevisedTable
 from forecourt.sources.table import Table
 from forecourt.streaming.addresses import LiveCustomerAddresses
 from forecourt.streaming.priority import LiveServicePriority
@@ -31,17 +32,41 @@ def test_kept_rows_log_only_real_changes(spark, tmp_path):
 
 def test_a_derived_table_drops_emptied_groups_and_survives_folding(spark, tmp_path):
     source = Table(spark, str(tmp_path / "source"), "key int, value int")
-    balances = DerivedTable(spark, str(tmp_path / "balances"), "key int, total bigint", ["key"], most_appends=2)
+    balances = DerivedTable(source, str(tmp_path / "balances"), "key int, total bigint", ["key"], most_commits=2)
 
     def open_balances(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("total")).where("total <> 0")
 
     for batch in ([(1, 5), (None, 2), (3, 1)], [(1, -5)], [(None, 1)], [(1, 7), (None, -3)]):
         source.append(spark.createDataFrame(batch, source.schema))
-        balances.refresh(source, open_balances)
+        balances.refresh(open_balances)
         assert_same_rows(balances.read(), open_balances(source.read()))
 
 
+def test_a_one_row_update_reads_and_writes_one_partition_and_old_writes_expire(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], most_commits=2)
+    table.replace(spark.range(1000).selectExpr("id AS key", "0 AS value"))
+    assert len(list(tmp_path.glob("v000001-*/part=*"))) == PARTITIONS
+    for value in range(1, 8):
+        change = spark.range(1).selectExpr("7 AS key", f"{value} AS value")
+        stored = table.rows_of(change)
+        assert len({path.split("/")[-2] for path in stored.inputFiles()}) == 1
+        assert_same_rows(stored, [(7, value - 1)])
+        table.revise(change, value)
+        assert len(list(tmp_path.glob(f"v{value + 1:06d}-append*/part=*"))) == 1
+        assert len(list(Table(spark, str(tmp_path), "key bigint").live_commits())) <= 3
+        assert len(list(tmp_path.glob("v*"))) <= 6
+    assert_same_rows(table.read(), [(key, 7 * (key == 7)) for key in range(1000)])
+
+
+def test_a_replayed_batch_adds_nothing_to_the_state(spark, tmp_path):
+    episodes = LiveEpisodes(spark, str(tmp_path))
+    tickets = [(f"T{day}", "V1", 1, "M", date(2025, 1, day), "FIX", LATE) for day in (1, 2)]
+    for _ in range(2):
+        episodes.add(spark.createDataFrame(tickets, schemas.TICKETS))
+    assert Table(spark, str(tmp_path / "visits"), "day date").read().count() == 2
+
+
 def test_an_earlier_copy_of_a_sale_changes_the_spelling_but_not_the_total(spark, tmp_path):
     report = LiveMonthlySales(spark, str(tmp_path))
     for model, entered, shown in [("ARENA", LATE, "ARENA"), ("arena", EARLY, "arena"), ("arena", EARLY, "arena")]:

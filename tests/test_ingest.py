@@ -16,6 +16,7 @@ from forecourt.ingest.store import open_store
 from forecourt.ready_made import QUERIES
 from forecourt.sources.jdbc import embedded_database_url
 from forecourt.streaming.addresses import watch_inbox
+from forecourt.streaming.unattended import run_unattended
 from tests.support import Stopped, assert_same_rows, sql_rows, stopping_at
 
 HEADER = "id,customer_id,address,city,province,created_at\n"
@@ -166,7 +167,7 @@ def test_the_commands_check_and_stream_a_file_that_is_read_by_lines(site, capsys
     common = ["--input-dir", str(site.inbox), "--target", site.target, "--pattern", "*.csv*"]
     cli.main(["ingest", *common, "--archive-dir", str(site.archive), "--dry-run"])
     assert json.loads(capsys.readouterr().out)["total_rows"] == 2
-    cli.main(["watch", *common, "--once"])
+    cli.main(["stream", *common, "--once"])
     assert_same_rows(site.addresses().select("address"), [("Elm 1\nUnit 2",), ("Oak 2",)])
 
 
@@ -195,3 +196,55 @@ def test_a_resumed_stream_takes_files_of_any_age_and_the_batch_job_only_archives
     site.ingest()
     assert_same_rows(site.store.history().select("id"), [(1,), (2,)])
     assert labels(site.archive) == ["new", "old"]
+
+
+def test_of_equally_new_versions_the_last_job_wins_whether_stream_or_batch(site):
+    for label, run in (("c", "stream"), ("b", "batch"), ("a", "stream")):
+        site.deliver(label, f"1,10,From {label},x,y,2025-06-01")
+        if run == "stream":
+            site.watch(interval=None).awaitTermination()
+        else:
+            site.ingest(wall_clock())
+        assert_same_rows(site.addresses().select("address"), [(f"From {label}",)])
+
+
+def test_an_unattended_run_archives_retries_and_loads_what_is_resent(any_site):
+    site, cycles = any_site, []
+    site.deliver("a", "1,10,Elm 1,x,y,2025-06-01")
+    site.deliver("b", "2.5,20,Oak 2,x,y,2025-06-01")
+
+    def carry_on(totals):
+        cycles.append((*totals[:3], labels(site.inbox)))
+        if len(cycles) == 2:
+            site.deliver("a", "1,10,Resent,x,y,2025-06-01")
+            site.deliver("b", "2,20,Oak 2,x,y,2025-06-01")
+        return len(cycles) < 4
+
+    run_unattended(site.spark, str(site.inbox), str(site.archive), site.target, "1 second", carry_on=carry_on)
+    assert cycles == [(1, 1, 1, ["b"]), (0, 0, 1, ["b"]), (2, 2, 0, []), (0, 0, 0, [])]
+    assert_same_rows(site.addresses().select("address"), [("Resent",), ("Oak 2",)])
+    assert "Resent" in (site.archive / "customer_addresses_a.csv").read_text()
+
+
+def test_a_file_that_is_rewritten_during_a_run_stays_for_the_next(site):
+    site.deliver("a", "1,10,Elm 1,x,y,2025-06-01")
+    with mock.patch.object(type(site.store), "merge_history", lambda *_: site.deliver("a", "1,10,New,x,y,2025-06-02")):
+        site.ingest()
+    assert (labels(site.inbox), labels(site.archive)) == (["a"], [])
+
+
+def test_a_rollback_can_stop_at_any_step_and_be_repeated(site):
+    wednesday = datetime(2026, 1, 7)
+    site.deliver("a", "1,10,Elm 1,x,y,2025-06-01", "2,20,Oak 2,x,y,2025-06-01")
+    site.ingest()
+    site.deliver("b", "1,10,Faulty,x,y,2025-07-01", "3,30,Faulty,x,y,2025-07-01")
+    site.ingest(TUESDAY)
+    history = site.store.history().collect()
+    for table in ("withdrawn_addresses", "customer_addresses", "customer_addresses_raw"):
+        with stopping_at(table), pytest.raises(Stopped):
+            site.store.roll_back(TUESDAY, wednesday, wednesday)
+    for now in (wednesday, datetime(2026, 1, 8)):
+        site.store.roll_back(TUESDAY, wednesday, now)
+        assert_same_rows(site.addresses(), [(1, "Elm 1", wednesday), (2, "Oak 2", TUESDAY)])
+    assert_same_rows(site.store.withdrawn().select("address"), [("Faulty",)] * 2)
+    assert_same_rows(site.store.history().union(site.store.withdrawn()), history)

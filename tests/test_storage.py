@@ -72,6 +72,7 @@ class TestDatabase:
     ROWS = [
         (2**63 - 1, "", datetime(2024, 3, 10, 2, 30, 0, 1000)),
         (-(2**63), "é🏠\n", datetime(2024, 11, 3, 1, 30)),
+        (5, None, None),
         *((1, note, datetime(2020, 1, 1)) for note in ("a", "a", "a ", "A")),
     ]
 
@@ -113,6 +114,18 @@ class TestDatabase:
             database.write((self.NOTES, rows), (self.KEYED, rows))
         assert database.read(self.NOTES).isEmpty()
 
+    def test_large_writes_are_committed_in_groups_that_keep_their_rows_together(self, spark):
+        database = Database(spark, embedded_database_url(spark), rows_per_commit=10)
+        database.create_if_absent(self.KEYED)
+        rows = spark.range(60).selectExpr("id", "string(id div 3) AS note", "timestamp_ntz'2025-01-01' AS made")
+        sizes, execute = set(), database.execute
+        database.execute = lambda *statements: (execute(*statements), sizes.add(database.count(self.KEYED.name)))
+        database.write((self.KEYED, rows), commit_by=["note"])
+        assert len(sizes) > 4 and all(size % 3 == 0 for size in sizes)
+        parts = [database.read(self.KEYED, ids).collect() for ids in database.key_ranges(self.KEYED)]
+        assert max(map(len, parts)) <= 10
+        assert_same_rows([row for part in parts for row in part], rows)
+
     def test_a_url_is_required(self, spark):
         with pytest.raises(ValueError):
             Database(spark, "")
