@@ -1,6 +1,7 @@
 """Running array code over texts inside tasks, a bounded slice at a time.
 
-Spark sizes Arrow batches for transfer. Code that makes several numbers per character needs smaller portions, so the
+A Python worker keeps the memory of the largest batch that it has seen, so using this module lowers the session's
+limit on Arrow batches to 4 MiB. Code that makes several numbers per character needs smaller portions still, and the
 batches are cut again by their bytes of text. Texts arrive as UTF-8 bytes, and a null text arrives as an empty one.
 """
 
@@ -10,12 +11,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 # What a row weighs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
@@ -36,6 +40,7 @@ def text_function(compute: Callable[..., Fields], fields: str) -> Callable[...,
         parts = (compute(_as_bytes(texts[cut]), *(other[cut] for other in others)) for cut in _cuts(texts, SLICE_BYTES))
         return pa.concat_arrays([pa.record_batch(part, schema).to_struct_array() for part in parts])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, struct)
 
 
@@ -54,6 +59,7 @@ def map_texts(
             for cut in _cuts(batch["text"], slice_bytes):
                 yield pa.record_batch(compute(_as_bytes(batch["text"][cut]), batch[cut]), schema)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, struct)
 
 
@@ -62,6 +68,12 @@ def lists_of(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) ->
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A limit that the session has been given explicitly stays."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _cuts(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES)
     borders = np.flatnonzero(np.diff(ends // slice_bytes)) + 1

@@ -39,7 +39,7 @@ class Model(NamedTuple):
 
 def count_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
     """The stored `count` of each `key` in all texts, summed within slices and tasks before the shuffle."""
-    partial_counts = map_texts(docs.select("text"), partial(_count, keys_of), "key long, count long", 2 * SLICE_BYTES)
+    partial_counts = map_texts(docs.select("text"), partial(_count, keys_of), "key long, count long", 4 * SLICE_BYTES)
     return materialize(partial_counts.groupBy("key").agg(F.sum("count").alias("count")))
 
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_MOST_REMEMBERED_WORDS = 600_000
+_MOST_REMEMBERED_WORDS = 340_000
 
 # Letters that every Unicode normal form C leaves alone, and punctuation that may trail a word.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
