@@ -1,10 +1,15 @@
 """Parts of a table whose size has a proven bound, so that they may be collected or broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.dedup import first_per_key
+from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
+# What a sampled row weighs besides its text, so that a bound on bytes is one on rows too.
+_ROW_BYTES = 100
+
 
 def sample_by_id(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
     """At most `most` rows, chosen by a hash of `doc_id`, so that the choice does not depend on partitioning.
@@ -25,15 +30,32 @@ def label_sample(labels: DataFrame, column: str, most: int) -> DataFrame:
     return F.broadcast(materialize(sample_by_id(usable.groupBy("doc_id").agg(F.max("label").alias("label")), most)))
 
 
-def most_frequent(counts: DataFrame, key: str, most: int) -> DataFrame:
-    """The rows with the highest `count`: all if there are at most `most`, and otherwise somewhat fewer than that.
+def best_within(rows: DataFrame, merit: Column, key: str, most: int, weight: Column | None = None) -> DataFrame:
+    """The rows of highest positive merit that together weigh at most `most`; by default each weighs 1.
+
+    The cut comes from a histogram of narrow bands of merit, split by a hash of the key, so nothing is sorted.
+    """
+    band = F.floor(F.log2(merit) * 8) * 16 + F.pmod(F.xxhash64(key), F.lit(16))
+    histogram = rows.groupBy(band.alias("band")).agg(F.sum(F.lit(1) if weight is None else weight))
+    total = 0
+    for lowest, size in sorted(histogram.collect(), reverse=True):
+        total += size
+        if total > most:
+            return rows.where(band > lowest)
+    return rows
+
+
+def balanced_texts(docs: DataFrame, label: str, most_bytes: int) -> DataFrame:
+    """Distinct whole texts with their non-null label, at most `most_bytes` in all, drawn at random by their hashes.
 
-    The cut comes from a histogram of narrow bands of counts, split by a hash of the key, so nothing is sorted.
+    Every label gets about as many bytes, or all that it has. A text's turn is the number of its label's bytes that
+    are expected to be drawn before it, and the earliest turns are taken.
     """
-    band = F.floor(F.log2("count") * 8) * 16 + F.pmod(F.xxhash64(key), F.lit(16))
-    rows = 0
-    for lowest, size in sorted(counts.groupBy(band.alias("band")).count().collect(), reverse=True):
-        rows += size
-        if rows > most:
-            return counts.where(band > lowest)
-    return counts
+    labelled = docs.select(label, "text", F.xxhash64("text").alias("draw")).dropna()
+    sized = labelled.select(label, "draw", (F.octet_length("text") + _ROW_BYTES).alias("bytes"))
+    census = materialize(sized.where(F.col("bytes") <= most_bytes).distinct())
+    census = lookup(census, materialize(census.groupBy(label).agg(F.sum("bytes").alias("total"))), [label], "inner")
+    turn = (F.shiftrightunsigned("draw", 1) + 1.0) / 2.0**63 * F.col("total")
+    chosen = best_within(census, 1 / turn, "draw", most_bytes, F.col("bytes")).select(label, "draw")
+    drawn = labelled.join(F.broadcast(chosen), [label, "draw"], "left_semi")
+    return first_per_key(drawn, [label, "draw"], ["text"]).drop("draw")

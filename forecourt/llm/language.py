@@ -18,18 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import map_texts, text_function
-from forecourt.llm.bounded import most_frequent
+from forecourt.llm.bounded import balanced_texts
 from forecourt.llm.words import Words, combine, expand, hash_strings, number_distinct
 from forecourt.operators.skew import spread
 from forecourt.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MODEL_ENTRIES = 500_000
+TRAINING_BYTES = 32 << 20
 LEAST_SCORE = 0.3
 
 _WORD = 0
-_ENTRY = "lang string, level int, hash long, share double"
+_ENTRY = "lang string, level int, hash long, count long"
 _CATEGORIES = "LM"
 _LETTER = regex.compile(r"\p{L}")
 
@@ -45,27 +45,23 @@ class LanguageModel(NamedTuple):
     tables: Broadcast
 
 
-def train(docs: DataFrame, longest_gram: int = LONGEST_GRAM, model_entries: int = MODEL_ENTRIES) -> LanguageModel:
-    """Count the words of all texts with a `lang`, and the n-grams of each language's distinct words.
+def train(docs: DataFrame, longest_gram: int = LONGEST_GRAM, training_bytes: int = TRAINING_BYTES) -> LanguageModel:
+    """Count the words of texts with a `lang`, and the n-grams of each language's distinct words.
 
-    The model keeps at most `model_entries` pairs of a language and a feature: those with the highest frequency within
-    their language, so that a large language does not crowd out a small one. Rarer words are scored by their n-grams.
+    The texts are a sample of at most `training_bytes` in which no language crowds out another and copies count once.
+    The model keeps every count of that sample, so this also bounds its size.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    words = map_texts(labelled, _count_words, "lang string, feature string, count long")
+    sample = balanced_texts(docs, "lang", training_bytes)
+    words = map_texts(sample, _count_words, "lang string, feature string, count long")
     words = materialize(words.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
 
     padded = F.concat(F.lit(" "), "feature", F.lit(" "))
     runs = (F.regexp_extract_all(padded, F.lit(f"(?=(.{{{length}}}))")) for length in range(1, longest_gram + 1))
     grams = spread(words.drop("count")).select("lang", F.explode(F.concat(*runs)).alias("feature"))
-    grams = materialize(grams.where(F.col("feature") != " ").groupBy("lang", "feature").count())
+    grams = grams.where(F.col("feature") != " ").groupBy("lang", "feature").count()
 
     counts = words.withColumn("level", F.lit(_WORD)).unionByName(grams.withColumn("level", F.length("feature")))
-    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("count").alias("total")))
-    shares = counts.join(totals, ["lang", "level"]).withColumn("count", F.col("count") / F.col("total"))
-    entries = most_frequent(shares, "feature", model_entries)
-    entries = map_texts(entries.withColumnRenamed("feature", "text"), _hash_entries, _ENTRY).toArrow().to_pandas()
-
+    entries = map_texts(counts.withColumnRenamed("feature", "text"), _hash_entries, _ENTRY).toArrow().to_pandas()
     entries["language"], languages = pd.factorize(entries["lang"], sort=True)
     tables = [_table(entries[entries["level"] == level]) for level in range(longest_gram + 1)]
     return LanguageModel(list(languages), docs.sparkSession.sparkContext.broadcast(tables))
@@ -94,7 +90,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
 
 def _hash_entries(features: list[bytes], batch: pa.RecordBatch) -> dict:
     hashes = hash_strings([feature.decode() for feature in features])
-    return {"lang": batch["lang"], "level": batch["level"], "hash": hashes, "share": batch["count"]}
+    return {"lang": batch["lang"], "level": batch["level"], "hash": hashes, "count": batch["count"]}
 
 
 def _count_words(texts: list[bytes], batch: pa.RecordBatch) -> dict:
@@ -112,7 +108,8 @@ def _table(entries: pd.DataFrame) -> tuple[np.ndarray, ...]:
     """One level of the model. The penalty is the log of half its lowest frequency."""
     entries = entries.sort_values(["hash", "language"])
     hashes, firsts = np.unique(entries["hash"].to_numpy(), return_index=True)
-    gains = np.log(2 * entries["share"] / entries["share"].min()).to_numpy()
+    shares = entries["count"] / entries.groupby("language")["count"].transform("sum")
+    gains = np.log(2 * shares / shares.min()).to_numpy()
     return hashes, np.append(firsts, len(entries)), entries["language"].to_numpy(), gains
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import SLICE_BYTES, lists_of, map_texts, text_function
-from forecourt.llm.bounded import most_frequent
+from forecourt.llm.bounded import best_within
 from forecourt.operators.joins import lookup
 from forecourt.sources.scratch import materialize
 
@@ -85,7 +85,7 @@ def score(docs: DataFrame, models: dict[str, Model], frequent_keys: int = FREQUE
 
 
 def _price_frequent(model: Model, frequent_keys: int) -> Column:
-    table = most_frequent(model.seen, "key", frequent_keys).select("key", "log10p").toArrow()
+    table = best_within(model.seen, F.col("count"), "key", frequent_keys).select("key", "log10p").toArrow()
     prices = model.seen.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["log10p"].to_numpy()))
     fields = "log10p double, keys long, rare array<struct<key: long, times: long>>"
     return text_function(_FrequentPrices(model.keys_of, prices), fields)("text")
