@@ -13,20 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.dealer import HALF_YEAR_CLOSE, Dealer
 from forecourt.functions.times import time_literal
-from forecourt.ingest import feed
-from forecourt.ingest.job import IngestTotals
 from forecourt.ingest.rehearsal import Rehearsal
-from forecourt.sources.files import file_names
 from forecourt.sources.scratch import scratch_folder
 from forecourt.streaming.addresses import LiveCustomerAddresses, watch_inbox
 from forecourt.streaming.priority import LiveServicePriority
 from forecourt.streaming.runner import instalments, pooled_file_lookups
 from forecourt.streaming.sales import LiveMonthlySales, restatements
-from forecourt.streaming.unattended import run_unattended
 from forecourt.streaming.visits import LiveEarlyService, LiveEpisodes
 
 INSTALMENTS = 3
-UPLOADS_FAIL_BEFORE = datetime(2025, 12, 16)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,33 +40,6 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearsal.store.current().drop("updated_at")
 
 
-def unattended_ingest(spark: SparkSession, data_dir: str, failed_before: datetime = UPLOADS_FAIL_BEFORE) -> DataFrame:
-    """What a running ingest makes of each file when early uploads arrive empty and all files are then sent again."""
-    files = Dealer(spark, data_dir).table("address_files")
-    uploaded = F.when(F.col("arrived_at") < time_literal(failed_before), "").otherwise(F.col("content"))
-    resends = [files.withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 31 DAYS"))]
-    site = Rehearsal(spark)
-
-    def resend_once(_: IngestTotals) -> bool:
-        if is_due := bool(resends):
-            site.deliver(resends.pop())
-        return is_due
-
-    site.deliver(files.withColumn("content", uploaded))
-    run_unattended(spark, site.input_dir, site.archive_dir, site.target, "1 second", carry_on=resend_once)
-
-    file_name = F.col("source_file").alias("file_name")
-    loads = site.store.file_log().groupBy(file_name).agg(F.count_if(feed.is_accepted()).cast("int").alias("loads"))
-    stored = site.store.history().groupBy(file_name).agg(F.count("*").alias("row_count"))
-    return (
-        files.join(file_names(spark, site.input_dir).withColumn("location", F.lit("inbox")), "file_name", "left")
-        .join(loads, "file_name", "left")
-        .join(stored, "file_name", "left")
-        .fillna({"location": "archive", "loads": 0, "row_count": 0})
-        .select("file_name", "location", "loads", "row_count")
-    )
-
-
 def stream_customer_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's newest address after the address history has streamed in."""
     addresses = LiveCustomerAddresses(spark, scratch_folder(spark, "customer-addresses"))

@@ -5,8 +5,12 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.ingest import feed
 from forecourt.ingest.job import IngestTotals, run_ingest
+from forecourt.ingest.store import FolderStore
+from forecourt.sources.files import file_names
 from forecourt.sources.scratch import scratch_folder
 from forecourt.streaming.runner import DAILY, start
 
@@ -45,3 +49,19 @@ def run_unattended(
     finally:
         running.stop()
     running.awaitTermination()
+
+
+def file_status(files: DataFrame, input_dir: str, store: FolderStore) -> DataFrame:
+    """For each delivered `file_name`: its `location`, inbox or archive, its number of `loads` and its history rows."""
+    file_name = F.col("source_file").alias("file_name")
+    is_load = feed.is_accepted() & ~F.col("loaded_before")
+    loads = store.file_log().groupBy(file_name).agg(F.count_if(is_load).cast("int").alias("loads"))
+    stored = store.history().groupBy(file_name).agg(F.count("*").alias("row_count"))
+    waiting = file_names(files.sparkSession, input_dir).withColumn("location", F.lit("inbox"))
+    return (
+        files.join(waiting, "file_name", "left")
+        .join(loads, "file_name", "left")
+        .join(stored, "file_name", "left")
+        .fillna({"location": "archive", "loads": 0, "row_count": 0})
+        .select("file_name", "location", "loads", "row_count")
+    )
