@@ -66,11 +66,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
 
 
 def deduplicate(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """One whole row of each component of `near_duplicates`: that with the smallest id, once even if it is repeated."""
+    """One whole row of each component of `near_duplicates`: that with the smallest id, once even if it is repeated.
+
+    Only the rows that go or are repeated are joined to the texts, which are not shuffled at all if those are few.
+    """
     grouped = _with_first_of_group(docs, shingle_words, most_bits)
-    firsts = grouped.where(F.col("identity") == F.col("first")).select("identity")
-    kept = docs.select(_identity().alias("identity"), F.struct("*").alias("row")).join(firsts, "identity", "left_semi")
-    return first_per_key(kept, ["identity"], ["identity.doc_id"]).select("row.*")
+    fates = grouped.groupBy("identity", (F.col("identity") == F.col("first")).alias("stays")).count()
+    exceptions = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)))
+    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
+    kept = rows.join(exceptions, "identity", "left_anti")
+    if not (repeated := exceptions.where("stays")).isEmpty():
+        kept = kept.union(first_per_key(rows.join(repeated, "identity", "left_semi"), ["identity"], ["identity"]))
+    return kept.select("row.*")
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, most_bits: int) -> DataFrame:

@@ -20,7 +20,7 @@ def plain_fingerprint(text):
 
 def test_groups_are_those_of_comparing_all_pairs(spark, tmp_path):
     chance = random.Random(0)
-    rows = odd_documents()
+    rows = odd_documents() + [document(8000, "a row that is there three times")] * 3
     for family in range(6):
         words = prose(chance, 400).split()
         for step in range(25):
