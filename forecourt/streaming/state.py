@@ -24,8 +24,16 @@ class KeptRows:
     Rows that were seen before change nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Columns):
-        self.changes = KeyedTable(spark, path, f"{schema}, sign int", keys)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        order: Columns,
+        most_commits: int = MOST_COMMITS,
+    ):
+        self.changes = KeyedTable(spark, path, f"{schema}, sign int", keys, most_commits)
         self._keys = keys
         self._order = order
 

@@ -8,11 +8,12 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from forecourt import cli, schemas
 from forecourt.dealer import Dealer
-from forecourt.jobs.datamart import refresh_datamart, refresh_from_database, run_statements
+from forecourt.jobs.datamart import SOURCE_TABLES, refresh_datamart, refresh_from_database, run_statements
 from forecourt.jobs.statements import VIEWS
 from forecourt.jobs.warehouse import QUARANTINE, Warehouse
-from forecourt.plans.reports import SERVICE_PRIORITY_SCHEMA
+from forecourt.plans.reports import MONTHLY_SALES_SCHEMA, SERVICE_PRIORITY_SCHEMA
 from forecourt.ready_made import QUERIES
+from forecourt.sources.jdbc import Database, embedded_database_url
 from forecourt.sources.table import Table
 from tests.support import assert_same_rows, write_tables
 
@@ -171,5 +172,18 @@ class TestCommandLine:
         summary = run("sql", "--reports", tmp_path / "units.sql")
         assert summary == {"cleaning_steps": 0, "report_steps": 1, "reports": ["report_1"]}
 
+    def test_the_tables_can_come_from_a_database_or_a_warehouse(self, spark, dealer, tmp_path):
+        url, warehouse = embedded_database_url(spark), Warehouse(spark, "command_line")
+        warehouse.create_if_absent(str(tmp_path / "warehouse"))
+        warehouse.load("sales_raw", dealer.table("sales_raw"))
+        database = Database(spark, url)
+        for table in SOURCE_TABLES:
+            database.create_if_absent(table)
+            database.write((table, warehouse.table(table.name)))
+        for option, source in (("--source-url", url), ("--warehouse", "command_line")):
+            cli.main(["refresh", option, source, "--report-dir", str(tmp_path / option)])
+            stored = Table(spark, str(tmp_path / option / "monthly_sales"), MONTHLY_SALES_SCHEMA)
+            assert_same_rows(stored.read(), MONTHLY_SALES)
+
     def test_a_query_is_run_by_name(self, run):
         assert run("query", "sales_clean") == {"rows": 5}

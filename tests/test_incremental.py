@@ -30,6 +30,18 @@ def test_kept_rows_log_only_real_changes(spark, tmp_path):
     assert_same_rows(kept.changes.read(), [(*row, 1) for row in entered] + [(*row, -1) for row in displaced])
 
 
+def test_compaction_forgets_displaced_rows_without_disturbing_a_reader(spark, tmp_path):
+    kept = KeptRows(spark, str(tmp_path), "key int, value int", ["key"], ["value"], most_commits=1)
+    total = seen = 0
+    for batch in ([(1, 5), (2, 7)], [(1, 3)], [(1, 4), (2, 1)]):
+        kept.merge(spark.createDataFrame(batch, "key int, value int"))
+        total += sum(row.sign * row.value for row in kept.changes.read(after=seen).collect())
+        seen = kept.changes.version
+        kept.compact()
+    assert total == 4
+    assert_same_rows(kept.changes.read(), [(1, 3, 1), (2, 1, 1)])
+
+
 def test_a_derived_table_drops_emptied_groups_and_survives_folding(spark, tmp_path):
     source = Table(spark, str(tmp_path / "source"), "key int, value int")
     balances = DerivedTable(source, str(tmp_path / "balances"), "key int, total bigint", ["key"], most_commits=2)

@@ -226,6 +226,16 @@ def test_an_unattended_run_archives_retries_and_loads_what_is_resent(any_site):
     assert "Resent" in (site.archive / "customer_addresses_a.csv").read_text()
 
 
+def test_the_commands_watch_an_inbox_and_roll_its_delivery_back(site, capsys):
+    site.deliver("a", "1,10,Elm 1,x,y,2025-06-01")
+    folders = ["--input-dir", str(site.inbox), "--archive-dir", str(site.archive), "--target", site.target]
+    cli.main(["watch", *folders, "--wait-first", "--interval", "1 second", "--once"])
+    assert (json.loads(capsys.readouterr().out)["total_rows"], labels(site.archive)) == (1, ["a"])
+    cli.main(["rollback", "--target", site.target, "--start", "2000-01-01", "--end", "3000-01-01"])
+    assert json.loads(capsys.readouterr().out) == {"rows_in_quarantine": 1}
+    assert site.addresses().isEmpty()
+
+
 def test_a_file_that_is_rewritten_during_a_run_stays_for_the_next(site):
     site.deliver("a", "1,10,Elm 1,x,y,2025-06-01")
     with mock.patch.object(type(site.store), "merge_history", lambda *_: site.deliver("a", "1,10,New,x,y,2025-06-02")):
