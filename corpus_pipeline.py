@@ -52,8 +52,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder.
+def run(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of a data folder: all, or those up to and including the one named `until`.
 
     Each result is written as Parquet to the cluster's shared folder and read back; a stage's working files then go.
     """
@@ -64,4 +64,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
             result = stage(spark, docs, data_dir)
             result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
+        if name == until:
+            break
     return docs
