@@ -52,7 +52,7 @@ def planned_sequences(histogram, capacity, small_share, groups):
     return count_gapless(placements, capacity)
 
 
-@settings(deadline=None, max_examples=150)
+@settings(deadline=None, max_examples=150, derandomize=True)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 40)), st.sampled_from([0, 0.1, 1 / 3]), st.integers(1, 30))
 def test_every_plan_places_each_piece_once(histogram, small_share, groups):
     planned_sequences(histogram, 60, small_share, groups)
