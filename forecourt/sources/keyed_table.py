@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from forecourt.operators.dedup import first_per_key
 from forecourt.operators.joins import having_key_in, lacking_key_in, stack
 from forecourt.sources.folders import Folder
-from forecourt.sources.table import MOST_COMMITS, Table
+from forecourt.sources.table import MOST_COMMITS, Commit, Table
 
 PARTITIONS = 8
 _SLOTS = 4096
@@ -19,8 +19,9 @@ _MOST_LISTED_SLOTS = 256
 class KeyedTable(Table):
     """A table whose rows are filed under one of 4,096 slots by their `keys`.
 
-    Each write has a subfolder per partition of the slots, and its files are sorted by slot. Looking up a few keys
-    opens only their partitions, and in those Parquet's statistics skip the pages of the other slots.
+    All files are sorted by slot, so that Parquet's statistics skip the pages of the slots that a lookup does not ask
+    for. The bulk of the table, its last replacement or compaction, also has a subfolder per partition of the slots, and
+    only those in question are opened. The few appends since are not worth dividing.
     """
 
     def __init__(
@@ -40,10 +41,8 @@ class KeyedTable(Table):
             return self.read()
         wanted = wanted.to(StructType([self.schema[key] for key in self.keys]))
         slots = wanted.select(F.collect_set(self._slot())).first()[0]
-        names = sorted({f"part={slot % PARTITIONS}" for slot in slots})
-        folders = (f"{self.path}/{commit.name}/{name}" for commit in self.live_commits() for name in names)
-        slotted = StructType([*self.schema, StructField("slot", IntegerType())])
-        stored = self._scan([folder for folder in folders if Folder(self.spark, folder).exists()], slotted)
+        folders = [folder for commit in self.live_commits() for folder in self._folders_of(commit, slots)]
+        stored = self._scan(folders, StructType([*self.schema, StructField("slot", IntegerType())]))
         if len(slots) <= _MOST_LISTED_SLOTS:
             stored = stored.where(F.col("slot").isin(slots))
         return having_key_in(stored.drop("slot"), wanted.distinct(), self.keys)
@@ -55,9 +54,19 @@ class KeyedTable(Table):
     def _slot(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(_SLOTS))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        slotted = rows.withColumn("slot", self._slot()).withColumn("part", F.col("slot") % PARTITIONS)
-        return slotted.hint("rebalance", "part").sortWithinPartitions("part", "slot").write.partitionBy("part")
+    def _folders_of(self, commit: Commit, slots: list[int]) -> list[str]:
+        root = f"{self.path}/{commit.name}"
+        if not commit.replaces:
+            return [root]
+        wanted = {f"part={slot % PARTITIONS}" for slot in slots}
+        return [f"{root}/{name}" for name in Folder(self.spark, root).names() if name in wanted]
+
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        slotted = rows.withColumn("slot", self._slot())
+        if mode == "append":
+            return slotted.sortWithinPartitions("slot").write
+        divided = slotted.withColumn("part", F.col("slot") % PARTITIONS).hint("rebalance", "part")
+        return divided.sortWithinPartitions("part", "slot").write.partitionBy("part")
 
 
 class RevisedTable:

@@ -111,14 +111,14 @@ class Table:
             return self.spark.createDataFrame([], schema).where("false")
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write
 
     def _write(self, rows: DataFrame, mode: str, source_version: int, version: int | None = None) -> None:
         version = version or max((commit.version for commit in self._attempts()), default=0) + 1
         name = f"v{version:06d}-{mode}" + (f"-from-v{source_version:06d}" if source_version else "")
         folder = NewFolder(self.spark, f"{self.path}/{name}")
-        writer = self._writer(rows.select(*map(quoted, self.schema.names)).to(self.schema))
+        writer = self._writer(rows.select(*map(quoted, self.schema.names)).to(self.schema), mode)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.uri)
 
         if mode == "replace":

@@ -1,7 +1,9 @@
 """Incremental jobs end at the batch result whatever the order, repeats and stops on the way."""
 
 from datetime import date, datetime
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -55,17 +57,18 @@ def test_a_derived_table_drops_emptied_groups_and_survives_folding(spark, tmp_pa
         assert_same_rows(balances.read(), open_balances(source.read()))
 
 
-def test_a_one_row_update_reads_and_writes_one_partition_and_old_writes_expire(spark, tmp_path):
+def test_a_one_row_update_reads_one_partition_writes_one_row_and_old_writes_expire(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], most_commits=2)
     table.replace(spark.range(1000).selectExpr("id AS key", "0 AS value"))
     assert len(list(tmp_path.glob("v000001-*/part=*"))) == PARTITIONS
     for value in range(1, 8):
         change = spark.range(1).selectExpr("7 AS key", f"{value} AS value")
         stored = table.rows_of(change)
-        assert len({path.split("/")[-2] for path in stored.inputFiles()}) == 1
+        opened = [pq.read_metadata(urlparse(file).path).num_rows for file in stored.inputFiles()]
+        assert sum(opened) < 1.5 * 1000 / PARTITIONS
         assert_same_rows(stored, [(7, value - 1)])
         table.revise(change, value)
-        assert len(list(tmp_path.glob(f"v{value + 1:06d}-append*/part=*"))) == 1
+        assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob(f"v{value + 1:06d}-append*/part-*")) == 1
         assert len(list(Table(spark, str(tmp_path), "key bigint").live_commits())) <= 3
         assert len(list(tmp_path.glob("v*"))) <= 6
     assert_same_rows(table.read(), [(key, 7 * (key == 7)) for key in range(1000)])
