@@ -8,7 +8,7 @@ beside their documents, nothing is shuffled and no posting list grows with the c
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StructType
 
 from forecourt.llm.batches import lists_of, map_texts, text_function
-from forecourt.llm.trigram_query import AllOf, Query, required_trigrams, trigrams_in
+from forecourt.llm.trigram_query import Query, evaluate, required_trigrams, trigrams_in
 
 PLACEHOLDER = "[REDACTED]"
 
@@ -72,7 +72,7 @@ def search(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     candidates = F.array(*(everyone if query is None else _matching(query) for query in queries))
     rows = index.select(candidates.alias("candidates"), "rows").select("candidates", F.posexplode("rows"))
     chosen = F.array(*(F.array_contains(F.col("candidates")[number], F.col("pos")) for number in range(len(rules))))
-    findings = text_function(partial(_verify, tuple(rules)), _FINDINGS)("col.text", chosen)
+    findings = text_function(partial(_verify_chosen, tuple(rules)), _FINDINGS)("col.text", chosen)
     return rows.select(F.col("col").alias("row"), findings.alias("findings")).select("row", "findings.*")
 
 
@@ -82,7 +82,7 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     Null and empty texts have no spans, and long ones are read whole. Repeated rows and null ids each get their own
     result, other columns are ignored, and no rows give no rows.
     """
-    return _search_once(docs.select("doc_id", "text"), rules).select("row.doc_id", "spans")
+    return search(_segments(docs.select("doc_id", "text"), _wanted(rules)), rules).select("row.doc_id", "spans")
 
 
 def redact(
@@ -91,23 +91,29 @@ def redact(
     """All rows with all their columns, with what `scan` finds replaced in `text`.
 
     In a changed row, each column in `recount` is computed anew from the text. Other rows stay exactly as they are.
+
+    Here each segment is indexed, searched and dropped in one step, so whole rows need not pass through Python.
     """
+    queries = [required_trigrams(rule.pattern) for rule in rules]
+    findings = text_function(partial(_search_segment, tuple(rules), queries, _wanted(rules)), _FINDINGS)("text")
     row, redacted = F.col("row"), F.col("redacted")
     for name, derive in {"text": lambda text: text, **(recount or {})}.items():
         row = row.withField(name, F.when(redacted.isNull(), F.col("row")[name]).otherwise(derive(redacted)))
-    return _search_once(docs, rules).select(row.alias("row")).select("row.*")
+    searched = docs.select(F.struct("*").alias("row"), findings["redacted"].alias("redacted"))
+    return searched.select(row.alias("row")).select("row.*")
 
 
-def _search_once(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    wanted = {trigram for rule in rules for trigram in trigrams_in(required_trigrams(rule.pattern))}
-    return search(_segments(docs, [int.from_bytes(trigram) for trigram in wanted]), rules)
+def _wanted(rules: Sequence[Rule]) -> list[int]:
+    return [int.from_bytes(trigram) for rule in rules for trigram in trigrams_in(required_trigrams(rule.pattern))]
 
 
 def _matching(query: Query) -> Column:
     """The numbers of a segment's rows that satisfy the query."""
-    if isinstance(query, bytes):
-        return F.coalesce(F.try_element_at("postings", F.lit(int.from_bytes(query))), F.array())
-    return reduce(F.array_intersect if isinstance(query, AllOf) else F.array_union, map(_matching, query.parts))
+
+    def postings_of(trigram: int) -> Column:
+        return F.coalesce(F.try_element_at("postings", F.lit(trigram)), F.array())
+
+    return evaluate(query, postings_of, F.array_intersect, F.array_union)
 
 
 def _segments(docs: DataFrame, only: list[int] | None) -> DataFrame:
@@ -117,6 +123,27 @@ def _segments(docs: DataFrame, only: list[int] | None) -> DataFrame:
 
 
 def _index_segment(only: list[int] | None, texts: list[bytes], batch: pa.RecordBatch) -> dict:
+    trigrams, numbers = _postings(only, texts)
+    return {
+        "rows": lists_of(batch.to_struct_array(), [len(batch)]),
+        "postings": pa.MapArray.from_arrays([0, len(trigrams)], trigrams, numbers),
+    }
+
+
+def _search_segment(rules: Sequence[Rule], queries: list[Query], only: list[int], texts: list[bytes]) -> dict:
+    postings = dict(zip(*(part.to_pylist() for part in _postings(only, texts))))
+    chosen = np.zeros((len(texts), len(rules)), bool)
+    for number, query in enumerate(queries):
+        if query is None:
+            candidates = range(len(texts))
+        else:
+            candidates = evaluate(query, lambda trigram: set(postings.get(trigram, ())), set.intersection, set.union)
+        chosen[list(candidates), number] = True
+    return _verify(rules, texts, chosen)
+
+
+def _postings(only: list[int] | None, texts: list[bytes]) -> tuple[pa.Array, pa.ListArray]:
+    """The texts' distinct trigrams, or those among `only`, and for each the numbers of the texts that hold it."""
     # No pattern asks for a byte that UTF-8 lacks, so the trigrams that span two texts do no harm.
     joined = b"\xff".join([b"", *texts, b"\xff"]).lower()
     trigrams = np.ndarray(len(joined) - 3, ">u4", joined, strides=1) & 0xFFFFFF
@@ -124,17 +151,18 @@ def _index_segment(only: list[int] | None, texts: list[bytes], batch: pa.RecordB
     owners = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), places, "right")
     postings = np.unique(trigrams[places].astype(np.int64) << 32 | owners, return_counts=True)[0]
     keys, lengths = np.unique(postings >> 32, return_counts=True)
-    numbers = lists_of((postings & 0xFFFFFFFF).astype(np.int32), lengths)
-    return {
-        "rows": lists_of(batch.to_struct_array(), [len(batch)]),
-        "postings": pa.MapArray.from_arrays([0, len(keys)], pa.array(keys, pa.int32()), numbers),
-    }
+    return pa.array(keys, pa.int32()), lists_of((postings & 0xFFFFFFFF).astype(np.int32), lengths)
+
+
+def _verify_chosen(rules: Sequence[Rule], texts: list[bytes], chosen: pa.ListArray) -> dict:
+    return _verify(rules, texts, chosen.flatten().to_numpy(zero_copy_only=False).reshape(len(texts), -1))
 
 
-def _verify(rules: Sequence[Rule], texts: list[bytes], chosen: pa.Array) -> dict:
+def _verify(rules: Sequence[Rule], texts: list[bytes], chosen: np.ndarray) -> dict:
+    """Run on each text the rules that its row of `chosen` marks."""
     patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
     all_spans, redacted = [], []
-    for encoded, flags in zip(texts, chosen.flatten().to_numpy(zero_copy_only=False).reshape(len(texts), -1)):
+    for encoded, flags in zip(texts, chosen):
         text = encoded.decode(errors="replace")
         spans = sorted(
             (match.start(), number, match.end())

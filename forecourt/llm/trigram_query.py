@@ -5,7 +5,8 @@ ASCII case. The pattern's structure comes from Python's own parser.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from re import _parser as syntax
 from typing import NamedTuple
 
@@ -49,6 +50,14 @@ def trigrams_in(query: Query) -> set[bytes]:
     return set().union(*map(trigrams_in, query.parts)) if query else set()
 
 
+def evaluate(query: Query, postings_of: Callable[[int], object], intersect: Callable, unite: Callable) -> object:
+    """Combine the postings of a query's trigrams, each looked up as the number that its bytes spell."""
+    if isinstance(query, bytes):
+        return postings_of(int.from_bytes(query))
+    parts = (evaluate(part, postings_of, intersect, unite) for part in query.parts)
+    return reduce(intersect if isinstance(query, AllOf) else unite, parts)
+
+
 def _sequence(items: Iterable[tuple]) -> _Facts:
     """Neighbouring parts with few strings are multiplied out; each such stretch must occur in the text."""
     stretch, required, whole = frozenset([b""]), [], True

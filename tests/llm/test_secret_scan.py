@@ -94,6 +94,7 @@ def test_a_stored_index_answers_later_rules(spark, tmp_path):
     found = secret_scan.search(spark.read.parquet(str(tmp_path / "index")))
     expected = [(kind, kind, 2, 2 + len(secret), "é [REDACTED] é") for kind, secret in EXAMPLES.items()]
     assert_same_rows(found.selectExpr("row.kind AS planted", "inline(spans)", "redacted"), expected)
+    assert_same_rows(secret_scan.redact(docs), [(kind, "é [REDACTED] é") for kind in EXAMPLES])
 
 
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark, tmp_path):
