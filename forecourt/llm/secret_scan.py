@@ -1,7 +1,7 @@
 """Finding and redacting credentials through a trigram inverted index.
 
 The index is partitioned by document: each of its rows is a segment of half a megabyte of documents together with
-their postings. Each rule's pattern yields a Boolean trigram query, Spark intersects and unites the postings by it, and
+their postings. Each rule's pattern yields a Boolean trigram query, postings are intersected and united by it, and
 the pattern runs only on the candidates. A rule without mandatory trigrams runs on every text. Because postings lie
 beside their documents, nothing is shuffled and no posting list grows with the corpus, however common its trigram.
 """
