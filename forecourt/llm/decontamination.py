@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import lists_of, map_texts
@@ -53,6 +53,11 @@ class Seeds:
         """How many words before a seed a window that holds it can begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def windows(self) -> list[int]:
+        """The windows around a seed, each with a bit for every place of the seed's context that it covers."""
+        return [((1 << self.window) - 1) << shift for shift in range(self.reach + 1)]
+
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """One row for each alignment of a document with a benchmark item (`item_id`, `text`) that holds an overlap.
@@ -60,29 +65,19 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> D
     The overlap runs from word `start` of the document, counted from 0, for `words` words, and from word `item_start`
     of the item, which has `item_words`. Items with equal texts count once, under their smallest id.
     """
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("id"))
-    tests = materialize(_seed_rows(items, seeds, None))
-    training = _seed_rows(docs.select(F.col("doc_id").alias("id"), "text"), seeds, _bloom_filter(tests))
-    hits = training.alias("doc").join(tests.alias("item"), "seed")
-
-    ours, theirs = F.col("doc.context"), F.col("item.context")
-    agreeing = sum(
-        F.when((ours[place] == theirs[place]) & (ours[place] != _NO_WORD), 1 << place).otherwise(0).cast("long")
-        for place in range(seeds.reach + seeds.window)
-    )
-    compared = hits.select(
+    training, tests = _both_sides(docs, F.col("doc_id"), benchmark, seeds)
+    compared = training.join(tests, "seed").select(
         F.col("doc.id").alias("doc_id"),
         F.col("item.id").alias("item_id"),
         F.col("item.words").alias("item_words"),
         (F.col("doc.position") - F.col("item.position")).alias("diagonal"),
         (F.col("doc.position") - seeds.reach).alias("origin"),
-        agreeing.alias("agreeing"),
+        _agreeing(seeds).alias("agreeing"),
     )
 
-    windows = [((1 << seeds.window) - 1) << shift for shift in range(seeds.reach + 1)]
     equal = F.col("agreeing").bitwiseAND(F.col("window"))
-    needed = F.least("item_words", F.lit(seeds.window - seeds.substitutions))
-    verified = compared.withColumn("window", F.explode(F.lit(windows))).where(F.bit_count(equal) >= needed)
+    windows = compared.withColumn("window", F.explode(F.lit(seeds.windows)))
+    verified = windows.where(_is_overlap(equal, F.col("item_words"), seeds))
 
     start = F.min(F.col("origin") + F.bit_count(equal.bitwiseAND(-equal) - 1))
     end = F.max(F.col("origin") + F.length(F.bin(equal)))
@@ -116,9 +111,41 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """The whole rows that `contamination` finds clean."""
-    contaminated = materialize(overlaps(docs, benchmark, seeds).select("doc_id").distinct())
-    return lacking_key_in(docs.select("doc_id", F.struct("*").alias("row")), contaminated, ["doc_id"]).select("row.*")
+    """The whole rows whose own text has no overlap, also where a row with the same id, or with none, has one.
+
+    A seed is settled by its first verified hit, so a passage that many items share does not multiply the rows.
+    """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("digest"))
+    training, tests = _both_sides(docs, identity, benchmark, seeds)
+
+    def overlaps_in(window: Column) -> Column:
+        return _is_overlap(_agreeing(seeds).bitwiseAND(window), F.col("item.words"), seeds)
+
+    verified = (F.col("doc.seed") == F.col("item.seed")) & F.exists(F.lit(seeds.windows), overlaps_in)
+    contaminated = materialize(training.join(tests, verified, "left_semi").select("id").distinct())
+    rows = docs.select(identity.alias("id"), F.struct("*").alias("row"))
+    return lacking_key_in(rows, contaminated, ["id"]).select("row.*")
+
+
+def _both_sides(docs: DataFrame, identity: Column, benchmark: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame]:
+    """The seeds of the documents that may be in the benchmark, as `doc`, and all of the benchmark's, as `item`."""
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("id"))
+    tests = materialize(_seed_rows(items, seeds, None))
+    training = _seed_rows(docs.select(identity.alias("id"), "text"), seeds, _bloom_filter(tests))
+    return training.alias("doc"), tests.alias("item")
+
+
+def _agreeing(seeds: Seeds) -> Column:
+    """A bit for each place around a hit at which the document and the item have the same word."""
+    ours, theirs = F.col("doc.context"), F.col("item.context")
+    return sum(
+        F.when((ours[place] == theirs[place]) & (ours[place] != _NO_WORD), 1 << place).otherwise(0).cast("long")
+        for place in range(seeds.reach + seeds.window)
+    )
+
+
+def _is_overlap(equal: Column, item_words: Column, seeds: Seeds) -> Column:
+    return F.bit_count(equal) >= F.least(item_words, F.lit(seeds.window - seeds.substitutions))
 
 
 def _seed_rows(texts: DataFrame, seeds: Seeds, bloom_filter: Broadcast | None) -> DataFrame:

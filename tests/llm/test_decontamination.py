@@ -36,8 +36,10 @@ def test_overlaps_are_those_of_trying_every_alignment(spark, tmp_path):
     ]
     assert 40 < len(expected) < 160
     data_dir = write_corpus(tmp_path, rows, benchmark=items)
-    tables = (queries.read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    tables = [queries.read_table(spark, data_dir, name) for name in ("documents", "benchmark")]
     assert_same_rows(decontamination.overlaps(*tables), expected)
+    clean = {row[:1] for row in rows} - {overlap[:1] for overlap in expected}
+    assert_same_rows(decontamination.decontaminate(*tables).select("doc_id"), list(clean))
 
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_stay_clean(spark, tmp_path):
@@ -61,3 +63,14 @@ def test_an_empty_benchmark_removes_nothing(spark, tmp_path):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         decontamination.Seeds(masks=("111111",))
+
+
+def test_only_the_rows_that_hold_a_passage_go_however_many_items_share_it(spark, tmp_path):
+    chance = random.Random(2)
+    template = prose(chance, 15, "bb")
+    benchmark = [(number, f"{template} {prose(chance, 10, 'bb')}") for number in range(300)]
+    clean = [document(doc_id, prose(chance, 30)) for doc_id in (None, 1, 1000)]
+    leaks = [document(doc_id, f"{prose(chance, 5)} {template}") for doc_id in (None, *range(300))]
+    data_dir = write_corpus(tmp_path, clean + leaks, benchmark=benchmark)
+    tables = (queries.read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    assert_same_rows(decontamination.decontaminate(*tables).select("doc_id", "text", "lang", "source"), clean)
