@@ -83,7 +83,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE) -> DataFrame:
-    """The whole rows whose text is in a learned language with at least the given confidence."""
+    """The whole rows whose text is in a learned language with at least the given confidence.
+
+    A model that learned no language has no evidence against any text, so only those without a letter go.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER.pattern))
     result = prediction(F.col("text"), model)
     return docs.where((result["lang_pred"] != UNDETERMINED) & (result["score"] >= least_score))
 
