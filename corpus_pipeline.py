@@ -15,7 +15,7 @@ from forecourt.sources.scratch import scratch_folder, short_lived_scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the documents that name one, and drop the texts that are in none of them.
 
-    Null texts and those without a letter go; if no document names a language, all go. A null `lang` alone does no harm.
+    Null texts and those without a letter go; if no document names a language, only those. A null `lang` does no harm.
     """
     return language.keep_identified(docs, language.train(docs))
 
@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark, with all rows of their id. Null and empty texts stay."""
+    """Drop the rows whose own text holds a passage of the benchmark, whatever their id. Null and empty texts stay."""
     return decontamination.decontaminate(docs, read_table(spark, data_dir, "benchmark"))
 
 
