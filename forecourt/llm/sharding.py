@@ -3,7 +3,8 @@
 The first pass scatters the rows into buckets by a seeded hash of id and text. The second loads one bucket at a time,
 permutes it by Fisher-Yates and writes it. The buckets in turn are then a random permutation of the whole corpus.
 
-A census of 16 bytes per row comes first. It sizes the buckets and tells each where it begins in the corpus.
+A census of 16 bytes per row comes first. It sizes the buckets, tells each where it begins in the corpus and finds the
+repeated rows, whose copies get hashes of their own so that no number of them overfills a bucket.
 """
 
 import random
@@ -13,17 +14,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from forecourt.operators.joins import having_key_in, lacking_key_in
+from forecourt.operators.skew import crowded_keys, spread
+from forecourt.sources.catalog import quoted
 from forecourt.sources.scratch import materialize
 
 BUCKET_BYTES = 32 << 20
 
-# What a row is taken to weigh in memory besides its text.
+# What a row is taken to weigh in memory besides its string and binary columns.
 _ROW_BYTES = 200
 _ROWS_PER_BATCH = 1000
+_COPIES_PER_BLOCK = 10_000
 
 
 def shuffle(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -32,12 +37,10 @@ def shuffle(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUC
     Shards differ by at most one row. The order depends on the seed, the bucket size and the data, but not on how the
     rows were partitioned, so a task that is run again gives the same rows. Each partition is one bucket, in order.
 
-    Copies of a text scatter like any other rows. Null, empty and long texts are kept, and so are null ids and
-    repeated rows; the latter share a bucket. Earlier `shard` and `slot` columns are replaced. No rows give no rows.
+    Copies of a text and repeated rows scatter like any others. Null, empty and long texts are kept, and so are null
+    ids. Earlier `shard` and `slot` columns are replaced. No rows give no rows.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    census = materialize(docs.select(draw, weight.alias("weight")))
+    drawn, census = _draw(docs.drop("shard", "slot"), seed)
     buckets = max(shards, -(-(census.agg(F.sum("weight")).first()[0] or 0) // bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
 
@@ -46,9 +49,8 @@ def shuffle(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUC
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     starts = docs.sparkSession.sparkContext.broadcast(np.cumsum(sizes) - sizes)
 
-    scattered = docs.drop("shard", "slot").select(draw, F.struct("*").alias("row")).select("*", bucket)
-    loaded = scattered.repartitionById(buckets, "bucket")
-    columns = StructType([scattered.schema["row"], StructField("position", LongType())])
+    loaded = drawn.select("*", bucket).repartitionById(buckets, "bucket")
+    columns = StructType([drawn.schema["row"], StructField("position", LongType())])
     permuted = loaded.mapInArrow(partial(_permute_bucket, seed, starts), columns)
 
     rows = max(1, int(sizes.sum()))
@@ -79,6 +81,36 @@ def fisher_yates(size: int, generator: random.Random) -> list[int]:
     return order
 
 
+def _draw(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each whole `row` with a random `draw` of its own, and the census of each draw's `weight`."""
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    drawn = docs.select(draw.alias("draw"), _weight(docs).alias("weight"), F.struct("*").alias("row"))
+    census = materialize(drawn.drop("row"))
+    if (shared := crowded_keys(census, ["draw"], most_rows=1)) is not None:
+        copies = _draw_per_copy(having_key_in(drawn, shared, ["draw"]))
+        drawn = lacking_key_in(drawn, shared, ["draw"]).union(copies)
+        census = materialize(lacking_key_in(census, shared, ["draw"]).union(copies.drop("row")))
+    return drawn.drop("weight"), census
+
+
+def _weight(docs: DataFrame) -> Column:
+    """The bytes that a row takes in a bucket."""
+    sizes = (F.octet_length(quoted(name)) for name, kind in docs.dtypes if kind in ("string", "binary"))
+    return sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(_ROW_BYTES).cast("long"))
+
+
+def _draw_per_copy(repeats: DataFrame) -> DataFrame:
+    """New draws from all columns and the number of the copy.
+
+    Equal rows are folded into a count before the shuffle and unfolded in blocks, so no task handles all of them.
+    """
+    folded = materialize(repeats.groupBy(F.xxhash64("draw", F.to_json("row")).alias("draw"), "weight", "row").count())
+    blocks = folded.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_BLOCK))))
+    numbers = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_BLOCK - 1), "count"))
+    copies = spread(blocks, "draw", "first").withColumn("copy", F.explode(numbers))
+    return copies.select(F.xxhash64("draw", "copy").alias("draw"), "weight", "row")
+
+
 def _permute_bucket(seed: int, starts: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A bucket's rows with their `position` in the corpus. They are sorted first, as they arrive in any order."""
     if not (parts := list(batches)):

@@ -41,3 +41,27 @@ def test_the_order_is_random_but_follows_only_from_the_seed(spark, tmp_path):
     order = np.array([row["doc_id"] for row in stored])
     assert abs(np.corrcoef(order, np.arange(3000))[0, 1]) < 0.06
     assert 0.47 < (np.diff(order) > 0).mean() < 0.53
+
+
+def test_repeated_rows_scatter_over_all_buckets(spark):
+    docs = spark.range(36_000).selectExpr(
+        "if(id < 13000, NULL, id) AS doc_id",
+        "if(id < 13000, 'a copy', string(id)) AS text",
+        "map('visit', if(id < 12000, 0, id)) AS copy",
+    )
+    options = {"shards": 4, "bucket_bytes": 800_000}
+    placed = sharding.shuffle(docs, **options).selectExpr("doc_id", "text", "copy.visit", "shard", "slot")
+    rows = placed.selectExpr("*", "spark_partition_id() AS bucket").collect()
+    assert_same_rows([row[:3] for row in rows], docs.select("doc_id", "text", "copy.visit"))
+    assert sorted(row[3:5] for row in rows) == [(shard, slot) for shard in range(4) for slot in range(9000)]
+    copies = Counter(row.bucket for row in rows if row.doc_id is None)
+    assert len(copies) == 10 and max(copies.values()) < 1500
+
+    again = sharding.shuffle(docs.repartition(5), **options).select("doc_id", "text", "copy.visit", "shard", "slot")
+    assert set(map(tuple, again.collect())) == {row[:5] for row in rows}
+
+
+def test_wide_columns_beside_the_text_count_towards_a_bucket(spark):
+    docs = spark.range(100).selectExpr("id AS doc_id", "'' AS text", "repeat('x', 9800) AS `raw.html`")
+    buckets = sharding.shuffle(docs, shards=1, bucket_bytes=200_000).selectExpr("spark_partition_id()")
+    assert len(set(buckets.collect())) == 5
