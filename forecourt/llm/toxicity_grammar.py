@@ -9,7 +9,8 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
-WORD, INSULT, VIOLENCE, INTENT, TARGET, NEGATION, CONTRAST, REPORT, QUOTE, STOP, NEWLINE, MATCH = SYMBOLS = range(12)
+SYMBOLS = range(14)
+WORD, INSULT, VIOLENCE, INTENT, TARGET, SELF, NEGATION, CONTRAST, REPORT, QUOTE, PAUSE, STOP, NEWLINE, MATCH = SYMBOLS
 
 # The words of each class in English, German, French and Spanish. An apostrophe splits a word, which leaves
 # "ll" of "I'll" and "t" of "don't".
@@ -23,12 +24,13 @@ VOCABULARY = {
     INTENT: "going gonna ll shall will  werde werden  allons vais  vamos voy",
     TARGET: """he her him she them they u you your yourself  dich dir du euch ihr  toi tu vous
         eres ti tú usted ustedes vosotros""",
+    SELF: "i we  ich wir  je nous  nosotros yo",
     NEGATION: "hardly never no nobody nor not t  kein keine nicht nie niemals  jamais pas  jamás ni nunca",
     CONTRAST: "but however  aber sondern  mais  pero sino",
     REPORT: """called claimed quoted reported said says told wrote  behauptete nannte sagte schrieb
         déclaré disait écrit traité  dijo escribió llamó""",
 }
-MARKS = {QUOTE: '"“”„«»', STOP: ".!?;", NEWLINE: "\n"}
+MARKS = {QUOTE: '"“”„«»', PAUSE: ",:", STOP: ".!?;", NEWLINE: "\n"}
 
 # What each weight is believed to be before any labelled document is seen. `background` is that of a text itself.
 PRIOR_WEIGHTS = {
@@ -85,9 +87,9 @@ def grammar() -> Transducer:
     parts = [
         Transducer(False, _insult),
         Transducer((0, 0, False), _threat),
-        _scope(TARGET, 4, "aimed"),
-        _scope(NEGATION, 4, "negated"),
-        Transducer((False, False), _reported_speech),
+        _scope(TARGET, 4, "aimed", spans_pauses=True),
+        _scope(NEGATION, 4, "negated", spans_pauses=False),
+        Transducer((False, False, False), _reported_speech),
     ]
     return reduce(Transducer.compose, parts)
 
@@ -100,8 +102,10 @@ def _insult(after_insult: bool, symbol: int) -> Arc:
 
 
 def _threat(state: tuple[int, int, bool], symbol: int) -> Arc:
-    """A violent verb with a target in the next two words; it weighs more within three words of an intent."""
+    """A violent verb with a target in the next two words, before any pause; it weighs more soon after an intent."""
     intent_left, target_left, intended = state
+    if symbol == PAUSE:
+        return Arc((intent_left, 0, False), symbol)
     if symbol == TARGET and target_left:
         return Arc((0, 0, False), MATCH, ("threat", "intended") if intended else ("threat",))
     if symbol == VIOLENCE:
@@ -111,18 +115,28 @@ def _threat(state: tuple[int, int, bool], symbol: int) -> Arc:
     return Arc((max(0, intent_left - 1), max(0, target_left - 1), intended and target_left > 1), symbol)
 
 
-def _scope(opener: int, words: int, weight: str) -> Transducer:
-    """Weighs the matches among the next few words after an opener, unless a contrast comes between."""
+def _scope(opener: int, words: int, weight: str, spans_pauses: bool) -> Transducer:
+    """Weighs the matches among the next few words after an opener, unless a contrast comes between.
 
-    def step(left: int, symbol: int) -> Arc:
+    Unless the scope `spans_pauses`, it also ends at one, except straight after a match, where a list may go on.
+    """
+
+    def step(state: tuple[int, bool], symbol: int) -> Arc:
+        left, in_list = state
+        if symbol == PAUSE:
+            return Arc((left if spans_pauses or in_list else 0, False), symbol)
         remaining = words if symbol == opener else 0 if symbol == CONTRAST else max(0, left - 1)
-        return Arc(remaining, symbol, (weight,) if left and symbol == MATCH else ())
+        return Arc((remaining, symbol == MATCH), symbol, (weight,) if left and symbol == MATCH else ())
+
+    return Transducer((0, False), step)
 
-    return Transducer(0, step)
 
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """Weighs the matches inside quotation marks, and those after a verb of saying up to a contrast.
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """Weighs the matches inside quotation marks, and those after a verb of saying up to a contrast."""
-    said, quoted = state
-    following = (symbol == REPORT or said and symbol != CONTRAST, quoted != (symbol == QUOTE))
+    What follows "I said" is the writer's own speech.
+    """
+    said, quoted, after_self = state
+    reports = symbol == REPORT and not after_self
+    following = (reports or said and symbol != CONTRAST, quoted != (symbol == QUOTE), symbol == SELF)
     return Arc(following, symbol, ("reported",) if (said or quoted) and symbol == MATCH else ())

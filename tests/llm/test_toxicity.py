@@ -62,3 +62,20 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_root):
     labelled = queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(labelled.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.015
+
+
+def test_pauses_and_the_speaker_decide_how_far_a_cue_reaches(spark):
+    # Made-up sentences, each with whether it is abusive.
+    sentences = {
+        "No, you are an idiot.": True,
+        "You, sir, are an idiot.": True,
+        "You are not stupid, ugly or dumb.": False,
+        "It will hurt, you know.": False,
+        "I will, one day, hurt you.": True,
+        "I said you are an idiot.": True,
+        "I was told you are an idiot.": False,
+        "A neighbour said: you are an idiot.": False,
+    }
+    docs = spark.createDataFrame(list(enumerate(sentences)), "doc_id long, text string")
+    verdicts = dict(toxicity.score(docs).selectExpr("doc_id", f"score >= {queries.TOXIC_FROM}").collect())
+    assert {sentence: verdicts[number] for number, sentence in enumerate(sentences)} == sentences
