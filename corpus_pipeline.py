@@ -57,6 +57,8 @@ def run(spark: SparkSession, data_dir: str, until: str | None = None) -> DataFra
 
     Each result is written as Parquet to the cluster's shared folder and read back; a stage's working files then go.
     """
+    if until is not None and until not in dict(STAGES):
+        raise ValueError(f"There is no stage {until!r}; the stages are {', '.join(dict(STAGES))}")
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         path = f"{scratch_folder(spark, name)}/rows"
