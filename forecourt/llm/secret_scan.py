@@ -40,10 +40,17 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+# An armoured key up to its closing line, with any headers and escaped line breaks; if cut off, its full lines.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[\w\s+/=\\:,.()]|-(?!-))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\s|\\[rn])++[A-Za-z0-9+/=]{40,})*+)"
+)
+
 # The published formats of other common credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("bearer", r"(?i)\bbearer +(?=[a-z._~+/-]*\d)[\w.~+/-]{20,}=*"),
     Rule("url_login", r"\b[a-z]{2,16}://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),

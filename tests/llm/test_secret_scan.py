@@ -102,3 +102,18 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark, tmp_path):
     docs = queries.read_table(spark, write_corpus(tmp_path, [secret, *odd_documents()]), "documents")
     expected = docs.replace(secret[1], 'a [REDACTED]" b [REDACTED]', "text")
     assert_same_rows(secret_scan.redact(docs), expected)
+
+
+def test_a_private_key_is_redacted_with_its_body_however_it_is_written(spark):
+    # The body spells "made up!" in Base64 and is no key.
+    body = "bWFkZSB1cCEg" * 5
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = {
+        "encrypted": f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}\n{end}",
+        "escaped": rf"{begin}\n{body}\n{end}",
+        "cut_off": f"{begin}\r\n{body}\r\n{body}",
+        "block": f"-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n{body}\n=AAAA\n-----END PGP PRIVATE KEY BLOCK-----",
+        "mentioned": begin,
+    }
+    docs = spark.createDataFrame([(form, f"ka {key} lo mi") for form, key in keys.items()], "form string, text string")
+    assert_same_rows(secret_scan.redact(docs), [(form, "ka [REDACTED] lo mi") for form in keys])
