@@ -39,6 +39,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
 def test_a_run_can_end_at_a_named_stage(spark, tmp_path):
     data_dir = write_corpus(tmp_path, [document(1, "ka lo"), document(2, "ka lo"), document(3, "42")])
     assert_same_rows(corpus_pipeline.run(spark, data_dir, until="language_id").select("doc_id"), [(1,), (2,)])
+    with pytest.raises(ValueError, match="no stage"):
+        corpus_pipeline.run(spark, data_dir, until="language")
 
 
 @pytest.mark.parametrize(
