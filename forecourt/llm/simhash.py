@@ -52,7 +52,8 @@ def near_pairs(fingerprints: DataFrame, most_bits: int = MOST_BITS, segment_bits
     far = _cells_within(points, most_bits - most_bits // 2, segment_bits).toDF("a", "cell")
     near = _cells_within(points, most_bits // 2, segment_bits).toDF("b", "cell")
     verified = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits)
-    return far.join(near, "cell").where(verified).select("a", "b").distinct()
+    # Spark sizes the cells by the points that they come from, some fifty times fewer, and would broadcast them.
+    return far.join(near.hint("merge"), "cell").where(verified).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

@@ -8,7 +8,7 @@ import xxhash
 
 from forecourt.llm import queries, simhash
 from tests.llm.corpus import document, lower_ascii, odd_documents, prose, split_words, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def plain_fingerprint(text):
@@ -60,3 +60,11 @@ def test_the_grid_join_finds_exactly_the_near_pairs(spark, most_bits, segment_bi
     expected = [(a, b) for a, b in combinations(sorted(values), 2) if ((a ^ b) % 2**64).bit_count() <= most_bits]
     points = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     assert_same_rows(simhash.near_pairs(points, most_bits, segment_bits), expected)
+
+
+def test_the_grid_cells_are_never_broadcast(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = simhash.near_pairs(spark.range(4).toDF("fingerprint"))
+        assert_same_rows(pairs, combinations(range(4), 2))
+        pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
