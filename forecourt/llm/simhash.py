@@ -88,13 +88,15 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, most_bits: int) ->
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("identity").alias("first")))
 
     links = materialize(near_pairs(classes, most_bits))
+    # There is about a class per document, and as a broadcast table they take many times the size of their files.
+    classes = classes.hint("merge")
     linked = components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
     linked = materialize(linked.select(F.col("node").alias("fingerprint"), "component").join(classes, "fingerprint"))
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
     merged = lookup(linked, heads, ["component"], "inner").select("fingerprint", "head")
 
     firsts = classes.join(merged, "fingerprint", "left").withColumn("first", F.coalesce("head", "first"))
-    return lookup(prints, firsts.drop("head"), ["fingerprint"])
+    return lookup(prints, firsts.drop("head").hint("merge"), ["fingerprint"])
 
 
 def _identity() -> Column:

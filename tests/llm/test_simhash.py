@@ -68,3 +68,12 @@ def test_the_grid_cells_are_never_broadcast(spark, capsys):
         assert_same_rows(pairs, combinations(range(4), 2))
         pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_documents_get_their_groups_without_a_broadcast_of_all_fingerprints(spark, capsys):
+    docs = spark.range(6).selectExpr("id AS doc_id", "concat('text ', id % 3) AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        groups = simhash.near_duplicates(docs).select("doc_id", "component_id")
+        assert_same_rows(groups, [(number, number % 3) for number in range(6)])
+        groups.explain()
+    assert "BroadcastHashJoin [coalesce(fingerprint" not in capsys.readouterr().out
