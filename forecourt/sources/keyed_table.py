@@ -14,6 +14,8 @@ from forecourt.sources.table import MOST_COMMITS, Commit, Table
 PARTITIONS = 8
 _SLOTS = 4096
 _MOST_LISTED_SLOTS = 256
+# Picking out the rows of a batch that is this large against the table moves more data than it saves.
+_LARGE_SHARE = 0.25
 
 
 class KeyedTable(Table):
@@ -47,6 +49,14 @@ class KeyedTable(Table):
             stored = stored.where(F.col("slot").isin(slots))
         return having_key_in(stored.drop("slot"), wanted.distinct(), self.keys)
 
+    def is_large_share(self, rows: DataFrame) -> bool:
+        """Whether the rows are so many that going through the whole table costs only a small multiple of them."""
+        return rows.count() >= _LARGE_SHARE * self.read().count()
+
+    def rows_covering(self, wanted: DataFrame) -> DataFrame:
+        """At least the `rows_of` the wanted keys: just those for a small batch, all rows for a large one."""
+        return self.read() if not self.version or self.is_large_share(wanted) else self.rows_of(wanted)
+
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the distinct rows that are not stored yet, so that a replayed batch adds nothing."""
         self.append(lacking_key_in(rows.distinct(), self.rows_of(rows), self.schema.names))
@@ -65,7 +75,7 @@ class KeyedTable(Table):
         slotted = rows.withColumn("slot", self._slot())
         if mode == "append":
             return slotted.sortWithinPartitions("slot").write
-        divided = slotted.withColumn("part", F.col("slot") % PARTITIONS).hint("rebalance", "part")
+        divided = slotted.withColumn("part", F.col("slot") % PARTITIONS)
         return divided.sortWithinPartitions("part", "slot").write.partitionBy("part")
 
 

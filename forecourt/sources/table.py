@@ -14,6 +14,7 @@ from forecourt.sources.catalog import quoted
 from forecourt.sources.folders import Folder, NewFolder
 
 MOST_COMMITS = 16
+COMPRESSION = "zstd"
 
 _COMMIT_NAME = re.compile(r"v(\d+)-(append|replace)(?:-from-v(\d+))?")
 
@@ -119,7 +120,8 @@ class Table:
         name = f"v{version:06d}-{mode}" + (f"-from-v{source_version:06d}" if source_version else "")
         folder = NewFolder(self.spark, f"{self.path}/{name}")
         writer = self._writer(rows.select(*map(quoted, self.schema.names)).to(self.schema), mode)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.uri)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder.uri, compression=COMPRESSION)
 
         if mode == "replace":
             self._own_superseded.extend((version, earlier) for earlier in self._own_live)

@@ -12,7 +12,6 @@ from forecourt.streaming.runner import LiveResult
 from forecourt.streaming.state import DerivedTable, KeptRows
 
 _LINE = ("vin_key", "year", "customer_id")
-_COUNTED = (*_LINE, "vin", "sign")
 
 
 class LiveServicePriority(LiveResult):
@@ -26,15 +25,16 @@ class LiveServicePriority(LiveResult):
 
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame, addresses: DataFrame):
         super().__init__(spark, path)
-        keyed_tickets = f"{schemas.TICKETS}, ticket_key string, vin_key string, year date"
+        keyed_tickets = f"{schemas.TICKETS}, ticket_key string"
         keyed_lines = f"{SERVICE_PRIORITY_SCHEMA}, vin_key string, year date, customer_id bigint"
+        counted = [match_key("vin").alias("vin_key"), F.trunc("service_date", "year").alias("year")]
+        counted += ["customer_id", "vin", "sign"]
         self._contacts = materialize(contact_details(customers, addresses))
         self._tickets = KeptRows(spark, f"{path}/tickets", keyed_tickets, ["ticket_key"], TICKET_COPY_ORDER)
-        self._report = DerivedTable(self._tickets.changes, f"{path}/report", keyed_lines, _LINE, _COUNTED)
+        self._report = DerivedTable(self._tickets.changes, f"{path}/report", keyed_lines, _LINE, counted)
 
     def add(self, batch: DataFrame) -> None:
-        keys = {"ticket_key": match_key("service_ticket"), "vin_key": match_key("vin")}
-        self._tickets.merge(batch.withColumns(keys).withColumn("year", F.trunc("service_date", "year")))
+        self._tickets.merge(batch.withColumn("ticket_key", match_key("service_ticket")))
         self._report.refresh(self._lines)
         self._tickets.compact()
 

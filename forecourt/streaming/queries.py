@@ -15,6 +15,7 @@ from forecourt.dealer import HALF_YEAR_CLOSE, Dealer
 from forecourt.functions.times import time_literal
 from forecourt.ingest.rehearsal import Rehearsal
 from forecourt.sources.scratch import scratch_folder
+from forecourt.sources.table import COMPRESSION
 from forecourt.streaming.addresses import LiveCustomerAddresses, watch_inbox
 from forecourt.streaming.priority import LiveServicePriority
 from forecourt.streaming.runner import instalments, pooled_file_lookups
@@ -92,7 +93,7 @@ def _replay(follow: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     folders = [scratch_folder(table.sparkSession, "landing") for table in tables]
     for parts in zip(*(instalments(table, INSTALMENTS) for table in tables)):
         for part, folder in zip(parts, folders):
-            part.write.parquet(folder, mode="append")
+            part.write.parquet(folder, mode="append", compression=COMPRESSION)
         follow(*folders).awaitTermination()
 
 

@@ -3,7 +3,8 @@
 Rows arrive months late and can displace a row that has been counted already. No watermark fits that, and Spark's
 streaming aggregations cannot take a row back, so the state is kept in Parquet tables. A batch appends only what it
 changes, and only the groups it touches are computed again. The tables are laid out by key, so a small batch reads
-little of them, and they are compacted as their writes pile up.
+little of them, and they are compacted as their writes pile up. A batch that makes up a large share of the state
+touches most groups anyway, so the result is then computed again in one pass.
 """
 
 from collections.abc import Callable, Sequence
@@ -38,17 +39,24 @@ class KeptRows:
         self._order = order
 
     def merge(self, batch: DataFrame) -> None:
-        offered = first_per_key(batch, self._keys, self._order).withColumn("sign", F.lit(1))
-        if not self.changes.version:
-            self.changes.append(offered)
+        offered = batch.withColumn("sign", F.lit(1))
+        writes = len(list(self.changes.live_commits()))
+        if not writes:
+            self.changes.append(first_per_key(offered, self._keys, self._order))
             return
 
-        rivals = self.changes.rows_of(batch).where(F.col("sign") == 1)
+        rivals = self.changes.rows_covering(batch).where(F.col("sign") == 1).withColumn("sign", F.lit(-1))
+        rivals_first = Window.partitionBy(*self._keys).orderBy("sign", *self._order)
         contest = Window.partitionBy(*self._keys).orderBy(*self._order, "sign")
 
+        # A write holds at most one rival per key, so one place more reaches the first offered row. Spark applies this
+        # limit ahead of the only shuffle too, and a heavily repeated key is never gathered in one task.
+        entries = stack(rivals, offered).withColumn("place", F.row_number().over(rivals_first))
+        shortlist = entries.where(F.col("place") <= writes + 1)
+
         # Where the offered row comes first, the row in second place is the one that was kept until now.
         self.changes.append(
-            stack(rivals.withColumn("sign", F.lit(-1)), offered)
+            first_per_key(shortlist, [*self._keys, "sign"], self._order)
             .withColumns({"place": F.row_number().over(contest), "winner": F.first("sign").over(contest)})
             .where((F.col("winner") == 1) & (F.col("place") <= 2))
         )
@@ -70,10 +78,11 @@ class DerivedTable:
         path: str,
         schema: str,
         group: Sequence[str],
-        inputs: Sequence[str] = ("*",),
+        inputs: Columns = ("*",),
         most_commits: int = MOST_COMMITS,
     ):
         self._source = self._by_group = source
+        self._inputs = inputs
         if not (isinstance(source, KeyedTable) and source.keys == list(group)):
             copied = source.read().select(*inputs).schema
             self._by_group = KeyedTable(source.spark, f"{path}_inputs", copied, group, most_commits)
@@ -86,13 +95,13 @@ class DerivedTable:
         """Catch up with the source. `derive` turns all source rows of some groups into those groups' result rows."""
         source, by_group = self._source, self._by_group
         if by_group is not source and by_group.source_version != source.version:
-            by_group.append(source.read(after=by_group.source_version), source.version)
+            by_group.append(source.read(after=by_group.source_version).select(*self._inputs), source.version)
 
         seen, latest = self._results.source_version, by_group.version
         if seen == latest:
             return
-        if seen:
-            touched = by_group.read(after=seen).select(*by_group.keys)
+        touched = by_group.read(after=seen).select(*by_group.keys)
+        if seen and not by_group.is_large_share(touched):
             self._results.revise(derive(by_group.rows_of(touched)), latest, emptied=touched.distinct())
         else:
             self._results.replace(derive(by_group.read()), latest)

@@ -1,5 +1,6 @@
 """Building inputs and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from unittest import mock
@@ -82,6 +83,20 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def shuffled_rows(spark, work):
+    """The number of rows that Spark writes to shuffles while `work` runs."""
+    context, tracker, group = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    statuses = context._jsc.sc().statusStore()
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in filter(tracker.getStageInfo, stages))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -1,5 +1,6 @@
 """Incremental jobs end at the batch result whatever the order, repeats and stops on the way."""
 
+from collections import Counter
 from datetime import date, datetime
 from urllib.parse import urlparse
 
@@ -18,7 +19,7 @@ from forecourt.streaming.runner import instalments
 from forecourt.streaming.sales import LiveMonthlySales
 from forecourt.streaming.state import DerivedTable, KeptRows
 from forecourt.streaming.visits import LiveEarlyService, LiveEpisodes
-from tests.support import assert_matches_plain_sql, assert_same_rows, stopping_at
+from tests.support import assert_matches_plain_sql, assert_same_rows, shuffled_rows, stopping_at
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -74,6 +75,31 @@ def test_a_one_row_update_reads_one_partition_writes_one_row_and_old_writes_expi
     assert_same_rows(table.read(), [(key, 7 * (key == 7)) for key in range(1000)])
 
 
+def test_a_large_batch_and_the_kept_rows_are_shuffled_once(spark, tmp_path):
+    kept = KeptRows(spark, str(tmp_path), "key bigint, value int", ["key"], ["value"])
+    kept.merge(spark.range(1000).selectExpr("id AS key", "5 AS value"))
+    batch = spark.range(500, 9000, numPartitions=1).selectExpr("least(id, 1499) AS key", "3 AS value")
+    subtotals = 2 * spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 2000 <= shuffled_rows(spark, lambda: kept.merge(batch)) <= 2001 + subtotals
+    changes = [(key, 3, 1) for key in range(500, 1500)] + [(key, 5, -1) for key in range(500, 1000)]
+    assert_same_rows(kept.changes.read(after=1), changes)
+
+
+def test_a_large_batch_replaces_a_derived_table_and_a_small_one_revises_it(spark, tmp_path):
+    kept = KeptRows(spark, str(tmp_path / "kept"), "key int, value int", ["key"], ["value"])
+    counts = DerivedTable(kept.changes, str(tmp_path / "counts"), "value int, held bigint", ["value"], most_commits=1)
+    first, second = ([(key, key) for key in range(start, start + 100)] for start in (0, 100))
+    steps = [([*first, (None, 9)], True), ([(7, 2), (7, 3)], False), ([(7, 1), (None, None)], False), (second, True)]
+    held = {}
+    for batch, replaces in steps:
+        kept.merge(spark.createDataFrame(batch, "key int, value int"))
+        counts.refresh(lambda rows: rows.groupBy("value").agg(F.sum("sign").alias("held")).where("held > 0"))
+        held.update(reversed(batch))
+        assert_same_rows(counts.read(), Counter(held.values()).items())
+        assert next(Table(spark, str(tmp_path / "counts"), "value int").live_commits()).replaces == replaces
+
+
 def test_a_replayed_batch_adds_nothing_to_the_state(spark, tmp_path):
     episodes = LiveEpisodes(spark, str(tmp_path))
     tickets = [(f"T{day}", "V1", 1, "M", date(2025, 1, day), "FIX", LATE) for day in (1, 2)]
