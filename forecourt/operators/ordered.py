@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import Columns
 from forecourt.operators.joins import having_key_in, lacking_key_in
-from forecourt.operators.skew import crowded_keys
+from forecourt.operators.skew import crowded_keys, spread
 from forecourt.sources.scratch import materialize
 
 LONGEST_UNSLICED = 50_000
@@ -103,10 +103,11 @@ def per_key_in_order(
     """Run an ordered calculation for every key, which must not be null.
 
     Short keys are shuffled once and calculated in plain windows. Long keys, if any, are calculated in slices.
+    The short keys stay spread over all partitions, since sorting takes many times the bytes of the compressed shuffle.
     """
     long_keys = crowded_keys(rows, keys, longest_unsliced)
     short_rows = rows if long_keys is None else lacking_key_in(rows, long_keys, keys)
-    short = calculate(short_rows.repartition(*keys), Ordering(keys, order))
+    short = calculate(spread(short_rows, *keys), Ordering(keys, order))
     if long_keys is None:
         return short
     return short.unionByName(calculate(having_key_in(rows, long_keys, keys), SlicedOrdering(keys, order)).drop(SLICE))

@@ -4,12 +4,11 @@ The history holds every version of every address record that was ever delivered.
 `created_at`, however late it arrived.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.dedup import first_per_key
 from forecourt.operators.intervals import best_covering
-from forecourt.operators.joins import stack
 from forecourt.operators.ordered import LONGEST_UNSLICED, Ordering, per_key_in_order
 from forecourt.schemas import VERSION_COLUMNS
 
@@ -112,7 +111,9 @@ def delivery_lateness(history: DataFrame, longest_unsliced: int = LONGEST_UNSLIC
     """Per delivery: its rows, its new records, and the rows that earlier deliveries had outdated or already brought."""
 
     def as_seen_so_far(rows: DataFrame, as_delivered: Ordering) -> DataFrame:
-        arrivals = as_delivered.arrange(rows.groupBy("id", "created_at", *_DELIVERY).count())
+        is_resent = F.rank().over(Window.partitionBy(*VERSION_COLUMNS).orderBy("ingested_at")) > 1
+        copies = rows.groupBy(*VERSION_COLUMNS, *_DELIVERY).count().withColumn("is_resent", is_resent)
+        arrivals = as_delivered.arrange(copies.drop(*ADDRESS_VALUES))
         since_epoch = F.col("ingested_at") - F.lit("1970-01-01").cast("timestamp_ntz")
         with_newest = as_delivered.running_max(arrivals, "newest", F.col("created_at"))
         with_earliest = as_delivered.running_max(with_newest, "earliness", -since_epoch)
@@ -124,19 +125,17 @@ def delivery_lateness(history: DataFrame, longest_unsliced: int = LONGEST_UNSLIC
         *_DELIVERY,
         "count",
         F.when(F.col("newest") > F.col("created_at"), F.col("count")).alias("late"),
+        F.when(F.col("is_resent"), F.col("count")).alias("resent"),
         F.when(F.col("is_first"), F.col("id")).alias("new_id"),
     )
-    copies = history.groupBy(*VERSION_COLUMNS, *_DELIVERY).count()
-    new_versions = first_per_key(copies, VERSION_COLUMNS, ["ingested_at"], with_ties=True)
     return (
-        stack(lateness, new_versions.select(*_DELIVERY, F.col("count").alias("unseen")))
-        .fillna(0, ["count", "late", "unseen"])
+        lateness.fillna(0, ["count", "late", "resent"])
         .groupBy(*_DELIVERY)
         .agg(
             F.sum("count").alias("row_count"),
             F.count_distinct("new_id").alias("new_ids"),
             F.sum("late").alias("late_rows"),
-            F.sum(F.col("count") - F.col("unseen")).alias("resent_rows"),
+            F.sum("resent").alias("resent_rows"),
         )
     )
 

@@ -82,6 +82,12 @@ def test_a_sliced_history_gives_the_same_result(spark, awkward_dir, name, analys
         assert_matches_plain_sql(result, awkward_dir, name)
 
 
+def test_late_versions_are_found_in_one_pass_that_stays_spread_out(spark, awkward_dir):
+    plan = final_plan_of(QUERIES["late_address_versions"](spark, awkward_dir))
+    assert plan.count("FileScan") == 1
+    assert "coalesced" not in plan.partition("Window")[2]
+
+
 def test_a_ranking_over_many_partitions_gives_the_same_result(spark, awkward_dir):
     with settings(spark, MANY_PARTITIONS):
         ranking = QUERIES["revenue_concentration"](spark, awkward_dir)
