@@ -59,7 +59,9 @@ class KeyedTable(Table):
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add the distinct rows that are not stored yet, so that a replayed batch adds nothing."""
-        self.append(lacking_key_in(rows.distinct(), self.rows_of(rows), self.schema.names))
+        both = stack(rows, self.rows_covering(rows).withColumn("_stored", F.lit(True)))
+        distinct = both.groupBy(*self.schema.names).agg(F.max("_stored").alias("_stored"))
+        self.append(distinct.where(F.col("_stored").isNull()))
 
     def _slot(self) -> Column:
         return F.pmod(F.hash(*self.keys), F.lit(_SLOTS))

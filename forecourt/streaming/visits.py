@@ -92,6 +92,7 @@ class LiveEarlyService:
         blocks = F.array(self._block("day"), self._block(F.date_sub("day", self._within_days)))
         visits = (
             _visits(file_stream(self._spark).load(tickets_dir, "parquet", schemas.TICKETS))
+            .drop("vin")
             .withColumn("block", F.explode(F.array_distinct(blocks)))
             .withColumn("is_sale", F.lit(False))
         )
@@ -118,9 +119,10 @@ class LiveEarlyService:
         sale_days = events.where("is_sale").groupBy(*self._GROUP, F.col("day").alias("invoice_date"))
         sales = sale_days.agg(F.min("vin").alias("vin"))
         day_before = F.lag("day").over(Window.partitionBy(*self._GROUP, "ticket_key").orderBy("day"))
-        ticket_days = events.where(~F.col("is_sale")).select(*self._GROUP, "ticket_key", "day").distinct()
+        ticket_days = events.where(~F.col("is_sale")).select(*self._GROUP, "ticket_key", "day")
         ranges = (
-            having_key_in(ticket_days, sales, self._GROUP)
+            having_key_in(ticket_days, sales.select(*self._GROUP).distinct(), self._GROUP)
+            .distinct()
             .withColumn("since", F.greatest(F.date_sub("day", self._within_days), F.date_add(day_before, 1)))
             .groupBy(*self._GROUP, "since", "day")
             .count()

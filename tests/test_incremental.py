@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.dealer import Dealer
-from forecourt.sources.keyed_table import PARTITIONS, RevisedTable
+from forecourt.sources.keyed_table import PARTITIONS, KeyedTable, RevisedTable
 from forecourt.sources.table import Table
 from forecourt.streaming.addresses import LiveCustomerAddresses
 from forecourt.streaming.priority import LiveServicePriority
@@ -19,7 +19,7 @@ from forecourt.streaming.runner import instalments
 from forecourt.streaming.sales import LiveMonthlySales
 from forecourt.streaming.state import DerivedTable, KeptRows
 from forecourt.streaming.visits import LiveEarlyService, LiveEpisodes
-from tests.support import assert_matches_plain_sql, assert_same_rows, shuffled_rows, stopping_at
+from tests.support import assert_matches_plain_sql, assert_same_rows, settings, shuffled_rows, stopping_at
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -108,6 +108,17 @@ def test_a_replayed_batch_adds_nothing_to_the_state(spark, tmp_path):
     assert Table(spark, str(tmp_path / "visits"), "day date").read().count() == 2
 
 
+def test_the_unseen_rows_of_a_large_batch_are_found_in_one_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    rows = spark.range(1500).selectExpr("id AS key", "nullif(id % 3, 0) AS value")
+    stored, batch = rows.where("key < 1000"), rows.where("key >= 500")
+    table.append_unseen(stored)
+    subtotals = 2 * spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 2000 <= shuffled_rows(spark, lambda: table.append_unseen(batch)) <= 2000 + subtotals
+    assert_same_rows(table.read(), [(key, key % 3 or None) for key in range(1500)])
+
+
 def test_an_earlier_copy_of_a_sale_changes_the_spelling_but_not_the_total(spark, tmp_path):
     report = LiveMonthlySales(spark, str(tmp_path))
     for model, entered, shown in [("ARENA", LATE, "ARENA"), ("arena", EARLY, "arena"), ("arena", EARLY, "arena")]:
