@@ -10,15 +10,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import having_key_in, lookup, stack
+from forecourt.operators.joins import having_key_in, lacking_key_in, lookup, stack
 from forecourt.operators.skew import crowded_keys, spread
 from forecourt.sources.scratch import materialize
 
 # A text segment shared by more texts than this does not tell them apart, and sharper signatures are used for them.
 COMMON_SEGMENT = 32
+# A block of up to this many texts is matched inside one task; the signatures of a larger one are shuffled.
+SMALL_BLOCK = 5_000
 # Large groups of equal texts are paired in tiles of about this many records.
 TILE_RECORDS = 256
 # A set is covered for up to this many differences at once, at a cost of 2 ** (radius + 1) - 1 signatures.
@@ -31,34 +33,30 @@ def text_groups(records: DataFrame) -> DataFrame:
     return materialize(groups)
 
 
-def within_edits(groups: DataFrame, most_edits: int, common_segment: int = COMMON_SEGMENT) -> DataFrame:
+def within_edits(
+    groups: DataFrame, most_edits: int, common_segment: int = COMMON_SEGMENT, small_block: int = SMALL_BLOCK
+) -> DataFrame:
     """All pairs `a`, `b` of one block's groups whose texts are at most `most_edits` apart, with their `edits`.
 
     A text cut into one segment more than there are edits keeps a segment intact, so a similar text has that
     segment near the same place (Pass-Join; Li, Deng, Wang and Feng, VLDB 2011). Texts that meet on a common
     segment, such as a frequent first name, are matched by what is left of them after deleting characters instead.
     """
-    texts = spread(groups, "group")
-    numbers = range(most_edits + 1)
-    segments = _segment_signatures(texts, most_edits, [(0, number, 0) for number in numbers])
-    places = [
-        (shorter_by, number, shift)
-        for shorter_by in numbers
-        for number in numbers
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= most_edits - number
-    ]
-    probes = _segment_signatures(texts, most_edits, places)
-
-    common = crowded_keys(segments, ["signature"], common_segment)
-    if common is None:
-        candidates = _sharing_signature(probes, segments)
+    large = crowded_keys(groups, ["block"], small_block)
+    if large is None:
+        met = _meet_inside_tasks(groups, most_edits, common_segment)
     else:
-        hard = texts.join(having_key_in(probes, common, ["signature"]), "group", "left_semi")
-        candidates = stack(
-            _sharing_signature(probes, segments.join(common, "signature", "left_anti")),
-            _meeting(_deletion_signatures(spread(hard, "text"), most_edits)),
+        met = stack(
+            _meet_inside_tasks(lacking_key_in(groups, large, ["block"]), most_edits, common_segment),
+            _meet_across_tasks(having_key_in(groups, large, ["block"]), most_edits, common_segment),
         )
+    met = materialize(met)
+
+    candidates = met.where(F.col("group_b").isNotNull())
+    on_common_segment = met.where(F.col("group_b").isNull()).select(F.col("group_a").alias("group"))
+    if not on_common_segment.isEmpty():
+        hard = groups.join(on_common_segment.hint("merge"), "group", "left_semi")
+        candidates = stack(candidates, _meeting(_deletion_signatures(spread(hard, "text"), most_edits)))
     edits = F.levenshtein("a.text", "b.text")
     return _group_pairs(candidates, groups).withColumn("edits", edits).where(F.col("edits") <= most_edits)
 
@@ -122,6 +120,39 @@ def member_pairs(
     )
 
 
+def _meet_inside_tasks(groups: DataFrame, most_edits: int, common_segment: int) -> DataFrame:
+    """The groups `group_a` and `group_b` that meet on a segment, and `group_a` alone where that is a common one.
+
+    The texts are dealt out by block before they are signed, so their many signatures are never shuffled.
+    """
+    texts = spread(groups.select("group", "text", F.xxhash64("block").alias("block")), "block")
+    meeting = Window.partitionBy("signature", "block")
+    is_rare = F.col("holders") <= common_segment
+    return (
+        _segment_signatures(texts, most_edits)
+        .withColumns({"holders": F.count_if("is_own").over(meeting), "visitors": F.count("*").over(meeting)})
+        .where((F.col("holders") > 0) & (F.col("visitors") > 1))
+        .withColumn("others", F.collect_list(F.when(F.col("is_own") & is_rare, F.col("group"))).over(meeting))
+        .withColumn("other", F.explode_outer("others"))
+        .where(~F.col("group").eqNullSafe(F.col("other")))
+        .select(F.least("group", "other"), F.when(is_rare, F.greatest("group", "other")))
+        .toDF("group_a", "group_b")
+    )
+
+
+def _meet_across_tasks(groups: DataFrame, most_edits: int, common_segment: int) -> DataFrame:
+    """The same for blocks of any size, by a join on the signatures."""
+    signed = _segment_signatures(spread(groups, "group"), most_edits)
+    probes, segments = (rows.select("group", "signature") for rows in (signed, signed.where("is_own")))
+    common = crowded_keys(segments, ["signature"], common_segment)
+    if common is None:
+        return _sharing_signature(probes, segments)
+    return stack(
+        _sharing_signature(probes, segments.join(common, "signature", "left_anti")),
+        having_key_in(probes, common, ["signature"]).select(F.col("group").alias("group_a")),
+    )
+
+
 def _sharing_signature(some: DataFrame, others: DataFrame) -> DataFrame:
     met = lookup(some, others.withColumnRenamed("group", "other"), ["signature"], "inner")
     different = met.where(F.col("group") != F.col("other"))
@@ -146,14 +177,27 @@ def _group_pairs(candidates: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where(F.col("a.block") == F.col("b.block")).select("a", "b").unionByName(own)
 
 
-def _segment_signatures(texts: DataFrame, most_edits: int, places: list[tuple[int, int, int]]) -> DataFrame:
-    """For each place: what would be segment `number` of a text `shorter_by` characters, read `shift` further on."""
+def _segment_signatures(texts: DataFrame, most_edits: int) -> DataFrame:
+    """For each place: what would be segment `number` of a text `shorter_by` characters, read `shift` further on.
+
+    `is_own` marks the segments of the text itself.
+    """
+    numbers = range(most_edits + 1)
+    places = [
+        (shorter_by, number, shift)
+        for shorter_by in numbers
+        for number in numbers
+        for shift in range(-number, number + 1)
+        if abs(shorter_by - shift) <= most_edits - number
+    ]
     listed = ", ".join(f"struct({shorter_by}, {number}, {shift})" for shorter_by, number, shift in places)
     placed = texts.select("*", F.inline(F.expr(f"array({listed})")).alias("shorter_by", "number", "shift"))
     length, number = F.length("text") - F.col("shorter_by"), F.col("number")
     start, end = (F.floor(length * border / (most_edits + 1)).cast("int") for border in (number, number + 1))
     segment = F.substring("text", start + F.col("shift") + 1, end - start)
-    return placed.select("group", F.xxhash64("block", length, number, segment).alias("signature"))
+    signature = F.xxhash64("block", length, number, segment)
+    is_own = (F.col("shorter_by") == 0) & (F.col("shift") == 0)
+    return placed.select("group", "block", signature.alias("signature"), is_own.alias("is_own"))
 
 
 def _deletion_signatures(texts: DataFrame, most_edits: int) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from forecourt.dealer import Dealer
 from forecourt.operators.joins import having_key_in, lookup
+from forecourt.operators.similarity import text_groups, within_edits
 from forecourt.plans import addresses, reports
 from forecourt.ready_made import QUERIES
-from tests.support import MANY_PARTITIONS, assert_matches_plain_sql, settings
+from tests.support import MANY_PARTITIONS, assert_matches_plain_sql, assert_same_rows, settings, shuffled_rows
 
 # Spark's own skew handling, scaled down to test data.
 NO_BROADCAST_AND_EARLY_SPLITS = {
@@ -92,3 +93,19 @@ def test_a_ranking_over_many_partitions_gives_the_same_result(spark, awkward_dir
     with settings(spark, MANY_PARTITIONS):
         ranking = QUERIES["revenue_concentration"](spark, awkward_dir)
         assert_matches_plain_sql(ranking, awkward_dir, "revenue_concentration")
+
+
+def test_the_signatures_of_small_blocks_are_not_shuffled(spark):
+    records = spark.range(2000).selectExpr("id", "id % 40 AS block", "md5(string(id)) AS text")
+    groups = text_groups(records)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < shuffled_rows(spark, lambda: within_edits(groups, 2).collect()) < 4 * 2000
+
+
+@pytest.mark.parametrize("common_segment", [2, 1000])
+def test_small_and_large_blocks_together_give_the_pairs_of_comparing_all(spark, common_segment):
+    records = spark.range(1, 150).selectExpr("id", "least(id % 5, 2) AS block", "bin(id * 7) AS text")
+    is_near = F.expr("a.block = b.block AND a.id < b.id AND levenshtein(a.text, b.text) <= 2")
+    expected = records.alias("a").join(records.alias("b"), is_near).select("a.id", "b.id")
+    found = within_edits(text_groups(records), 2, common_segment, small_block=50)
+    assert_same_rows(found.selectExpr("a.group AS one", "b.group AS other"), expected)
