@@ -32,8 +32,10 @@ def scored_pairs(customers: DataFrame, current_addresses: DataFrame, sales: Data
     other records. `pairs` is the number of candidate pairs that a row thus accounts for.
     """
     facts = _facts(customers, current_addresses, sales)
-    value_counts = facts.groupBy("field", "value").count()
-    shared = value_counts.where((F.col("field") != "name") & (F.col("count") > 1))
+    # The weights need only the counts, so a value is kept only where it makes a block.
+    blocking = F.when((F.col("field") != "name") & (F.col("count") > 1), F.col("value"))
+    value_counts = materialize(facts.groupBy("field", "value").count().withColumn("value", blocking))
+    shared = value_counts.dropna(subset=["value"])
     names = facts.where(F.col("field") == "name")
     random_block = F.pmod(F.xxhash64("name"), F.lit(names.count() // _STRANGERS_PER_BLOCK + 1)).cast("string")
     strangers = names.withColumns({"field": F.lit(_STRANGERS), "value": random_block})
@@ -42,7 +44,10 @@ def scored_pairs(customers: DataFrame, current_addresses: DataFrame, sales: Data
     near = materialize(within_edits(groups, _MOST_NAME_EDITS).drop("edits"))
 
     by_chance = F.col("a.block").startswith(_STRANGERS)
-    comparisons = _compare(_candidates(facts, mentions, groups, near.where(~by_chance)), facts)
+    telling = _telling(mentions, near.where(~by_chance))
+    involved = telling.select(F.col("customer").alias("id"))
+    their_facts = materialize(having_key_in(facts.drop("name"), involved, ["id"]))
+    comparisons = _compare(_candidates(their_facts, telling, groups, near.where(~by_chance)), their_facts)
     near_names = _chance_of_near_names(groups.where(F.col("block").startswith(_STRANGERS)), near.where(by_chance))
     weights = match_weights.fit(value_counts, comparisons, near_names)
     return comparisons.withColumn("match_probability", weights.probability())
@@ -92,11 +97,17 @@ def _facts(customers: DataFrame, current_addresses: DataFrame, sales: DataFrame)
 
 def _mentions(traits: DataFrame) -> DataFrame:
     """Each fact as a record for the similarity join: the trait is its block and the holder's name its text."""
-    return traits.select(
-        F.struct(F.col("id").alias("customer"), F.xxhash64("field", "value").alias("trait")).alias("id"),
-        F.concat_ws(" ", "field", "value").alias("block"),
-        F.col("name").alias("text"),
+    mentions = traits.select(
+        F.col("id").alias("customer"), F.concat_ws(" ", "field", "value").alias("block"), F.col("name").alias("text")
     )
+    return materialize(mentions.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _telling(mentions: DataFrame, near: DataFrame) -> DataFrame:
+    """The mentions of a trait that another record of nearly the same name shares."""
+    met = near.select(F.explode(F.array("a", "b")).alias("side")).select("side.block", "side.text").distinct()
+    real = mentions.where(~F.col("block").startswith(_STRANGERS))
+    return materialize(having_key_in(real.drop("id"), met, ["block", "text"]))
 
 
 def _chance_of_near_names(groups: DataFrame, near: DataFrame) -> float:
@@ -108,15 +119,13 @@ def _chance_of_near_names(groups: DataFrame, near: DataFrame) -> float:
     return ((totals[0] or 0) + 1) / ((totals[1] or 0) + 2)
 
 
-def _candidates(facts: DataFrame, mentions: DataFrame, groups: DataFrame, near: DataFrame) -> DataFrame:
+def _candidates(facts: DataFrame, telling: DataFrame, groups: DataFrame, near: DataFrame) -> DataFrame:
     """The pairs to compare, with `is_copy` and the number of `pairs` that each accounts for.
 
     Records are copies if they have the same name, the same fields, and the same traits among those that any record of
     nearly that name shares. Other traits can agree with no candidate, so their values do not matter.
     """
-    met = near.select(F.explode(F.array("a", "b")).alias("side")).select("side.block", "side.text").distinct()
-    telling = materialize(having_key_in(mentions, met, ["block", "text"]).withColumn("customer", F.col("id.customer")))
-    traits = telling.groupBy("customer", "text").agg(F.count("*"), F.bit_xor("id.trait"))
+    traits = telling.groupBy("customer", "text").agg(F.count("*"), F.bit_xor(F.xxhash64("block")))
     fields = facts.groupBy(F.col("id").alias("customer")).agg(F.sort_array(F.collect_set("field")))
     profiles = traits.join(fields, "customer").toDF("customer", "name", "traits", "checksum", "fields")
     likeness = profiles.columns[1:]

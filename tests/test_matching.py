@@ -15,7 +15,7 @@ from forecourt.dealer import Dealer
 from forecourt.matching.linkage import scored_pairs
 from forecourt.plans.vehicles import PLACEHOLDER_VINS
 from forecourt.ready_made import QUERIES
-from tests.support import assert_same_rows, sql_rows, write_tables
+from tests.support import assert_same_rows, settings, shuffled_rows, sql_rows, write_tables
 
 MADE = datetime(2025, 1, 1)
 
@@ -116,6 +116,19 @@ def test_candidates_that_are_strangers_stay_apart_however_the_ids_are_dealt(spar
         assert pairs_sharing({row.customer_id: row.master_id for row in linked}) == planted
 
 
+def test_the_facts_of_records_without_a_candidate_are_not_shuffled_for_comparing(spark, tmp_path):
+    chance = random.Random(3)
+    names = [f"{word(chance)} {word(chance)}" for _ in range(1000)]
+    records = [(name, str(date(1960, 1, 1) + timedelta(at)), word(chance), f"V{at}") for at, name in enumerate(names)]
+    data_dir = write_town(tmp_path, [*records, records[0]])
+
+    def weigh():
+        assert_same_rows(QUERIES["customer_match_evidence"](spark, data_dir).select("id_a", "id_b"), [(0, 1000)])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < shuffled_rows(spark, weigh) < 32 * len(records)
+
+
 def test_the_evidence_accounts_for_every_candidate(spark, tmp_path, small_town):
     @cache
     def edits(one, other):
