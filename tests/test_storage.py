@@ -126,6 +126,23 @@ class TestDatabase:
         assert max(map(len, parts)) <= 10
         assert_same_rows([row for part in parts for row in part], rows)
 
+    def test_a_large_keyed_write_does_not_compare_every_pair_of_keys(self, spark):
+        """Derby hashes the keys of small batches, so only large ones show whether it can look them up."""
+        database, table = Database(spark, embedded_database_url(spark)), self.KEYED
+        database.create_if_absent(table)
+
+        def execute_in_time(*statements):
+            with database._connect() as connection:
+                cursor = connection.createStatement()
+                cursor.setQueryTimeout(20)
+                for statement in statements:
+                    cursor.executeUpdate(statement)
+
+        database.execute = execute_in_time
+        rows = spark.range(330_000).selectExpr("id", "'a' AS note", "timestamp_ntz'2025-01-01' AS made")
+        database.write((table, rows), commit_by=["id"])
+        assert database.count(table.name) == 330_000
+
     def test_a_url_is_required(self, spark):
         with pytest.raises(ValueError):
             Database(spark, "")
